@@ -125,3 +125,196 @@ ALERT_COLOR_COUNTS_PER_HOUR = ("SELECT window_start, window_end, num_of_black, n
                                + ALERT_SUMMARY_PER_HOUR + ")")
 ALERT_PEAK_METRICS_PER_HOUR = ("SELECT window_start, window_end, maximum_speed, maximum_gear, maximum_rpm FROM ("
                                + ALERT_SUMMARY_PER_HOUR + ")")
+
+# ---- data quality -------------------------------------------------------
+
+_VALIDATED_CTE = (
+    DECODED_CTE
+    + """,
+validated AS (
+  SELECT *, CASE
+      WHEN payload IS NULL OR NOT json_valid(payload) OR json_type(payload::JSON) <> 'OBJECT' THEN 'not_json_object'
+      WHEN event_id IS NULL OR event_time IS NULL OR car_id IS NULL OR speed IS NULL
+           OR rpm IS NULL OR gear IS NULL THEN 'missing_field'
+      WHEN event_ts IS NULL THEN 'bad_event_time' END AS reason
+  FROM readings
+)"""
+)
+
+VALIDATED_MESSAGES = ("WITH " + _VALIDATED_CTE
+                      + "\nSELECT msg_offset, reason IS NULL AS is_valid, reason FROM validated")
+
+QUARANTINED_MESSAGES = ("WITH " + _VALIDATED_CTE + """
+SELECT msg_offset, topic_partition, ingest_time, payload, reason FROM validated WHERE reason IS NOT NULL""")
+
+DEDUPED_READINGS = ("WITH " + DECODED_CTE + """
+SELECT msg_offset, event_id, event_time, car_id, speed, rpm, gear FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY msg_offset) AS copy
+  FROM readings WHERE event_id IS NOT NULL) WHERE copy = 1""")
+
+REDELIVERED_MESSAGES = ("WITH " + DECODED_CTE + """
+SELECT event_id, count(*) AS copies, count(DISTINCT payload) AS distinct_payloads,
+  min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+  min(ingest_time) AS first_ingest, max(ingest_time) AS last_ingest,
+  (epoch_us(max(ingest_time)) - epoch_us(min(ingest_time))) / 1e6 AS spread_seconds
+FROM readings WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2""")
+
+LATE_READINGS_PER_HOUR = ("WITH " + DECODED_CTE + """,
+lagged AS (SELECT *, (epoch_us(ingest_time) - epoch_us(event_ts)) / 1e6 AS lag FROM readings WHERE event_ts IS NOT NULL)
+SELECT time_bucket(INTERVAL '1 hour', event_ts, TIMESTAMP '1970-01-01') AS window_start,
+  count(*) AS readings, count(*) FILTER (WHERE lag > 60) AS late_readings,
+  count(*) FILTER (WHERE lag < 0) AS early_readings, max(lag) AS max_lag_seconds
+FROM lagged GROUP BY 1""")
+
+ENRICHMENT_MISSES_PER_HOUR = ("WITH " + ENRICHED_CTE + """
+SELECT time_bucket(INTERVAL '1 hour', event_ts, TIMESTAMP '1970-01-01') AS window_start,
+  count(*) AS enriched_rows,
+  count(*) FILTER (WHERE NOT has_car) AS unknown_car,
+  count(*) FILTER (WHERE has_car AND NOT has_model) AS unknown_model,
+  count(*) FILTER (WHERE has_car AND NOT has_color) AS unknown_color
+FROM enriched GROUP BY 1""")
+
+UNKNOWN_CAR_READINGS = ("WITH " + DECODED_CTE + """
+SELECT car_id, count(*) AS messages, count(DISTINCT event_id) AS distinct_events,
+  min(ingest_time) AS first_ingest, max(ingest_time) AS last_ingest
+FROM readings r
+WHERE car_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cars c WHERE c.car_id = CAST(r.car_id AS BIGINT))
+GROUP BY car_id""")
+
+FLEET_INTEGRITY = """WITH f AS (
+  SELECT c.*,
+    count(*) OVER (PARTITION BY c.car_id) AS ids,
+    count(*) OVER (PARTITION BY c.car_id, c.driver_id, c.model_id, c.color_id) AS same_rows,
+    m.model_id IS NOT NULL AS has_model, k.color_id IS NOT NULL AS has_color
+  FROM cars c
+  LEFT JOIN car_models m ON c.model_id = m.model_id
+  LEFT JOIN car_colors k ON c.color_id = k.color_id
+)
+SELECT 'duplicate_car_id' AS issue, count(*) FILTER (WHERE ids >= 2) AS affected_rows,
+       count(DISTINCT car_id) FILTER (WHERE ids >= 2) AS affected_cars FROM f
+UNION ALL SELECT 'repeated_row', count(*) FILTER (WHERE same_rows >= 2),
+       count(DISTINCT car_id) FILTER (WHERE same_rows >= 2) FROM f
+UNION ALL SELECT 'unknown_model', count(*) FILTER (WHERE NOT has_model),
+       count(DISTINCT car_id) FILTER (WHERE NOT has_model) FROM f
+UNION ALL SELECT 'unknown_color', count(*) FILTER (WHERE color_id IS NOT NULL AND NOT has_color),
+       count(DISTINCT car_id) FILTER (WHERE color_id IS NOT NULL AND NOT has_color) FROM f
+UNION ALL SELECT 'missing_color', count(*) FILTER (WHERE color_id IS NULL),
+       count(DISTINCT car_id) FILTER (WHERE color_id IS NULL) FROM f
+UNION ALL SELECT 'missing_driver', count(*) FILTER (WHERE driver_id IS NULL),
+       count(DISTINCT car_id) FILTER (WHERE driver_id IS NULL) FROM f"""
+
+DUPLICATE_CAR_IDS = ("WITH " + DECODED_CTE + """,
+dup AS (SELECT car_id, count(*) AS cars_rows,
+          count(DISTINCT row(driver_id, model_id, color_id)) AS distinct_versions
+        FROM cars GROUP BY car_id HAVING count(*) >= 2),
+n AS (SELECT CAST(car_id AS BIGINT) AS car_id, count(*) AS readings FROM readings
+      WHERE car_id IS NOT NULL GROUP BY 1)
+SELECT d.car_id, d.cars_rows, d.distinct_versions, coalesce(n.readings, 0) AS readings,
+  coalesce(n.readings, 0) * d.cars_rows AS enriched_rows
+FROM dup d LEFT JOIN n ON d.car_id = n.car_id""")
+
+OUT_OF_RANGE_READINGS = ("WITH " + DECODED_CTE + """,
+f AS (SELECT *, concat_ws(',',
+        CASE WHEN speed < 0 OR speed > 199 THEN 'speed' END,
+        CASE WHEN rpm < 0 OR rpm > 7999 THEN 'rpm' END,
+        CASE WHEN gear < 1 OR gear > 7 THEN 'gear' END) AS fields FROM readings)
+SELECT msg_offset, car_id, speed, rpm, gear, fields FROM f WHERE fields <> ''""")
+
+READINGS_PER_INGEST_MINUTE = ("WITH " + _VALIDATED_CTE + """
+SELECT time_bucket(INTERVAL '1 minute', ingest_time) AS window_start, count(*) AS messages,
+  count(*) FILTER (WHERE reason = 'not_json_object') AS not_json_object,
+  count(DISTINCT car_id) AS distinct_cars
+FROM validated GROUP BY 1""")
+
+# ---- fleet analytics ----------------------------------------------------
+
+LATEST_READING_PER_CAR = ("WITH " + DECODED_CTE + """
+SELECT car_id, msg_offset, event_id, event_time, speed, rpm, gear FROM (
+  SELECT *, row_number() OVER (PARTITION BY car_id ORDER BY event_ts DESC, msg_offset DESC) AS pos
+  FROM readings WHERE car_id IS NOT NULL AND event_ts IS NOT NULL) WHERE pos = 1""")
+
+CAR_ACTIVITY_SPAN = ("WITH " + DECODED_CTE + """
+SELECT car_id, count(*) AS messages, count(DISTINCT event_id) AS distinct_events,
+  min(event_ts) AS first_event, max(event_ts) AS last_event
+FROM readings WHERE car_id IS NOT NULL GROUP BY car_id""")
+
+EXPECTED_GEAR_DISTRIBUTION = ("WITH " + DECODED_CTE + """
+SELECT expected_gear, count(*) AS readings, count(*) FILTER (WHERE gear = expected_gear) AS matching_gear
+FROM readings GROUP BY expected_gear""")
+
+ALERTS_PER_CAR = ("WITH " + ENRICHED_CTE + """
+SELECT car_id, count(*) AS alerts, count(DISTINCT event_id) AS distinct_events,
+  max(speed) AS max_speed, max(rpm) AS max_rpm FROM alerts GROUP BY car_id""")
+
+TOP_ALERTING_DRIVERS = ("WITH " + ENRICHED_CTE + """,
+d AS (SELECT driver_id, count(*) AS alerts, count(DISTINCT car_id) AS cars
+      FROM alerts WHERE driver_id IS NOT NULL GROUP BY driver_id)
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, driver_id ASC) AS INTEGER) AS rank, driver_id, alerts, cars
+FROM d ORDER BY alerts DESC, driver_id ASC LIMIT 10""")
+
+DRIVER_DAILY_ALERTS = ("WITH " + ENRICHED_CTE + """
+SELECT driver_id, CAST(event_ts AS DATE) AS day, count(*) AS alerts, count(DISTINCT car_id) AS cars
+FROM alerts WHERE driver_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1, 2""")
+
+ALERT_RATE_BY_MODEL = ("WITH " + ENRICHED_CTE + """,
+g AS (SELECT brand_name, model_name, count(*) AS readings,
+        count(*) FILTER (WHERE speed >= 120 AND rpm >= 6000 AND gear <> expected_gear) AS alerts
+      FROM enriched GROUP BY brand_name, model_name)
+SELECT brand_name, model_name, readings, alerts, alerts / readings AS alert_share FROM g""")
+
+ALERT_RATE_BY_COLOR = ("WITH " + ENRICHED_CTE + """,
+g AS (SELECT color_name, count(*) AS readings,
+        count(*) FILTER (WHERE speed >= 120 AND rpm >= 6000 AND gear <> expected_gear) AS alerts
+      FROM enriched GROUP BY color_name)
+SELECT color_name, readings, alerts, alerts / readings AS alert_share FROM g""")
+
+HOURLY_ALERTS_BY_BRAND = ("WITH " + ENRICHED_CTE + """
+SELECT time_bucket(INTERVAL '1 hour', event_ts, TIMESTAMP '1970-01-01') AS window_start, brand_name,
+  count(*) AS alerts, max(speed) AS max_speed
+FROM alerts WHERE event_ts IS NOT NULL GROUP BY 1, 2""")
+
+SLIDING_ALERT_COUNTS = ("WITH " + ENRICHED_CTE + """,
+s AS (SELECT a.*, time_bucket(INTERVAL '1 minute', event_ts, TIMESTAMP '1970-01-01') - k * INTERVAL '1 minute' AS window_start
+      FROM alerts a, range(0, 5) t(k) WHERE event_ts IS NOT NULL)
+SELECT window_start, window_start + INTERVAL '5 minutes' AS window_end, count(*) AS alerts,
+  count(DISTINCT car_id) AS distinct_cars FROM s GROUP BY window_start""")
+
+ALERT_SESSIONS_PER_CAR = ("WITH " + ENRICHED_CTE + """,
+o AS (SELECT car_id, event_ts, lag(event_ts) OVER (PARTITION BY car_id ORDER BY event_ts) AS prev
+      FROM alerts WHERE car_id IS NOT NULL AND event_ts IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_ts - prev > INTERVAL '5 minutes' THEN 1 ELSE 0 END)
+        OVER (PARTITION BY car_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS session_no FROM o)
+SELECT car_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS alerts
+FROM s GROUP BY car_id, session_no""")
+
+ALERT_STREAKS_PER_CAR = ("WITH " + DECODED_CTE + """,
+dd AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY msg_offset) AS copy
+                      FROM readings WHERE event_id IS NOT NULL) WHERE copy = 1
+       AND car_id IS NOT NULL AND event_ts IS NOT NULL),
+f AS (SELECT *, coalesce(speed >= 120 AND rpm >= 6000 AND gear <> expected_gear, false) AS is_alert,
+        row_number() OVER (PARTITION BY car_id ORDER BY event_ts, event_id) AS pos FROM dd),
+g AS (SELECT *, pos - row_number() OVER (PARTITION BY car_id ORDER BY event_ts, event_id) AS grp
+      FROM f WHERE is_alert)
+SELECT car_id, arg_min(event_id, pos) AS first_event_id, min(event_ts) AS streak_start,
+  max(event_ts) AS streak_end, count(*) AS readings
+FROM g GROUP BY car_id, grp HAVING count(*) >= 3""")
+
+GEAR_MISMATCH_MATRIX = ("WITH " + ENRICHED_CTE + """
+SELECT gear, expected_gear, count(*) AS alerts, count(DISTINCT car_id) AS distinct_cars
+FROM alerts GROUP BY gear, expected_gear""")
+
+SPEED_HISTOGRAM_BY_MODEL = ("WITH " + ENRICHED_CTE + """
+SELECT brand_name, model_name, CAST(speed - (((speed % 10) + 10) % 10) AS INTEGER) AS speed_bucket,
+  count(*) AS readings
+FROM enriched WHERE speed IS NOT NULL GROUP BY 1, 2, 3""")
+
+EXACT_DISTINCT_ALERTING_CARS_PER_HOUR = ("WITH " + ENRICHED_CTE + """
+SELECT time_bucket(INTERVAL '1 hour', event_ts, TIMESTAMP '1970-01-01') AS window_start,
+  time_bucket(INTERVAL '1 hour', event_ts, TIMESTAMP '1970-01-01') + INTERVAL '1 hour' AS window_end,
+  count(*) AS alerts, count(DISTINCT car_id) AS alerting_cars
+FROM alerts WHERE event_ts IS NOT NULL GROUP BY 1""")
+
+HEAVY_HITTER_CARS = ("WITH " + DECODED_CTE + """,
+n AS (SELECT car_id, count(*) AS messages FROM readings GROUP BY car_id)
+SELECT car_id, messages / (SELECT sum(messages) FROM n) AS approx_share
+FROM n WHERE car_id IS NOT NULL AND messages / (SELECT sum(messages) FROM n) >= 0.015""")
