@@ -13,6 +13,17 @@ from gearwatch.operators.enrich import enrich, enrich_with_flags
 from gearwatch.sources.tables import read_table
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-distribute ``df`` over every core when its scan yields fewer
+    partitions than the cluster has cores (one large row group, a single
+    file), so parsing is not left to one task. A scan of many files already
+    has more partitions than cores and is returned unchanged, unshuffled."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
 class Inputs:
     """Lazily scanned tables under ``root`` plus the decoded, enriched and
     alert frames built on them. Building a frame runs no Spark job except the
@@ -27,7 +38,7 @@ class Inputs:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return self.table("sensor_messages")
+        return spread(self.table("sensor_messages"), "msg_offset")
 
     @cached_property
     def cars(self) -> DataFrame:
