@@ -139,20 +139,48 @@ def start_fused(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFr
     return _start(writer, trigger)
 
 
+class _NewEventsOnly:
+    """``foreachBatch`` target of the de-duplication job: of the event ids a
+    batch touched, keeps those first seen in that batch and appends their
+    earliest copy to the output folder (idempotently, one folder per batch)."""
+
+    def __init__(self, folder: str):
+        self.sink = VersionedFolder(folder)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter(F.col("first_seen") == F.col("last_seen")).select("first.*")
+        self.sink(new, batch_id)
+
+
 def start_dedupe(spark: SparkSession, raw: Topic, out_folder: str, checkpoint: str,
                  trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
     """Pass on each reading whose event id was never seen before, in this run
-    or an earlier one. Seen ids live in the state store under the checkpoint.
+    or an earlier one; of copies arriving in the same batch, the one with the
+    smallest offset.
+
+    The state store keeps, per event id, its earliest copy and the batch
+    times it was first and last seen. ``current_timestamp()`` is the
+    micro-batch's own time, so an id is new in a batch exactly when both
+    times equal it. Read the output with ``read_deduped``.
     """
     r = raw_readings(spark, raw, max_per_trigger).filter(F.col("event_id").isNotNull())
-    first = r.dropDuplicates(["event_id"]).select(
-        "msg_offset", "event_id", "event_time", "car_id", "speed", "rpm", "gear"
+    r = r.withColumn("_batch_time", F.current_timestamp())
+    copy = F.struct("msg_offset", "event_id", "event_time", "car_id", "speed", "rpm", "gear")
+    state = r.groupBy("event_id").agg(
+        F.min(copy).alias("first"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"),
     )
-    writer = (first.writeStream.format("parquet").outputMode("append")
-              .option("path", out_folder).option("checkpointLocation", checkpoint).queryName("dedupe"))
+    writer = (state.writeStream.outputMode("update").foreachBatch(_NewEventsOnly(out_folder))
+              .option("checkpointLocation", checkpoint).queryName("dedupe"))
     return _start(writer, trigger)
 
 
+def read_deduped(spark: SparkSession, out_folder: str) -> DataFrame:
+    """The readings the de-duplication job has passed on so far."""
+    return VersionedFolder(out_folder).read(spark).drop("batch_id")
+
+
 def start_alerts_per_car(spark: SparkSession, alerts_topic: Topic, sink: VersionedFolder, checkpoint: str,
                          trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
     """Running alert totals per car over the alert topic, emitting the cars a

@@ -84,10 +84,21 @@ def test_dedupe_remembers_ids_across_restart(spark, tmp_path):
     jobs.run_to_end(jobs.start_dedupe(spark, raw, out, ckpt, NOW))
     _publish(spark, raw, [a, "junk"], 2)
     jobs.run_to_end(jobs.start_dedupe(spark, raw, out, ckpt, NOW))
-    rows = spark.read.parquet(out).collect()
+    rows = jobs.read_deduped(spark, out).collect()
     assert sorted((r.event_id, r.msg_offset) for r in rows) == [("e1", 0), ("e2", 1)]
 
 
+def test_dedupe_keeps_smallest_offset_within_a_batch(spark, tmp_path):
+    raw = Topic.in_folder(str(tmp_path / "raw"))
+    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    copies = [(_reading(1, "2024-03-04 10:00:00", 1, 10, 10, 1), 0, off, dt.datetime(2024, 3, 4))
+              for off in (50, 7, 30)]
+    df = spark.createDataFrame(copies, "value string, partition int, offset long, timestamp timestamp")
+    topics.publish(df.repartition(3), raw)  # copies land in different files and tasks
+    jobs.run_to_end(jobs.start_dedupe(spark, raw, out, ckpt, NOW))
+    assert [(r.event_id, r.msg_offset) for r in jobs.read_deduped(spark, out).collect()] == [("e1", 7)]
+
+
 def test_watermark_bounds_window_state(spark, tmp_path):
     alerts = Topic.in_folder(str(tmp_path / "alerts"))
     sink = VersionedFolder(str(tmp_path / "summary"))
