@@ -249,3 +249,35 @@ def ingest_throughput(messages: DataFrame, duration: str = "1 minute") -> DataFr
         F.countDistinct("car_id").alias("distinct_cars"),
     )
     return g.select(F.col("w.start").alias("window_start"), "messages", "not_json_object", "distinct_cars")
+
+
+def clock_skew(decoded: DataFrame, ahead_only: bool = True) -> DataFrame:
+    """Per car: readings with an event time, how many carry an event time
+    after their arrival at the broker (the car's clock runs ahead), and the
+    largest such lead in seconds. With ``ahead_only`` only cars with at least
+    one early reading are listed."""
+    d = decoded.filter(F.col("car_id").isNotNull())
+    d = d.withColumn("event_ts", event_timestamp(F.col("event_time"))).filter(F.col("event_ts").isNotNull())
+    lead = -arrival_lag_seconds(F.col("ingest_time"), F.col("event_ts"))
+    g = d.withColumn("_lead", lead).groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("_lead") > 0, 1)).alias("early_readings"),
+        F.max(F.when(F.col("_lead") > 0, F.col("_lead"))).alias("max_lead_seconds"),
+    )
+    return g.filter(F.col("early_readings") > 0) if ahead_only else g
+
+
+def partition_health(decoded: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
+    """Per broker partition: messages, unreadable ones (no event time),
+    late and early arrivals, the worst lag, and the offset range seen."""
+    ts = event_timestamp(F.col("event_time"))
+    lag = arrival_lag_seconds(F.col("ingest_time"), ts)
+    return decoded.withColumn("_lag", lag).groupBy("topic_partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("_lag").isNull(), 1)).alias("without_event_time"),
+        F.count(F.when(F.col("_lag") > late_after_seconds, 1)).alias("late_readings"),
+        F.count(F.when(F.col("_lag") < 0, 1)).alias("early_readings"),
+        F.max("_lag").alias("max_lag_seconds"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )

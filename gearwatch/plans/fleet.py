@@ -101,3 +101,9 @@ def approx_rpm_quantiles_by_gear(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_hitter_cars(spark: SparkSession, root: str) -> DataFrame:
     """Cars sending an outsized share of all messages (the hot keys)."""
     return f.heavy_hitters(Inputs(spark, root).decoded(keep=()))
+
+
+def alert_rate_by_car(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, alerts and alert share per car id, to single out cars (and
+    their drivers) that raise alerts far more often than the fleet."""
+    return f.alert_rate(Inputs(spark, root).enriched(), "car_id")

@@ -78,3 +78,13 @@ def out_of_range_readings(spark: SparkSession, root: str) -> DataFrame:
 def readings_per_ingest_minute(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival minute: messages, unreadable ones and distinct cars."""
     return q.ingest_throughput(Inputs(spark, root).messages)
+
+
+def clock_skew_by_car(spark: SparkSession, root: str) -> DataFrame:
+    """Cars whose clocks run ahead of the broker: early readings and lead."""
+    return q.clock_skew(Inputs(spark, root).decoded())
+
+
+def ingest_health_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Per broker partition: volume, unreadable, late and early messages."""
+    return q.partition_health(Inputs(spark, root).decoded(keep=("msg_offset", "topic_partition", "ingest_time")))

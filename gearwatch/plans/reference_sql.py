@@ -318,3 +318,25 @@ HEAVY_HITTER_CARS = ("WITH " + DECODED_CTE + """,
 n AS (SELECT car_id, count(*) AS messages FROM readings GROUP BY car_id)
 SELECT car_id, messages / (SELECT sum(messages) FROM n) AS approx_share
 FROM n WHERE car_id IS NOT NULL AND messages / (SELECT sum(messages) FROM n) >= 0.015""")
+
+# ---- further monitoring jobs --------------------------------------------
+
+ALERT_RATE_BY_CAR = ("WITH " + ENRICHED_CTE + """,
+g AS (SELECT car_id, count(*) AS readings,
+        count(*) FILTER (WHERE speed >= 120 AND rpm >= 6000 AND gear <> expected_gear) AS alerts
+      FROM enriched GROUP BY car_id)
+SELECT car_id, readings, alerts, alerts / readings AS alert_share FROM g""")
+
+CLOCK_SKEW_BY_CAR = ("WITH " + DECODED_CTE + """,
+l AS (SELECT car_id, (epoch_us(event_ts) - epoch_us(ingest_time)) / 1e6 AS lead
+      FROM readings WHERE car_id IS NOT NULL AND event_ts IS NOT NULL)
+SELECT car_id, count(*) AS readings, count(*) FILTER (WHERE lead > 0) AS early_readings,
+  max(lead) FILTER (WHERE lead > 0) AS max_lead_seconds
+FROM l GROUP BY car_id HAVING count(*) FILTER (WHERE lead > 0) > 0""")
+
+INGEST_HEALTH_BY_PARTITION = ("WITH " + DECODED_CTE + """,
+l AS (SELECT *, (epoch_us(ingest_time) - epoch_us(event_ts)) / 1e6 AS lag FROM readings)
+SELECT topic_partition, count(*) AS messages, count(*) FILTER (WHERE lag IS NULL) AS without_event_time,
+  count(*) FILTER (WHERE lag > 60) AS late_readings, count(*) FILTER (WHERE lag < 0) AS early_readings,
+  max(lag) AS max_lag_seconds, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+FROM l GROUP BY topic_partition""")

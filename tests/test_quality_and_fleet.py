@@ -34,6 +34,9 @@ CASES = [
     (fleet.speed_histogram_by_model, sql.SPEED_HISTOGRAM_BY_MODEL),
     (fleet.exact_distinct_alerting_cars_per_hour, sql.EXACT_DISTINCT_ALERTING_CARS_PER_HOUR),
     (fleet.approx_heavy_hitter_cars, sql.HEAVY_HITTER_CARS),
+    (fleet.alert_rate_by_car, sql.ALERT_RATE_BY_CAR),
+    (quality.clock_skew_by_car, sql.CLOCK_SKEW_BY_CAR),
+    (quality.ingest_health_by_partition, sql.INGEST_HEALTH_BY_PARTITION),
 ]
 
 
