@@ -46,16 +46,32 @@ def duration_micros(duration: str) -> int:
     return total
 
 
+def ntz_epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, read as UTC.
+
+    Built from the calendar date and clock fields, which a TIMESTAMP_NTZ
+    carries without a zone, so the result never depends on the session's
+    time zone or its daylight-saving rules.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
 def window_bounds(ts: Column, duration: str) -> tuple[Column, Column]:
     """Start and end of the epoch-aligned tumbling window holding ``ts``.
 
-    Unlike ``F.window``, which drops rows whose time is null, this keeps every
-    row and gives null bounds for a null time. Works on TIMESTAMP_NTZ without
-    any time-zone conversion.
+    ``F.window`` alone drops rows whose time is null; here it is applied to a
+    never-null stand-in and the bounds are nulled again for a null time, so
+    every row is kept. On TIMESTAMP_NTZ the window arithmetic involves no
+    time zone.
     """
-    size = duration_micros(duration)
+    duration_micros(duration)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    offset = F.timestamp_diff("MICROSECOND", epoch, ts)
-    start = F.timestamp_add("MICROSECOND", offset - F.pmod(offset, F.lit(size)), epoch)
-    end = F.timestamp_add("MICROSECOND", F.lit(size), start)
-    return start, end
+    w = F.window(F.coalesce(ts, epoch), duration)
+    return F.when(ts.isNotNull(), w.start), F.when(ts.isNotNull(), w.end)

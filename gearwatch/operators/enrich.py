@@ -36,6 +36,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: i
     return F.broadcast(df) if n <= max_rows else df
 
 
+def row_counts(*frames: DataFrame) -> list[int]:
+    """Row counts of several frames, computed in a single Spark job."""
+    tagged = None
+    for i, df in enumerate(frames):
+        part = df.select(F.lit(i).alias("_frame"))
+        tagged = part if tagged is None else tagged.unionAll(part)
+    got = {r["_frame"]: r["count"] for r in tagged.groupBy("_frame").count().collect()}
+    return [got.get(i, 0) for i in range(len(frames))]
+
+
 def join_cars(readings: DataFrame, cars: DataFrame) -> DataFrame:
     """Reading columns plus the car's ``driver_id``, ``model_id`` and
     ``color_id``; car ids are compared as 64-bit numbers."""
@@ -61,12 +71,15 @@ def join_colors(df: DataFrame, colors: DataFrame) -> DataFrame:
     return out.drop("_color_key")
 
 
-def fleet_profile(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
+def fleet_profile(cars: DataFrame, models: DataFrame, colors: DataFrame,
+                  lookup_rows: tuple[int, int] | None = None) -> DataFrame:
     """One row per fleet row: the car key and its looked-up names.
 
     ``car_key`` is the 64-bit car id; ``driver_id`` is decimal text. The flags
     ``has_car``, ``has_model`` and ``has_color`` mark which lookups matched.
+    ``lookup_rows`` gives the model and colour row counts when already known.
     """
+    model_rows, color_rows = lookup_rows if lookup_rows else (None, None)
     m = models.select(
         F.col("model_id").cast("long").alias("_model_key"),
         F.col("car_brand").alias("brand_name"),
@@ -84,8 +97,8 @@ def fleet_profile(cars: DataFrame, models: DataFrame, colors: DataFrame) -> Data
         F.col("model_id").cast("long").alias("model_id"),
         F.col("color_id").cast("long").alias("color_id"),
     )
-    prof = prof.join(bounded_broadcast(m), F.col("model_id") == F.col("_model_key"), "left")
-    prof = prof.join(bounded_broadcast(c), F.col("color_id") == F.col("_color_key"), "left")
+    prof = prof.join(bounded_broadcast(m, rows=model_rows), F.col("model_id") == F.col("_model_key"), "left")
+    prof = prof.join(bounded_broadcast(c, rows=color_rows), F.col("color_id") == F.col("_color_key"), "left")
     return prof.select(
         "car_key",
         "driver_id",
@@ -128,7 +141,9 @@ def enrich_with_flags(readings: DataFrame, cars: DataFrame, models: DataFrame, c
                       band: int = DEFAULT_BAND, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched readings plus ``keep`` columns and the lookup-hit flags
     ``has_car``, ``has_model`` and ``has_color``."""
-    profile = bounded_broadcast(fleet_profile(cars, models, colors), rows=cars.count())
+    cars_rows, model_rows, color_rows = row_counts(cars, models, colors)
+    profile = fleet_profile(cars, models, colors, (model_rows, color_rows))
+    profile = bounded_broadcast(profile, rows=cars_rows)
     joined = attach_profile(readings, profile)
     return joined.select(
         *keep,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gearwatch.functions.eventtime import event_timestamp, window_bounds
+from gearwatch.functions.eventtime import event_timestamp, ntz_epoch_micros, window_bounds
 from gearwatch.functions.rules import out_of_range_fields
 from gearwatch.operators.decode import decode_messages
 
@@ -24,15 +24,10 @@ REASON_BAD_EVENT_TIME = "bad_event_time"
 READING_COLUMNS = ("event_id", "event_time", "car_id", "speed", "rpm", "gear")
 
 
-def _epoch_micros_ntz(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def arrival_lag_seconds(ingest_time: Column, event_ts: Column) -> Column:
     """Broker ingest time minus event time (read as UTC), in seconds with
     microsecond fractions; negative when the car's clock runs ahead."""
-    return (F.unix_micros(ingest_time) - _epoch_micros_ntz(event_ts)) / F.lit(1_000_000.0)
+    return (F.unix_micros(ingest_time) - ntz_epoch_micros(event_ts)) / F.lit(1_000_000.0)
 
 
 def validate_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:

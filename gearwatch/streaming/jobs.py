@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gearwatch.functions.codec import encode_json
-from gearwatch.functions.eventtime import event_timestamp
+from gearwatch.functions.eventtime import event_timestamp, ntz_epoch_micros
 from gearwatch.functions.rules import DEFAULT_BAND, DEFAULT_MIN_RPM, DEFAULT_MIN_SPEED
 from gearwatch.operators.alerts import detect_alerts, summarize_alerts
 from gearwatch.operators.decode import decode_enriched, decode_messages
@@ -97,8 +97,7 @@ def _windowed_summary(alerts: DataFrame, duration: str, time: str, watermark: st
     if watermark:
         # Watermarks need an instant; an event time read as UTC becomes one
         # without depending on the session's zone.
-        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-        keyed = alerts.withColumn("event_instant", F.timestamp_micros(micros))
+        keyed = alerts.withColumn("event_instant", F.timestamp_micros(ntz_epoch_micros(ts)))
         keyed = keyed.withWatermark("event_instant", watermark)
         out = summarize_alerts(keyed, duration, time_col="event_instant")
         return out.withColumn("window_start", _as_ntz(F.col("window_start"))).withColumn(

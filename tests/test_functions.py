@@ -133,3 +133,26 @@ def test_enrich_join_edge_cases(spark):
     assert out[("e", None)].expected_gear == 5
     empty = spark.createDataFrame([], CARS_SCHEMA)
     assert enrich(readings, empty, models, colors).count() == 5
+
+
+def test_time_arithmetic_ignores_the_session_time_zone(spark):
+    from gearwatch.functions.eventtime import ntz_epoch_micros
+    from gearwatch.operators.quality import arrival_lag_seconds
+
+    df = spark.createDataFrame([("2024-07-04 10:00:59.123456",)], "t string")
+    ts = event_timestamp(F.col("t"))
+    start, _ = window_bounds(ts, "1 hour")
+    ingest = F.lit("2024-07-04 10:01:00").cast("timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Australia/Lord_Howe"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            # An ingest instant of 10:01:00 UTC, built without the session zone.
+            instant = F.timestamp_micros(ntz_epoch_micros(ingest))
+            r = df.select(ntz_epoch_micros(ts).alias("m"), start.alias("s"),
+                          arrival_lag_seconds(instant, ts).alias("lag")).first()
+            assert r.m == 1_720_087_259_123_456
+            assert r.s == dt.datetime(2024, 7, 4, 10, 0)
+            assert abs(r.lag - 0.876544) < 1e-9
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
