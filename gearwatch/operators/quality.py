@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gearwatch.functions.eventtime import event_timestamp, ntz_epoch_micros, window_bounds
 from gearwatch.functions.rules import out_of_range_fields
 from gearwatch.operators.decode import decode_messages
+from gearwatch.operators.enrich import bounded_broadcast
 
 REASON_NOT_OBJECT = "not_json_object"
 REASON_MISSING_FIELD = "missing_field"
@@ -85,11 +86,18 @@ def dedupe_readings(decoded: DataFrame) -> DataFrame:
 
 def redelivered(messages: DataFrame) -> DataFrame:
     """Event ids carried by two or more messages, with copies, distinct
-    payload texts, offset and ingest-time spans."""
+    payload texts, offset and ingest-time spans.
+
+    Payload texts are compared through their SHA-256 digests, so the
+    distinct count shuffles 32 bytes per message instead of the text (which
+    may run to hundreds of kilobytes); equal digests of different texts would
+    need a SHA-256 collision.
+    """
     d = decode_messages(messages, keep=("msg_offset", "ingest_time", "payload"))
+    d = d.withColumn("payload_digest", F.sha2(F.col("payload"), 256))
     g = d.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("payload").alias("distinct_payloads"),
+        F.countDistinct("payload_digest").alias("distinct_payloads"),
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
         F.min("ingest_time").alias("first_ingest"),
@@ -151,7 +159,7 @@ def enrichment_misses(enriched_flags: DataFrame, duration: str = "1 hour") -> Da
 
 def unknown_cars(decoded: DataFrame, cars: DataFrame) -> DataFrame:
     """Car ids that send readings but have no fleet row, with volumes."""
-    fleet = cars.select(F.col("car_id").cast("long").alias("_k")).distinct()
+    fleet = bounded_broadcast(cars.select(F.col("car_id").cast("long").alias("_k")).distinct())
     d = decoded.filter(F.col("car_id").isNotNull())
     missing = d.join(fleet, d["car_id"].cast("long") == fleet["_k"], "left_anti")
     return missing.groupBy("car_id").agg(

@@ -72,7 +72,8 @@ def event_time_text(ts: Column) -> Column:
 
 
 def synthesize_readings(cars: DataFrame, ticks: int, start: dt.datetime, spacing_seconds: float = 2.0,
-                        seed: int = 0, ticks_per_block: int = 10_000, num_partitions: int | None = None) -> DataFrame:
+                        seed: int = 0, ticks_per_block: int = 10_000, num_partitions: int | None = None,
+                        first_tick: int = 0) -> DataFrame:
     """One reading per fleet row per tick: UUID event id, the tick's time as
     text, the row's car id, and speed 0..199, rpm 0..7999, gear 1..7 drawn
     independently and uniformly.
@@ -94,6 +95,7 @@ def synthesize_readings(cars: DataFrame, ticks: int, start: dt.datetime, spacing
     first = F.col("_block") * F.lit(ticks_per_block)
     last = F.least(first + F.lit(ticks_per_block), F.lit(ticks)) - F.lit(1)
     r = spread.filter(first < F.lit(ticks)).withColumn("tick", F.explode(F.sequence(first, last)))
+    r = r.withColumn("tick", F.col("tick") + F.lit(first_tick))
     start_ntz = F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     step_us = int(round(spacing_seconds * 1_000_000))
     tick_ts = F.timestamp_add("MICROSECOND", F.col("tick") * F.lit(step_us), start_ntz)
