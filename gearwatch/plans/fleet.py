@@ -5,8 +5,12 @@ summaries for very large fleets."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gearwatch.functions.eventtime import event_timestamp, window_bounds
+from gearwatch.functions.rules import expected_gear
 from gearwatch.operators import fleet as f
+from gearwatch.operators.alerts import summary_measures
 from gearwatch.operators.quality import dedupe_readings as dedupe
 from gearwatch.plans.inputs import Inputs
 
@@ -69,7 +73,7 @@ def alert_sessions_per_car(spark: SparkSession, root: str) -> DataFrame:
 def alert_streaks_per_car(spark: SparkSession, root: str) -> DataFrame:
     """Runs of three or more consecutive alerting readings per car."""
     readings = dedupe(Inputs(spark, root).decoded(keep=("msg_offset",)))
-    readings = readings.withColumn("expected_gear", f.expected_gear(f.F.col("speed"), 30))
+    readings = readings.withColumn("expected_gear", expected_gear(F.col("speed"), 30))
     return f.streaks(readings, 3)
 
 
@@ -107,3 +111,19 @@ def alert_rate_by_car(spark: SparkSession, root: str) -> DataFrame:
     """Readings, alerts and alert share per car id, to single out cars (and
     their drivers) that raise alerts far more often than the fleet."""
     return f.alert_rate(Inputs(spark, root).enriched(), "car_id")
+
+
+def idle_runs_per_car(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of two or more consecutive standing-still readings per car, to
+    measure idling and parking time."""
+    readings = dedupe(Inputs(spark, root).decoded(keep=("msg_offset",)))
+    return f.idle_runs(readings, 2)
+
+
+def alert_summary_by_model_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The alert summary per event-time hour, split by brand and model."""
+    a = Inputs(spark, root).alerts()
+    a = a.withColumn("event_ts", event_timestamp(F.col("event_time"))).filter("event_ts IS NOT NULL")
+    start, end = window_bounds(F.col("event_ts"), "1 hour")
+    g = a.groupBy(start.alias("window_start"), end.alias("window_end"), "brand_name", "model_name")
+    return g.agg(*summary_measures())

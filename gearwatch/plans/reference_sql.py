@@ -340,3 +340,26 @@ SELECT topic_partition, count(*) AS messages, count(*) FILTER (WHERE lag IS NULL
   count(*) FILTER (WHERE lag > 60) AS late_readings, count(*) FILTER (WHERE lag < 0) AS early_readings,
   max(lag) AS max_lag_seconds, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
 FROM l GROUP BY topic_partition""")
+
+IDLE_RUNS_PER_CAR = ("WITH " + DECODED_CTE + """,
+dd AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY msg_offset) AS copy
+                      FROM readings WHERE event_id IS NOT NULL) WHERE copy = 1
+       AND car_id IS NOT NULL AND event_ts IS NOT NULL),
+f AS (SELECT *, coalesce(speed = 0, false) AS idle,
+        row_number() OVER (PARTITION BY car_id ORDER BY event_ts, event_id) AS pos FROM dd),
+g AS (SELECT *, pos - row_number() OVER (PARTITION BY car_id ORDER BY event_ts, event_id) AS grp
+      FROM f WHERE idle)
+SELECT car_id, arg_min(event_id, pos) AS first_event_id, min(event_ts) AS run_start, max(event_ts) AS run_end,
+  count(*) AS readings, (epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 1e6 AS idle_seconds
+FROM g GROUP BY car_id, grp HAVING count(*) >= 2""")
+
+ALERT_SUMMARY_BY_MODEL_PER_HOUR = ("WITH " + ENRICHED_CTE + """,
+w AS (SELECT *, time_bucket(INTERVAL '1 hour', event_ts, TIMESTAMP '1970-01-01') AS window_start
+      FROM alerts WHERE event_ts IS NOT NULL)
+SELECT window_start, window_start + INTERVAL '1 hour' AS window_end, brand_name, model_name,
+  count(*) AS num_of_rows,
+  count(*) FILTER (WHERE color_name = 'Black') AS num_of_black,
+  count(*) FILTER (WHERE color_name = 'White') AS num_of_white,
+  count(*) FILTER (WHERE color_name = 'Silver') AS num_of_silver,
+  max(speed) AS maximum_speed, max(gear) AS maximum_gear, max(rpm) AS maximum_rpm
+FROM w GROUP BY window_start, brand_name, model_name""")

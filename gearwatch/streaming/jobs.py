@@ -10,6 +10,7 @@ summary.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,10 +44,16 @@ def raw_readings(spark: SparkSession, raw: Topic, max_per_trigger: int | None =
 
 def enriched_stream(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
                     band: int = DEFAULT_BAND, max_per_trigger: int | None = None) -> DataFrame:
-    """Raw topic to enriched readings. The dimensions are static frames,
-    resolved when the query starts (a snapshot)."""
+    """Raw topic to enriched readings.
+
+    The dimensions are static frames. They are persisted when the query is
+    built, so every micro-batch joins against the same snapshot and no batch
+    reads the dimension files again; a lost cached block is rebuilt from the
+    files.
+    """
     readings = raw_readings(spark, raw, max_per_trigger)
-    return enrich(readings, cars, models, colors, band=band)
+    dims = [d.persist(StorageLevel.MEMORY_AND_DISK) for d in (cars, models, colors)]
+    return enrich(readings, *dims, band=band)
 
 
 def start_payload_capture(spark: SparkSession, raw: Topic, out_folder: str, checkpoint: str,

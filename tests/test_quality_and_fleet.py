@@ -37,6 +37,8 @@ CASES = [
     (fleet.alert_rate_by_car, sql.ALERT_RATE_BY_CAR),
     (quality.clock_skew_by_car, sql.CLOCK_SKEW_BY_CAR),
     (quality.ingest_health_by_partition, sql.INGEST_HEALTH_BY_PARTITION),
+    (fleet.idle_runs_per_car, sql.IDLE_RUNS_PER_CAR),
+    (fleet.alert_summary_by_model_per_hour, sql.ALERT_SUMMARY_BY_MODEL_PER_HOUR),
 ]
 
 
