@@ -6,10 +6,9 @@ before the shuffle. Order-dependent questions (sessions, streaks, latest
 state) avoid a window partitioned by car alone, which would send all of the
 hot car's rows to one task:
 
-- sessions use ``session_window``, whose sessions are merged inside each task
-  before the shuffle;
-- streaks split each car's timeline into time chunks, scan inside a chunk,
-  and carry the state across chunks through a small per-chunk summary;
+- sessions and streaks split each car's timeline into time chunks, scan
+  inside a chunk with a window, and carry the state across chunks through a
+  small per-chunk summary;
 - the latest reading is a maximum of (event time, offset), a plain
   aggregate.
 """
@@ -19,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gearwatch.functions.eventtime import event_timestamp, window_bounds
+from gearwatch.functions.eventtime import duration_micros as _duration_micros
+from gearwatch.functions.eventtime import event_timestamp, ntz_epoch_micros, window_bounds
 from gearwatch.functions.rules import expected_gear, speed_bucket
 from gearwatch.operators.alerts import is_alert
 
@@ -120,16 +120,49 @@ def sliding_counts(alerts: DataFrame, duration: str = "5 minutes", slide: str =
                     "alerts", "distinct_cars")
 
 
-def sessions(alerts: DataFrame, max_gap: str = "5 minutes") -> DataFrame:
+def _prior_chunks_max(rows: DataFrame, value: str, out: str) -> DataFrame:
+    """Per (car, chunk): the largest ``value`` over the car's earlier chunks.
+
+    The input is reduced to one row per (car, chunk) before the window, so a
+    car with most of the data contributes only one row per chunk here.
+    """
+    per_chunk = rows.groupBy("car_id", "_chunk").agg(F.max(value).alias("_chunk_max"))
+    earlier = Window.partitionBy("car_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return per_chunk.select(
+        F.col("car_id").alias("_c"), F.col("_chunk").alias("_k"), F.max("_chunk_max").over(earlier).alias(out)
+    )
+
+
+def _attach_prior(rows: DataFrame, prior: DataFrame) -> DataFrame:
+    cond = (F.col("car_id") == F.col("_c")) & (F.col("_chunk") == F.col("_k"))
+    return rows.join(prior, cond, "left").drop("_c", "_k")
+
+
+def sessions(alerts: DataFrame, max_gap: str = "5 minutes", chunk: str = "1 minute") -> DataFrame:
     """Bursts of each car's alerts: a new burst starts after a quiet gap
     longer than ``max_gap`` (a gap of exactly ``max_gap`` stays in).
 
-    A session window of ``max_gap`` plus one microsecond joins two alerts
-    exactly ``max_gap`` apart, since windows are end-exclusive.
+    Each alert is compared with the car's previous alert: inside its (car,
+    time chunk) by a window, and for the first alert of a chunk with the last
+    alert of the earlier chunks, carried through a per-chunk summary. An alert
+    after a longer gap starts a burst; every alert then belongs to the latest
+    start at or before it, found the same way. No task ever holds more than
+    one chunk of one car, and the final grouping pre-aggregates per task.
     """
+    gap_us = _duration_micros(max_gap)
     a = _with_ts(alerts).filter(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull())
-    gap = f"{max_gap} 1 microsecond"
-    g = a.groupBy("car_id", F.session_window("event_ts", gap)).agg(
+    a = a.select("car_id", "event_ts").withColumn("_chunk", window_bounds(F.col("event_ts"), chunk)[0])
+    in_chunk = Window.partitionBy("car_id", "_chunk").orderBy("event_ts")
+    a = a.withColumn("_prev", F.lag("event_ts").over(in_chunk))
+    a = _attach_prior(a, _prior_chunks_max(a, "event_ts", "_prev_chunk_last"))
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk_last"))
+    starts = prev.isNull() | (ntz_epoch_micros(F.col("event_ts")) - ntz_epoch_micros(prev) > F.lit(gap_us))
+    a = a.withColumn("_start", F.when(starts, F.col("event_ts")))
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    a = a.withColumn("_start_in_chunk", F.max("_start").over(running))
+    a = _attach_prior(a, _prior_chunks_max(a, "_start", "_start_before"))
+    a = a.withColumn("_session", F.coalesce("_start_in_chunk", "_start_before"))
+    g = a.groupBy("car_id", "_session").agg(
         F.min("event_ts").alias("session_start"),
         F.max("event_ts").alias("session_end"),
         F.count(F.lit(1)).alias("alerts"),
@@ -161,17 +194,9 @@ def streaks(readings: DataFrame, min_length: int = 3, chunk: str = "1 minute",
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     d = d.withColumn("_sep_in_chunk", F.max("_sep").over(in_chunk))
-    # Last separator of each chunk, then the last one of all earlier chunks.
-    chunk_last = d.groupBy("car_id", "_chunk").agg(F.max("_sep").alias("_chunk_sep"))
-    earlier = (
-        Window.partitionBy("car_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = chunk_last.withColumn("_carry", F.max("_chunk_sep").over(earlier)).select(
-        F.col("car_id").alias("_c"), F.col("_chunk").alias("_k"), "_carry"
-    )
-    a = d.filter(F.col("_alert")).join(
-        carry, (F.col("car_id") == F.col("_c")) & (F.col("_chunk") == F.col("_k")), "left"
-    )
+    # The last separator of all earlier chunks, for alerts that have none
+    # earlier in their own chunk.
+    a = _attach_prior(d.filter(F.col("_alert")), _prior_chunks_max(d, "_sep", "_carry"))
     a = a.withColumn("_anchor", F.coalesce(F.col("_sep_in_chunk"), F.col("_carry")))
     # Null anchors (no earlier separator) form one group per car.
     g = a.groupBy("car_id", "_anchor").agg(

@@ -156,3 +156,16 @@ def test_time_arithmetic_ignores_the_session_time_zone(spark):
             assert abs(r.lag - 0.876544) < 1e-9
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_sessions_split_on_gaps_across_chunks(spark):
+    from gearwatch.operators.fleet import sessions
+
+    times = ["10:00:00", "10:05:00", "10:10:00.000001", "10:10:00.000001", "10:14:59", "11:00:00", "11:00:30"]
+    rows = [(1, f"2024-03-04 {t}") for t in times] + [(2, "2024-03-04 10:07:00"), (None, "2024-03-04 10:00:00"),
+                                                      (2, "bad time")]
+    df = spark.createDataFrame(rows, "car_id int, event_time string")
+    got = sorted((r.car_id, str(r.session_start.time()), str(r.session_end.time()), r.alerts)
+                 for r in sessions(df).collect())
+    assert got == [(1, "10:00:00", "10:05:00", 2), (1, "10:10:00.000001", "10:14:59", 3),
+                   (1, "11:00:00", "11:00:30", 2), (2, "10:07:00", "10:07:00", 1)]
