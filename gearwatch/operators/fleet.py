@@ -142,6 +142,9 @@ def sessions(alerts: DataFrame, max_gap: str = "5 minutes", chunk: str = "1 minu
     """Bursts of each car's alerts: a new burst starts after a quiet gap
     longer than ``max_gap`` (a gap of exactly ``max_gap`` stays in).
 
+    The input is read in three branches; pass a materialized frame (see
+    ``gearwatch.session.materialize``) when it is expensive to compute.
+
     Each alert is compared with the car's previous alert: inside its (car,
     time chunk) by a window, and for the first alert of a chunk with the last
     alert of the earlier chunks, carried through a per-chunk summary. An alert
@@ -179,7 +182,9 @@ def streaks(readings: DataFrame, min_length: int = 3, chunk: str = "1 minute",
     non-alerting reading before it. That anchor is found without sorting a
     whole car in one task: readings are cut into (car, time chunk) groups;
     inside a chunk a window finds the last non-alerting reading so far, and a
-    small per-chunk summary carries the last one from earlier chunks.
+    small per-chunk summary carries the last one from earlier chunks. The
+    input is read in two branches; pass a materialized frame when it is
+    expensive to compute.
     """
     alert = is_alert() if alert is None else alert
     d = _with_ts(readings).filter(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull())
@@ -268,17 +273,27 @@ def rpm_quantiles(decoded: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9,
     return g.select("gear", "readings", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
 
+def messages_per_car(decoded: DataFrame) -> DataFrame:
+    """Messages per car id, null car ids (junk included) as one group."""
+    return decoded.groupBy("car_id").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def heavy_hitters_from_counts(per_car: DataFrame, min_share: float = 0.015) -> DataFrame:
+    """Car ids holding at least ``min_share`` of all messages, from the
+    per-car counts of ``messages_per_car``; the total is a scalar subquery
+    over the same counts, which are read twice (pass a materialized frame)."""
+    total = per_car.agg(F.sum("messages")).scalar()
+    share = F.col("messages") / total
+    return per_car.filter(F.col("car_id").isNotNull()).select("car_id", share.alias("approx_share")).filter(
+        F.col("approx_share") >= F.lit(min_share)
+    )
+
+
 def heavy_hitters(decoded: DataFrame, min_share: float = 0.015) -> DataFrame:
     """Car ids sending at least ``min_share`` of all messages (junk and null
     car ids count in the total), with their share.
 
     Counting per car is a map-side-combined aggregate, so even the hottest
-    car reaches the shuffle as one row per task; the total is a scalar
-    subquery over the same per-car counts.
+    car reaches the shuffle as one row per task.
     """
-    per_car = decoded.groupBy("car_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_car.agg(F.sum("_n")).scalar()
-    share = F.col("_n") / total
-    return per_car.filter(F.col("car_id").isNotNull()).select("car_id", share.alias("approx_share")).filter(
-        F.col("approx_share") >= F.lit(min_share)
-    )
+    return heavy_hitters_from_counts(messages_per_car(decoded), min_share)

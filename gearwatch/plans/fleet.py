@@ -13,6 +13,7 @@ from gearwatch.operators import fleet as f
 from gearwatch.operators.alerts import summary_measures
 from gearwatch.operators.quality import dedupe_readings as dedupe
 from gearwatch.plans.inputs import Inputs
+from gearwatch.session import materialize
 
 
 def latest_reading_per_car(spark: SparkSession, root: str) -> DataFrame:
@@ -67,14 +68,16 @@ def sliding_alert_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_sessions_per_car(spark: SparkSession, root: str) -> DataFrame:
     """Each car's alerts grouped into bursts split by gaps over 5 minutes."""
-    return f.sessions(Inputs(spark, root).alerts())
+    alerts = Inputs(spark, root).alerts().select("car_id", "event_time")
+    return f.sessions(materialize(alerts))
 
 
 def alert_streaks_per_car(spark: SparkSession, root: str) -> DataFrame:
     """Runs of three or more consecutive alerting readings per car."""
     readings = dedupe(Inputs(spark, root).decoded(keep=("msg_offset",)))
-    readings = readings.withColumn("expected_gear", expected_gear(F.col("speed"), 30))
-    return f.streaks(readings, 3)
+    readings = readings.select("car_id", "event_id", "event_time", "speed", "rpm", "gear",
+                               expected_gear(F.col("speed"), 30).alias("expected_gear"))
+    return f.streaks(materialize(readings), 3)
 
 
 def gear_mismatch_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +107,8 @@ def approx_rpm_quantiles_by_gear(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_hitter_cars(spark: SparkSession, root: str) -> DataFrame:
     """Cars sending an outsized share of all messages (the hot keys)."""
-    return f.heavy_hitters(Inputs(spark, root).decoded(keep=()))
+    per_car = f.messages_per_car(Inputs(spark, root).decoded(keep=()))
+    return f.heavy_hitters_from_counts(materialize(per_car))
 
 
 def alert_rate_by_car(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +121,7 @@ def idle_runs_per_car(spark: SparkSession, root: str) -> DataFrame:
     """Runs of two or more consecutive standing-still readings per car, to
     measure idling and parking time."""
     readings = dedupe(Inputs(spark, root).decoded(keep=("msg_offset",)))
-    return f.idle_runs(readings, 2)
+    return f.idle_runs(materialize(readings.select("car_id", "event_id", "event_time", "speed")), 2)
 
 
 def alert_summary_by_model_per_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every gearwatch job relies on. Event times carry no zone and ingest
 # times are UTC, so the session clock is pinned to UTC.
@@ -65,3 +65,17 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/gearwatch/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return a frame
+    that reads it back, with its lineage cut.
+
+    Used where a job reads the same intermediate rows in several branches
+    (a scan and the per-chunk summaries built from it), so the expensive
+    input (JSON parsing, joins, de-duplication) runs once instead of once per
+    branch. The checkpoint is reliable storage, so the rows survive the loss
+    of the executors that computed them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
