@@ -276,6 +276,30 @@ def start_simulator(spark: SparkSession, cars: DataFrame, raw: Topic, checkpoint
     return _start(writer, trigger or {"processingTime": f"{spacing_seconds} seconds"})
 
 
+def start_pipeline(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
+                   summary: VersionedFolder, checkpoint_root: str, enriched: Topic | None = None,
+                   alerts: Topic | None = None, fused: bool = False, duration: str = "1 minute",
+                   trigger: dict | None = None, summary_trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the whole flow from raw messages to alert summaries.
+
+    Staged: three queries linked by the enriched and alert topics, each with
+    its own checkpoint under ``checkpoint_root``, so each stage can be
+    restarted, scaled or read by other consumers on its own. Fused: one query
+    with no topic in between, which saves two encode/publish/decode hops.
+    Returns the started queries, upstream first.
+    """
+    root = checkpoint_root.rstrip("/")
+    if fused:
+        return [start_fused(spark, raw, cars, models, colors, summary, f"{root}/fused", duration, trigger)]
+    if enriched is None or alerts is None:
+        raise ValueError("a staged pipeline needs the enriched and alert topics")
+    return [
+        start_enrichment(spark, raw, cars, models, colors, enriched, f"{root}/enrichment", trigger),
+        start_detection(spark, enriched, alerts, f"{root}/detection", trigger),
+        start_summary(spark, alerts, summary, f"{root}/summary", duration, trigger=summary_trigger or trigger),
+    ]
+
+
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for a bounded (availableNow) query to finish and surface errors."""
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()

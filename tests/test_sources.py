@@ -65,3 +65,13 @@ def test_simulator_numbers_ticks_across_batches(spark, tmp_path):
     times = sorted({r.event_time for r in got})
     assert len(got) == 3 * len(times) and len({r.event_id for r in got}) == len(got)
     assert times[:2] == ["2024-03-04 00:00:00", "2024-03-04 00:00:02"]
+
+
+def test_standard_lookups(spark):
+    from gearwatch.sources.lookups import standard_car_colors, standard_car_models
+
+    models = standard_car_models(spark)
+    colors = standard_car_colors(spark)
+    assert dict(models.dtypes) == {"model_id": "int", "car_brand": "string", "car_model": "string"}
+    assert models.count() == 7 and models.select("car_brand").distinct().count() == 4
+    assert colors.count() == 7 and colors.filter("color_name = 'Silver'").count() == 0

@@ -126,3 +126,27 @@ def test_per_car_totals_across_restart(spark, tmp_path):
     jobs.run_to_end(jobs.start_alerts_per_car(spark, alerts, sink, ckpt, NOW))
     row = latest_versions(sink.read(spark), ["car_id"]).first()
     assert (row.alerts, row.distinct_events, row.max_speed, row.max_rpm) == (4, 2, 170, 7100)
+
+
+def test_staged_and_fused_pipelines_agree(spark, tmp_path):
+    raw = Topic.in_folder(str(tmp_path / "raw"))
+    enriched, alerts = Topic.in_folder(str(tmp_path / "enriched")), Topic.in_folder(str(tmp_path / "alerts"))
+    payloads = [_reading(i, f"2024-03-04 10:0{i % 3}:00", 1 + i % 2, 130 + i, 6500, 1) for i in range(8)]
+    _publish(spark, raw, payloads)
+    for t in (enriched, alerts):
+        topics.publish(spark.createDataFrame([], "value string"), t)
+    dims = _dims(spark)
+    staged, fused = VersionedFolder(str(tmp_path / "s")), VersionedFolder(str(tmp_path / "f"))
+    running = jobs.start_pipeline(spark, raw, *dims, staged, str(tmp_path / "ck1"), enriched, alerts)
+    try:
+        for _ in range(2):
+            for q in running:
+                q.processAllAvailable()
+    finally:
+        for q in running:
+            q.stop()
+    for q in jobs.start_pipeline(spark, raw, *dims, fused, str(tmp_path / "ck2"), fused=True, trigger=NOW):
+        jobs.run_to_end(q)
+    a = sorted(map(tuple, latest_versions(staged.read(spark), ["window_start"]).collect()))
+    b = sorted(map(tuple, latest_versions(fused.read(spark), ["window_start"]).collect()))
+    assert a == b and sum(r[2] for r in a) == 12  # car 2 is registered twice
