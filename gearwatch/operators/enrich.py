@@ -137,14 +137,39 @@ ENRICHED_OUTPUT = (
 )
 
 
+def attach_profile_split(readings: DataFrame, profile: DataFrame, hot_cars: list[int],
+                         max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``attach_profile`` for a profile too large to broadcast, with the
+    readings of known hot cars split off.
+
+    Readings of ``hot_cars`` join only those cars' fleet rows, broadcast after
+    a row-count check, so they never meet in one shuffle partition; all other
+    readings take the shuffle join. The union equals the plain join.
+    """
+    keys = [int(k) for k in hot_cars]
+    hot_key = readings["car_id"].cast("long").isin(keys)
+    hot_profile = profile.filter(F.col("car_key").isin(keys))
+    hot = attach_profile(readings.filter(hot_key), bounded_broadcast(hot_profile, max_rows))
+    rest = attach_profile(readings.filter(~hot_key | readings["car_id"].isNull()), profile)
+    return hot.unionByName(rest)
+
+
 def enrich_with_flags(readings: DataFrame, cars: DataFrame, models: DataFrame, colors: DataFrame,
-                      band: int = DEFAULT_BAND, keep: tuple[str, ...] = ()) -> DataFrame:
+                      band: int = DEFAULT_BAND, keep: tuple[str, ...] = (),
+                      hot_cars: list[int] | None = None) -> DataFrame:
     """Enriched readings plus ``keep`` columns and the lookup-hit flags
-    ``has_car``, ``has_model`` and ``has_color``."""
+    ``has_car``, ``has_model`` and ``has_color``.
+
+    A fleet within the broadcast limit is broadcast. A larger one is joined
+    by a shuffle on car id; ``hot_cars`` (for example the heavy-hitter
+    report's car ids) are then split off and joined by broadcast.
+    """
     cars_rows, model_rows, color_rows = row_counts(cars, models, colors)
     profile = fleet_profile(cars, models, colors, (model_rows, color_rows))
-    profile = bounded_broadcast(profile, rows=cars_rows)
-    joined = attach_profile(readings, profile)
+    if cars_rows > BROADCAST_MAX_ROWS and hot_cars:
+        joined = attach_profile_split(readings, profile, hot_cars)
+    else:
+        joined = attach_profile(readings, bounded_broadcast(profile, rows=cars_rows))
     return joined.select(
         *keep,
         *ENRICHED_OUTPUT[:10],
@@ -156,7 +181,7 @@ def enrich_with_flags(readings: DataFrame, cars: DataFrame, models: DataFrame, c
 
 
 def enrich(readings: DataFrame, cars: DataFrame, models: DataFrame, colors: DataFrame,
-           band: int = DEFAULT_BAND, keep: tuple[str, ...] = ()) -> DataFrame:
+           band: int = DEFAULT_BAND, keep: tuple[str, ...] = (), hot_cars: list[int] | None = None) -> DataFrame:
     """The eleven-column enriched form of each reading (plus ``keep``)."""
-    out = enrich_with_flags(readings, cars, models, colors, band, keep)
+    out = enrich_with_flags(readings, cars, models, colors, band, keep, hot_cars)
     return out.select(*keep, *ENRICHED_OUTPUT)

@@ -169,3 +169,19 @@ def test_sessions_split_on_gaps_across_chunks(spark):
                  for r in sessions(df).collect())
     assert got == [(1, "10:00:00", "10:05:00", 2), (1, "10:10:00.000001", "10:14:59", 3),
                    (1, "11:00:00", "11:00:30", 2), (2, "10:07:00", "10:07:00", 1)]
+
+
+def test_hot_car_split_join_equals_plain_join(spark, sf_mid):
+    from gearwatch.operators.decode import decode_messages
+    from gearwatch.operators.enrich import attach_profile, attach_profile_split, fleet_profile
+    from gearwatch.plans.inputs import Inputs
+
+    inp = Inputs(spark, sf_mid)
+    readings = decode_messages(inp.messages, keep=("msg_offset",))
+    profile = fleet_profile(inp.cars, inp.models, inp.colors)
+    hot = [r.car_id for r in readings.groupBy("car_id").count().orderBy(F.desc("count")).limit(3).collect()
+           if r.car_id is not None]
+    plain = attach_profile(readings, profile)
+    split = attach_profile_split(readings, profile, hot)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
