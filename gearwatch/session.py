@@ -16,8 +16,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Merge session windows inside each map task before the shuffle, so a car
-    # that sends a large share of all readings arrives as a few partial rows.
+    # Keep streaming state (seen event ids, per-car and per-window totals) in
+    # RocksDB on local disk instead of the JVM heap, so it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Streaming session windows: merge sessions inside each task before the
+    # shuffle, so a car with a large share of readings sends few rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
