@@ -18,8 +18,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     partitions than the cluster has cores (one large row group, a single
     file), so parsing is not left to one task. A scan of many files already
     has more partitions than cores and is returned unchanged, unshuffled."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's layout.
+        return df
+    if partitions < target:
         return df.repartition(target, key)
     return df
 

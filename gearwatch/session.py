@@ -81,5 +81,8 @@ def materialize(df: DataFrame) -> DataFrame:
     branch. The checkpoint is reliable storage, so the rows survive the loss
     of the executors that computed them.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
