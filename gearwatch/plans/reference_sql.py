@@ -102,6 +102,15 @@ ENRICHED_READINGS = "WITH " + ENRICHED_CTE + f"\nSELECT {ENRICHED_COLUMNS} FROM
 
 ALERTS = "WITH " + ENRICHED_CTE + f"\nSELECT {ENRICHED_COLUMNS} FROM alerts"
 
+# Compact JSON of each enriched row, fields in order; merging into '{}' drops
+# the null fields.
+ENCODED_ENRICHED_JSON = ("WITH " + ENRICHED_CTE + """
+SELECT CAST(json_merge_patch('{}', json_object(
+  'event_id', event_id, 'event_time', event_time, 'car_id', car_id, 'speed', speed, 'rpm', rpm, 'gear', gear,
+  'driver_id', driver_id, 'brand_name', brand_name, 'model_name', model_name, 'color_name', color_name,
+  'expected_gear', expected_gear)) AS VARCHAR) AS value
+FROM enriched""")
+
 ALERTS_CUSTOM_THRESHOLDS = ("WITH " + ENRICHED_CTE + """,
 e25 AS (SELECT * EXCLUDE (expected_gear),
           CAST(sign(CAST(speed AS BIGINT)) * ((2 * abs(CAST(speed AS BIGINT)) + 25) // 50) AS INTEGER) AS expected_gear

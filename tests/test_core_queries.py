@@ -15,6 +15,7 @@ CASES = [
     (core.join_colors, sql.READINGS_JOINED_TO_COLORS),
     (core.expected_gear, sql.EXPECTED_GEARS),
     (core.enrich_readings, sql.ENRICHED_READINGS),
+    (core.encode_enriched_json, sql.ENCODED_ENRICHED_JSON),
     (core.detect_alerts, sql.ALERTS),
     (core.detect_alerts_custom_thresholds, sql.ALERTS_CUSTOM_THRESHOLDS),
     (core.tumbling_window_assignment, sql.WINDOW_ASSIGNMENT_PER_MINUTE),
@@ -32,7 +33,7 @@ def test_matches_reference_sql(spark, sf_mid, job, query):
     assert assert_same(job(spark, sf_mid), sf_mid, query) > 0
 
 
-@pytest.mark.parametrize("job,query", CASES[:9], ids=[c[0].__name__ for c in CASES[:9]])
+@pytest.mark.parametrize("job,query", CASES[:10], ids=[c[0].__name__ for c in CASES[:10]])
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, job, query):
     root = f"{data_dir}/odd"
     assert_same(job(spark, root), root, query)
