@@ -75,3 +75,14 @@ def test_standard_lookups(spark):
     assert dict(models.dtypes) == {"model_id": "int", "car_brand": "string", "car_model": "string"}
     assert models.count() == 7 and models.select("car_brand").distinct().count() == 4
     assert colors.count() == 7 and colors.filter("color_name = 'Silver'").count() == 0
+
+
+def test_command_line_lists_and_runs(spark, sf_small, tmp_path, capsys):
+    from gearwatch.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "alert_summary_per_minute" in listed and "dedupe_readings" in listed
+    out = str(tmp_path / "summary")
+    assert main(["run", "alert_summary_per_day", sf_small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
