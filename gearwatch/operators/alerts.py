@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gearwatch.functions.eventtime import event_timestamp
 from gearwatch.functions.rules import (
-    DEFAULT_BAND,
     DEFAULT_MIN_RPM,
     DEFAULT_MIN_SPEED,
     alert_condition,

@@ -4,7 +4,6 @@ delivery delay, dimension coverage and fleet integrity."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gearwatch.operators import quality as q
 from gearwatch.plans.inputs import Inputs

@@ -3,7 +3,6 @@ exact Spark inputs: each quantile must be an actual value whose rank is
 within 1% of the target rank, and distinct counts within their error bound."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from gearwatch.operators.quality import arrival_lag_seconds
