@@ -182,34 +182,41 @@ FLEET_ISSUES = (
 
 def fleet_issues(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
     """Exactly one row per issue in ``FLEET_ISSUES``: affected fleet rows and
-    distinct car ids among them, zeros included."""
+    distinct car ids among them, zeros included.
+
+    Repeats are found by grouping (per car id, per full row) rather than by
+    windows, so a car id or a row repeated many times is reduced inside each
+    task before the shuffle.
+    """
     cols = ["car_id", "driver_id", "model_id", "color_id"]
-    by_id = Window.partitionBy("car_id")
-    by_row = Window.partitionBy(*cols)
-    m = models.select(F.col("model_id").cast("long").alias("_mk")).distinct()
-    c = colors.select(F.col("color_id").cast("long").alias("_ck")).distinct()
-    flagged = (
-        cars.select(*cols)
-        .withColumn("_ids", F.count(F.lit(1)).over(by_id))
-        .withColumn("_rows", F.count(F.lit(1)).over(by_row))
-        .join(m, F.col("model_id") == F.col("_mk"), "left")
-        .join(c, F.col("color_id") == F.col("_ck"), "left")
-    )
+    per_id = cars.groupBy("car_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+    dup = per_id.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("cars"))
+    per_row = cars.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+    rep = per_row.agg(F.sum("n").alias("rows"), F.countDistinct("car_id").alias("cars"))
+    m = bounded_broadcast(models.select(F.col("model_id").cast("long").alias("_mk")).distinct())
+    c = bounded_broadcast(colors.select(F.col("color_id").cast("long").alias("_ck")).distinct())
+    looked = (cars.join(m, F.col("model_id") == F.col("_mk"), "left")
+              .join(c, F.col("color_id") == F.col("_ck"), "left"))
     flags = {
-        "duplicate_car_id": F.col("_ids") >= 2,
-        "repeated_row": F.col("_rows") >= 2,
         "unknown_model": F.col("_mk").isNull(),
         "unknown_color": F.col("color_id").isNotNull() & F.col("_ck").isNull(),
         "missing_color": F.col("color_id").isNull(),
         "missing_driver": F.col("driver_id").isNull(),
     }
     aggs = []
-    for name in FLEET_ISSUES:
-        aggs.append(F.count(F.when(flags[name], 1)).alias(f"r_{name}"))
-        aggs.append(F.countDistinct(F.when(flags[name], F.col("car_id"))).alias(f"c_{name}"))
-    totals = flagged.agg(*aggs)
-    stack = ", ".join(f"'{n}', r_{n}, c_{n}" for n in FLEET_ISSUES)
-    return totals.selectExpr(f"stack({len(FLEET_ISSUES)}, {stack}) AS (issue, affected_rows, affected_cars)")
+    for name, flag in flags.items():
+        aggs.append(F.count(F.when(flag, 1)).alias(f"r_{name}"))
+        aggs.append(F.countDistinct(F.when(flag, F.col("car_id"))).alias(f"c_{name}"))
+    per_row_flags = looked.agg(*aggs)
+    stack = ", ".join(f"'{n}', r_{n}, c_{n}" for n in flags)
+    flagged = per_row_flags.selectExpr(f"stack({len(flags)}, {stack}) AS (issue, affected_rows, affected_cars)")
+    repeats = [
+        dup.select(F.lit("duplicate_car_id").alias("issue"), F.coalesce("rows", F.lit(0)).alias("affected_rows"),
+                   F.col("cars").alias("affected_cars")),
+        rep.select(F.lit("repeated_row").alias("issue"), F.coalesce("rows", F.lit(0)).alias("affected_rows"),
+                   F.col("cars").alias("affected_cars")),
+    ]
+    return repeats[0].unionByName(repeats[1]).unionByName(flagged)
 
 
 def duplicate_ids(cars: DataFrame, decoded: DataFrame) -> DataFrame:

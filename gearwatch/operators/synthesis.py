@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CAR_ID_BASE = 1_000_000
@@ -87,8 +87,10 @@ def synthesize_readings(cars: DataFrame, ticks: int, start: dt.datetime, spacing
     if ticks < 0:
         raise ValueError("ticks must be non-negative")
     cols = ["car_id", "driver_id", "model_id", "color_id"]
-    same_row = Window.partitionBy(*cols).orderBy(*cols)
-    keyed = cars.select(*cols).withColumn("_k", F.row_number().over(same_row))
+    # Identical fleet rows are counted (a pre-aggregating group-by) and
+    # re-expanded with occurrence numbers 1..n, which key them apart.
+    copies = cars.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = copies.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).drop("_n")
     blocks = max(1, math.ceil(ticks / ticks_per_block))
     spread = keyed.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     spread = spread.repartition(num_partitions) if num_partitions else spread.repartition("car_id", "_block")
