@@ -37,3 +37,20 @@ def test_matches_reference_sql(spark, sf_mid, job, query):
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, job, query):
     root = f"{data_dir}/odd"
     assert_same(job(spark, root), root, query)
+
+
+def test_processing_time_is_one_value_within_the_run(spark, sf_small):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
+    df = core.stamp_processing_time(spark, sf_small)
+    stats = df.agg(F.count("*"), F.countDistinct("processing_time"), F.min("processing_time"),
+                   F.count("processing_time")).first()
+    after = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(seconds=1)
+    assert stats[0] == stats[3] > 0 and stats[1] == 1
+    stamp = stats[2]
+    if stamp.tzinfo is None:
+        stamp = stamp.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    assert before <= stamp <= after

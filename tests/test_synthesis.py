@@ -56,3 +56,20 @@ def test_readings_shape_and_alert_share(spark):
     assert tuple(s) == (0, 199, 0, 7999, 1, 7)
     alerts = r.filter("speed >= 120 AND rpm >= 6000 AND gear <> CAST(floor((2 * speed + 30) / 60) AS INT)").count()
     assert abs(alerts / n - 3 / 35) <= 0.005
+
+
+def test_enrichment_keeps_row_count_with_unique_car_ids(spark):
+    from gearwatch.functions.codec import encode_json
+    from gearwatch.operators.decode import decode_messages
+    from gearwatch.operators.enrich import enrich
+    from gearwatch.sources.lookups import standard_car_colors, standard_car_models
+
+    fleet = synthesis.synthesize_fleet(spark, 300, seed=9)
+    readings = synthesis.synthesize_readings(fleet, 20, dt.datetime(2024, 3, 4), seed=9)
+    # Made-up extra messages: a reading of an unknown car and a junk payload.
+    extra = spark.createDataFrame([('{"event_id": "x", "car_id": 42, "speed": 150}',), ("junk",)], "value string")
+    msgs = readings.select(encode_json(list(readings.columns)).alias("value")).unionByName(extra)
+    decoded = decode_messages(msgs, "value", keep=())
+    out = enrich(decoded, fleet, standard_car_models(spark), standard_car_colors(spark))
+    assert out.count() == decoded.count() == 300 * 20 + 2
+    assert out.filter("driver_id IS NULL").count() == 2
