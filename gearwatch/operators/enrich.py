@@ -4,8 +4,11 @@ All joins are left outer joins with the readings on the left, so a reading of
 an unknown car is kept with null lookups, and a car id registered on k fleet
 rows yields k rows per reading, as SQL join semantics say.
 
-The two lookups are joined to the fleet first, giving a fleet profile with one
-row per fleet row; the readings then take a single join. The profile is
+The two lookups are joined to the fleet first, giving a fleet profile (one
+row per fleet row, as lookup keys are unique); the readings then take a
+single join. Both lookup joins test only fleet columns and reject nulls, so
+joining them before the readings gives exactly the rows of joining them
+after, with one pass over the readings instead of three. The profile is
 broadcast only after its row count is checked against a limit. Above it the
 join shuffles on car id, and adaptive execution splits the partition of a car
 that sends a large share of all readings (a hot key) across several tasks.
