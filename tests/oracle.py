@@ -44,12 +44,25 @@ def normalize(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _instants_to_utc(row, instant_cols):
+    """PySpark returns TIMESTAMP (instant) values as naive local times of the
+    Python process; turn them into naive UTC for comparison."""
+    out = list(row)
+    for i in instant_cols:
+        if isinstance(out[i], dt.datetime) and out[i].tzinfo is None:
+            out[i] = out[i].astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return tuple(out)
+
+
 def assert_same(df, root: str, sql: str, limit: int = 10) -> int:
     """Assert that ``df`` equals the SQL result as a multiset; returns rows."""
+    from pyspark.sql.types import TimestampType
+
     got_cols = df.columns
     want_cols, want = duckdb_rows(root, sql)
     assert got_cols == want_cols, (got_cols, want_cols)
-    got = normalize(tuple(r) for r in df.collect())
+    instant_cols = [i for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, TimestampType)]
+    got = normalize(_instants_to_utc(r, instant_cols) for r in df.collect())
     exp = normalize(want)
     if got != exp:
         extra = list((got - exp).items())[:limit]
