@@ -8,6 +8,8 @@ consumers are stopped, and restart them from their checkpoints.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gearwatch import schemas
@@ -44,13 +46,15 @@ def read_dimension(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_dimension(df: DataFrame, path: str) -> None:
+def write_dimension(df: DataFrame, path: str, rows_per_file: int = 5_000_000) -> None:
     """Replace the dimension at ``path`` with ``df`` as unpartitioned Parquet.
 
-    A dimension is small, so it is written as one file to keep listings and
-    footers cheap for every consumer that resolves it.
+    Files hold up to about ``rows_per_file`` rows: a small lookup becomes one
+    file, which keeps listings and footers cheap for every consumer, while a
+    large fleet is still written by many tasks in parallel.
     """
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    files = max(1, math.ceil(df.count() / rows_per_file))
+    df.coalesce(files).write.mode("overwrite").parquet(path)
 
 
 def publish_dimension(df: DataFrame, path: str) -> DataFrame:
