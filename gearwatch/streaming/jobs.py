@@ -28,9 +28,13 @@ from gearwatch.streaming.sinks import VersionedFolder
 RAW_KEEP = ("offset", "timestamp")
 
 
-def _start(writer, trigger: dict | None) -> StreamingQuery:
+def _start(writer, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+    """Start ``writer`` with an optional trigger and query name. Names must
+    be unique among a session's active queries, so none is set by default."""
     if trigger:
         writer = writer.trigger(**trigger)
+    if name:
+        writer = writer.queryName(name)
     return writer.start()
 
 
@@ -62,7 +66,7 @@ def start_payload_capture(spark: SparkSession, raw: Topic, out_folder: str, chec
     message's text, unchanged, as a ``value`` column in ``out_folder``."""
     stream = topics.read_stream(spark, raw, max_per_trigger=max_per_trigger).select("value")
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", out_folder).option("checkpointLocation", checkpoint).queryName("capture"))
+              .option("path", out_folder).option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 
@@ -73,7 +77,7 @@ def start_enrichment(spark: SparkSession, raw: Topic, cars: DataFrame, models: D
     enriched reading out. Unreadable messages pass through as '{}'."""
     e = enriched_stream(spark, raw, cars, models, colors, band, max_per_trigger)
     msgs = e.select(encode_json(ENRICHED_OUTPUT).alias("value"))
-    return _start(topics.write_stream(msgs, out, checkpoint, "enrichment"), trigger)
+    return _start(topics.write_stream(msgs, out, checkpoint), trigger)
 
 
 def start_detection(spark: SparkSession, enriched: Topic, out: Topic, checkpoint: str,
@@ -83,7 +87,7 @@ def start_detection(spark: SparkSession, enriched: Topic, out: Topic, checkpoint
     stream = topics.read_stream(spark, enriched, max_per_trigger=max_per_trigger)
     alerts = detect_alerts(decode_enriched(stream), min_speed, min_rpm)
     msgs = alerts.select(encode_json(ENRICHED_OUTPUT).alias("value"))
-    return _start(topics.write_stream(msgs, out, checkpoint, "detection"), trigger)
+    return _start(topics.write_stream(msgs, out, checkpoint), trigger)
 
 
 def _as_ntz(instant):
@@ -127,7 +131,7 @@ def start_summary(spark: SparkSession, alerts_topic: Topic, sink: VersionedFolde
     summary = _windowed_summary(decode_enriched(stream), duration, time, watermark)
     mode = "append" if watermark else "update"
     writer = (summary.writeStream.outputMode(mode).foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).queryName("summary"))
+              .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 
@@ -141,7 +145,7 @@ def start_fused(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFr
     e = enriched_stream(spark, raw, cars, models, colors, max_per_trigger=max_per_trigger)
     summary = _windowed_summary(detect_alerts(e, min_speed, min_rpm), duration, "event", None)
     writer = (summary.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).queryName("fused_summary"))
+              .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 
@@ -178,7 +182,7 @@ def start_dedupe(spark: SparkSession, raw: Topic, out_folder: str, checkpoint: s
         F.max("_batch_time").alias("last_seen"),
     )
     writer = (state.writeStream.outputMode("update").foreachBatch(_NewEventsOnly(out_folder))
-              .option("checkpointLocation", checkpoint).queryName("dedupe"))
+              .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 
@@ -205,7 +209,7 @@ def start_alerts_per_car(spark: SparkSession, alerts_topic: Topic, sink: Version
         F.max("rpm").alias("max_rpm"),
     )
     writer = (totals.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).queryName("alerts_per_car"))
+              .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 
@@ -225,7 +229,7 @@ def start_latest_state(spark: SparkSession, raw: Topic, sink: VersionedFolder, c
         "car_id", "r.msg_offset", "r.event_id", "r.event_time", "r.speed", "r.rpm", "r.gear"
     )
     writer = (state.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).queryName("latest_state"))
+              .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 
@@ -272,7 +276,7 @@ def start_simulator(spark: SparkSession, cars: DataFrame, raw: Topic, checkpoint
     ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(ticks_per_batch))
              .option("numPartitions", "1").load())
     writer = (ticks.writeStream.foreachBatch(_SimulatedTicks(cars, raw, start, spacing_seconds, seed))
-              .option("checkpointLocation", checkpoint).queryName("simulator"))
+              .option("checkpointLocation", checkpoint))
     return _start(writer, trigger or {"processingTime": f"{spacing_seconds} seconds"})
 
 
