@@ -61,33 +61,33 @@ def enriched_stream(spark: SparkSession, raw: Topic, cars: DataFrame, models: Da
 
 
 def start_payload_capture(spark: SparkSession, raw: Topic, out_folder: str, checkpoint: str,
-                          trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
     """Subscribe to a topic from its earliest message and store each
     message's text, unchanged, as a ``value`` column in ``out_folder``."""
     stream = topics.read_stream(spark, raw, max_per_trigger=max_per_trigger).select("value")
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", out_folder).option("checkpointLocation", checkpoint))
-    return _start(writer, trigger)
+    return _start(writer, trigger, name)
 
 
 def start_enrichment(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
                      out: Topic, checkpoint: str, trigger: dict | None = None,
-                     max_per_trigger: int | None = None, band: int = DEFAULT_BAND) -> StreamingQuery:
+                     max_per_trigger: int | None = None, band: int = DEFAULT_BAND, name: str | None = None) -> StreamingQuery:
     """The enrichment job: raw topic in, one compact JSON message per
     enriched reading out. Unreadable messages pass through as '{}'."""
     e = enriched_stream(spark, raw, cars, models, colors, band, max_per_trigger)
     msgs = e.select(encode_json(ENRICHED_OUTPUT).alias("value"))
-    return _start(topics.write_stream(msgs, out, checkpoint), trigger)
+    return _start(topics.write_stream(msgs, out, checkpoint), trigger, name)
 
 
 def start_detection(spark: SparkSession, enriched: Topic, out: Topic, checkpoint: str,
                     trigger: dict | None = None, min_speed: int = DEFAULT_MIN_SPEED,
-                    min_rpm: int = DEFAULT_MIN_RPM, max_per_trigger: int | None = None) -> StreamingQuery:
+                    min_rpm: int = DEFAULT_MIN_RPM, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
     """The detection job: enriched topic in, alerts out as JSON messages."""
     stream = topics.read_stream(spark, enriched, max_per_trigger=max_per_trigger)
     alerts = detect_alerts(decode_enriched(stream), min_speed, min_rpm)
     msgs = alerts.select(encode_json(ENRICHED_OUTPUT).alias("value"))
-    return _start(topics.write_stream(msgs, out, checkpoint), trigger)
+    return _start(topics.write_stream(msgs, out, checkpoint), trigger, name)
 
 
 def _as_ntz(instant):
@@ -119,7 +119,7 @@ def _windowed_summary(alerts: DataFrame, duration: str, time: str, watermark: st
 
 def start_summary(spark: SparkSession, alerts_topic: Topic, sink: VersionedFolder, checkpoint: str,
                   duration: str = "1 minute", time: str = "event", watermark: str | None = None,
-                  trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
     """The summary job over the alert topic.
 
     Without a watermark, each trigger emits the windows it changed with
@@ -132,13 +132,13 @@ def start_summary(spark: SparkSession, alerts_topic: Topic, sink: VersionedFolde
     mode = "append" if watermark else "update"
     writer = (summary.writeStream.outputMode(mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger)
+    return _start(writer, trigger, name)
 
 
 def start_fused(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
                 sink: VersionedFolder, checkpoint: str, duration: str = "1 minute",
                 trigger: dict | None = None, max_per_trigger: int | None = None,
-                min_speed: int = DEFAULT_MIN_SPEED, min_rpm: int = DEFAULT_MIN_RPM) -> StreamingQuery:
+                min_speed: int = DEFAULT_MIN_SPEED, min_rpm: int = DEFAULT_MIN_RPM, name: str | None = None) -> StreamingQuery:
     """Raw messages to per-window alert summaries in one query: decode,
     enrich, detect and aggregate with no topic in between. The alert rule is
     applied before the dimension join, and only the window key is shuffled."""
@@ -146,7 +146,7 @@ def start_fused(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFr
     summary = _windowed_summary(detect_alerts(e, min_speed, min_rpm), duration, "event", None)
     writer = (summary.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger)
+    return _start(writer, trigger, name)
 
 
 class _NewEventsOnly:
@@ -163,7 +163,7 @@ class _NewEventsOnly:
 
 
 def start_dedupe(spark: SparkSession, raw: Topic, out_folder: str, checkpoint: str,
-                 trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
     """Pass on each reading whose event id was never seen before, in this run
     or an earlier one; of copies arriving in the same batch, the one with the
     smallest offset.
@@ -183,7 +183,7 @@ def start_dedupe(spark: SparkSession, raw: Topic, out_folder: str, checkpoint: s
     )
     writer = (state.writeStream.outputMode("update").foreachBatch(_NewEventsOnly(out_folder))
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger)
+    return _start(writer, trigger, name)
 
 
 def read_deduped(spark: SparkSession, out_folder: str) -> DataFrame:
@@ -192,7 +192,7 @@ def read_deduped(spark: SparkSession, out_folder: str) -> DataFrame:
 
 
 def start_alerts_per_car(spark: SparkSession, alerts_topic: Topic, sink: VersionedFolder, checkpoint: str,
-                         trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
     """Running alert totals per car over the alert topic, emitting the cars a
     batch changed. Distinct events are counted without keeping event ids per
     car: a de-duplicated branch of the same stream marks first sightings of
@@ -210,11 +210,11 @@ def start_alerts_per_car(spark: SparkSession, alerts_topic: Topic, sink: Version
     )
     writer = (totals.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger)
+    return _start(writer, trigger, name)
 
 
 def start_latest_state(spark: SparkSession, raw: Topic, sink: VersionedFolder, checkpoint: str,
-                       trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
     """Upsert each car's latest reading by event time into a per-car table.
 
     The state store holds one row per car; a newer reading replaces it and
@@ -230,18 +230,18 @@ def start_latest_state(spark: SparkSession, raw: Topic, sink: VersionedFolder, c
     )
     writer = (state.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger)
+    return _start(writer, trigger, name)
 
 
 def start_console(df: DataFrame, mode: str = "update", trigger: dict | None = None,
-                  checkpoint: str | None = None, rows: int = 20) -> StreamingQuery:
+                  checkpoint: str | None = None, rows: int = 20, name: str | None = None) -> StreamingQuery:
     """Print each micro-batch's rows (for example the changed windows of a
     summary) to the driver's standard output."""
     writer = df.writeStream.format("console").outputMode(mode).option("truncate", "false")
     writer = writer.option("numRows", str(rows))
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    return _start(writer, trigger or {"processingTime": "1 minute"})
+    return _start(writer, trigger or {"processingTime": "1 minute"}, name)
 
 
 class _SimulatedTicks:
@@ -265,7 +265,7 @@ class _SimulatedTicks:
 
 def start_simulator(spark: SparkSession, cars: DataFrame, raw: Topic, checkpoint: str, ticks_per_batch: int = 1,
                     start=None, spacing_seconds: float = 2.0, seed: int = 0,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Publish stand-in readings for a fleet, ``ticks_per_batch`` ticks per
     micro-batch, numbered on from the previous batch (also across restarts,
     as the tick source is checkpointed). With the default trigger of one
@@ -277,7 +277,7 @@ def start_simulator(spark: SparkSession, cars: DataFrame, raw: Topic, checkpoint
              .option("numPartitions", "1").load())
     writer = (ticks.writeStream.foreachBatch(_SimulatedTicks(cars, raw, start, spacing_seconds, seed))
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger or {"processingTime": f"{spacing_seconds} seconds"})
+    return _start(writer, trigger or {"processingTime": f"{spacing_seconds} seconds"}, name)
 
 
 def start_pipeline(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
