@@ -1,6 +1,7 @@
 """Core batch jobs compared with reference SQL at two scales."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gearwatch.plans import core
 from gearwatch.plans import reference_sql as sql
@@ -54,3 +55,27 @@ def test_processing_time_is_one_value_within_the_run(spark, sf_small):
     if stamp.tzinfo is None:
         stamp = stamp.astimezone(dt.timezone.utc).replace(tzinfo=None)
     assert before <= stamp <= after
+
+
+@pytest.mark.parametrize("hot", [False, True], ids=["shuffle_join", "shuffle_join_with_hot_split"])
+def test_enrichment_without_broadcast_matches(spark, sf_mid, monkeypatch, hot):
+    from gearwatch.operators import enrich as enrich_ops
+    from gearwatch.operators.decode import decode_messages
+    from gearwatch.plans.inputs import Inputs
+
+    monkeypatch.setattr(enrich_ops, "BROADCAST_MAX_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        inp = Inputs(spark, sf_mid)
+        readings = decode_messages(inp.messages, keep=("msg_offset", "ingest_time"))
+        hot_cars = None
+        if hot:
+            top = readings.groupBy("car_id").count().orderBy(F.desc("count")).limit(2).collect()
+            hot_cars = [r.car_id for r in top if r.car_id is not None]
+        df = enrich_ops.enrich(readings, inp.cars, inp.models, inp.colors, hot_cars=hot_cars)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert assert_same(df, sf_mid, sql.ENRICHED_READINGS) > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
