@@ -26,8 +26,9 @@ from gearwatch.functions.rules import DEFAULT_BAND, expected_gear
 BROADCAST_MAX_ROWS = 500_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows (by default
+    ``BROADCAST_MAX_ROWS``, read when called), else ``df``.
 
     The count of a Parquet scan is answered from file footers, so the check
     is cheap for a dimension read straight from storage. Streaming frames
@@ -35,8 +36,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: i
     """
     if df.isStreaming:
         return df
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n <= limit else df
 
 
 def row_counts(*frames: DataFrame) -> list[int]:
@@ -141,13 +143,14 @@ ENRICHED_OUTPUT = (
 
 
 def attach_profile_split(readings: DataFrame, profile: DataFrame, hot_cars: list[int],
-                         max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                         max_rows: int = 500_000) -> DataFrame:
     """``attach_profile`` for a profile too large to broadcast, with the
     readings of known hot cars split off.
 
     Readings of ``hot_cars`` join only those cars' fleet rows, broadcast after
-    a row-count check, so they never meet in one shuffle partition; all other
-    readings take the shuffle join. The union equals the plain join.
+    a row-count check against ``max_rows``, so they never meet in one shuffle
+    partition; all other readings take the shuffle join. The union equals
+    the plain join.
     """
     keys = [int(k) for k in hot_cars]
     hot_key = readings["car_id"].cast("long").isin(keys)
