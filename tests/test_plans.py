@@ -46,3 +46,30 @@ def test_no_python_udfs_in_plans(spark, sf_small):
 def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(core.expected_gear(spark, sf_small))
     assert "ReadSchema: struct<msg_offset:bigint,payload:string>" in plan
+
+
+def test_dedupe_keeps_one_copy_per_key_before_the_shuffle(spark, sf_small):
+    from gearwatch.plans import quality
+
+    plan = _plan(quality.dedupe_readings(spark, sf_small))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_chunked_scans_never_shuffle_rows_by_car_alone(spark, sf_small):
+    import re
+
+    for job in (fleet.alert_sessions_per_car, fleet.alert_streaks_per_car, fleet.idle_runs_per_car):
+        lines = [ln for ln in _plan(job(spark, sf_small)).splitlines() if ln.strip()]
+        by_car_and_chunk = 0
+        for i, line in enumerate(lines):
+            m = re.search(r"Exchange hashpartitioning\(([^)]*)\)", line)
+            if not m:
+                continue
+            names = [k.split("#")[0].strip() for k in m.group(1).split(",")[:-1]]
+            if names == ["car_id", "_chunk"]:
+                by_car_and_chunk += 1
+            elif names == ["car_id"]:
+                # Only the one-row-per-chunk summaries are shuffled by car id.
+                below = lines[i + 1]
+                assert re.search(r"Aggregate\(keys?=\[car_id#\d+, _chunk", below), below
+        assert by_car_and_chunk >= 1
