@@ -150,3 +150,13 @@ def test_staged_and_fused_pipelines_agree(spark, tmp_path):
     a = sorted(map(tuple, latest_versions(staged.read(spark), ["window_start"]).collect()))
     b = sorted(map(tuple, latest_versions(fused.read(spark), ["window_start"]).collect()))
     assert a == b and sum(r[2] for r in a) == 12  # car 2 is registered twice
+
+
+def test_versioned_folder_replay_overwrites_its_batch(spark, tmp_path):
+    sink = VersionedFolder(str(tmp_path / "v"))
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    sink(first, 0)
+    sink(spark.createDataFrame([(1, 11)], "k int, v int"), 1)
+    sink(spark.createDataFrame([(1, 11)], "k int, v int"), 1)  # the same batch replayed after a failure
+    assert sink.read(spark).count() == 3
+    assert sorted(map(tuple, latest_versions(sink.read(spark), ["k"]).collect())) == [(1, 11), (2, 20)]
