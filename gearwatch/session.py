@@ -4,6 +4,7 @@ shared folder that jobs use for checkpoints and intermediate tables."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -49,11 +50,17 @@ def apply_defaults(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether driver and tasks share one machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``. Only when the session
-    names none (a local run) is a fresh local folder made and registered.
+    It is the folder named by ``spark.checkpoint.dir``. A local session that
+    names none gets a fresh local folder. On a cluster that would put files
+    where other machines cannot see them, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -61,6 +68,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="gearwatch-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -71,18 +80,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/gearwatch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return a frame
+def materialize(df: DataFrame, purpose: str = "rows") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return a frame
     that reads it back, with its lineage cut.
 
-    Used where a job reads the same intermediate rows in several branches
-    (a scan and the per-chunk summaries built from it), so the expensive
-    input (JSON parsing, joins, de-duplication) runs once instead of once per
-    branch. The checkpoint is reliable storage, so the rows survive the loss
-    of the executors that computed them.
+    Used where a job reads the same intermediate rows in several branches, so
+    the expensive input (JSON parsing, joins, de-duplication) runs once. Each
+    branch reads only the columns it needs, and the rows survive the loss of
+    the executors that computed them.
     """
-    spark = df.sparkSession
-    folder = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
