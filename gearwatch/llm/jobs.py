@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearwatch.llm.language import fit_language_model, identify_language
 from gearwatch.llm.packing import pack_documents
+from gearwatch.llm.simhash import near_duplicate_groups
 from gearwatch.llm.training_order import read_from, write_training_order
 from gearwatch.session import scratch_path
 from gearwatch.sources.tables import read_table
@@ -30,3 +32,18 @@ def materialize_training_order(spark: SparkSession, root: str) -> DataFrame:
 def pack_training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
     return pack_documents(read_table(spark, root, "documents"), default_tokenizer())
+
+
+def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, predicted from its text by a model that
+    learned from three quarters of the labelled ones; ``held_out`` marks the
+    rest, on which its accuracy can be measured."""
+    docs = read_table(spark, root, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = fit_language_model(docs.where("not held_out"))
+    return identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and near-duplicate group."""
+    return near_duplicate_groups(read_table(spark, root, "documents"))
