@@ -8,13 +8,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearwatch.llm.decontaminate import find_contamination
 from gearwatch.llm.language import fit_language_model, identify_language
 from gearwatch.llm.packing import pack_documents
 from gearwatch.llm.simhash import near_duplicate_groups
 from gearwatch.llm.training_order import read_from, write_training_order
+from gearwatch.llm.url_filter import judge_urls, page_links
 from gearwatch.session import scratch_path
 from gearwatch.sources.tables import read_table
 
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def default_tokenizer() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
@@ -47,3 +57,14 @@ def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat a benchmark item."""
+    return find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def judge_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every web page may be used, by the rules and its aliases."""
+    pages = read_table(spark, root, "pages")
+    return judge_urls(pages.select("page_id", "url"), URL_RULES, page_links(pages)).drop("url")
