@@ -12,6 +12,7 @@ from gearwatch.llm.decontaminate import find_contamination
 from gearwatch.llm.language import fit_language_model, identify_language
 from gearwatch.llm.packing import pack_documents
 from gearwatch.llm.simhash import near_duplicate_groups
+from gearwatch.llm.surrogates import replace_personal_data
 from gearwatch.llm.training_order import read_from, write_training_order
 from gearwatch.llm.url_filter import judge_urls, page_links
 from gearwatch.session import scratch_path
@@ -68,3 +69,8 @@ def judge_pages(spark: SparkSession, root: str) -> DataFrame:
     """Whether every web page may be used, by the rules and its aliases."""
     pages = read_table(spark, root, "pages")
     return judge_urls(pages.select("page_id", "url"), URL_RULES, page_links(pages)).drop("url")
+
+
+def replace_document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, with personal data replaced by consistent stand-ins."""
+    return replace_personal_data(read_table(spark, root, "documents"), key="corpus")
