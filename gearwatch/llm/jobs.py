@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gearwatch.llm.decontaminate import find_contamination
 from gearwatch.llm.language import fit_language_model, identify_language
+from gearwatch.llm.main_text import extract_main_text
 from gearwatch.llm.packing import pack_documents
 from gearwatch.llm.simhash import near_duplicate_groups
 from gearwatch.llm.surrogates import replace_personal_data
@@ -74,3 +75,9 @@ def judge_pages(spark: SparkSession, root: str) -> DataFrame:
 def replace_document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """All documents, with personal data replaced by consistent stand-ins."""
     return replace_personal_data(read_table(spark, root, "documents"), key="corpus")
+
+
+def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))

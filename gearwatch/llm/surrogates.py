@@ -125,7 +125,7 @@ def _parts(mention: Column) -> Column:
 
     digits = F.regexp_replace(mention, r"\D", "")
     whole = {"secret": mention, "email": F.lower(mention), "address": mention, "account": F.replace(mention, F.lit(" "), F.lit("")),
-             "card": digits, "social": digits, "phone": F.right(digits, F.lit(10))}
+             "card": digits, "number": digits, "social": digits, "phone": F.right(digits, F.lit(10))}
     names = F.split(F.regexp_replace(mention, f"^{TITLE}", ""), " ")
     first = F.element_at(names, 1)
     told = F.when(mention.rlike(rf"^(?:{TITLES['f']})\b"), "f").when(mention.rlike(rf"^(?:{TITLES['m']})\b"), "m").when(
@@ -133,6 +133,9 @@ def _parts(mention: Column) -> Column:
     script = F.when(first.rlike(r"\p{IsCyrillic}"), "cyrillic").when(first.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     words = F.transform(names, lambda w, i: part("name", F.lower(w), F.when(i == F.size(names) - 1, "s").otherwise(told), script))
     matched = [(kind, mention.rlike(f"^(?:{pattern})$")) for kind, pattern in PATTERNS.items()]
+    # A long number whose check digit is wrong is no card.
+    is_number = mention.rlike(f"^(?:{PATTERNS['card']})$") & (_luhn(F.left(digits, F.length(digits) - 1)) != digits)
+    matched.insert([kind for kind, _ in matched].index("card"), ("number", is_number))
     return reduce(lambda c, m: c.when(m[1], words if m[0] == "name" else F.array(part(m[0], whole[m[0]]))),
                   matched[1:], F.when(matched[0][1], F.array(part("secret", mention)))).otherwise(F.array(part("phone", whole["phone"])))
 
@@ -191,7 +194,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     placed = found.select("_hash", "_size", F.posexplode("mentions").alias("at", "mention"))
     distinct = placed.select("mention").distinct()
     parts = materialize(distinct.select("mention", F.posexplode(_parts(F.col("mention"))).alias("at", "part"))
-                        .select("mention", "at", "part.*"), "mention-parts")
+                        .select("mention", "at", "part.*").where("kind != 'number'"), "mention-parts")
     stand_ins = assign_stand_ins(parts.select("kind", "value", "role", "script").distinct(), key)
     word = F.when(F.col("kind") == "name", F.initcap("stand_in")).otherwise(F.col("stand_in"))
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", word.alias("word")))), lambda p: p["word"]), " ")
@@ -200,8 +203,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             .when(F.col("kind").isin("email", "address", "secret"), F.col("stand_in"))
             .otherwise(_in_format(F.col("mention"), F.col("stand_in"))))
     replaced = materialize(written.select("mention", text.alias("stand_in")), "written-stand-ins")
-    by_text = placed.join(replaced, "mention").groupBy("_hash", "_size").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("at", "stand_in"))), lambda p: p["stand_in"]).alias("_stand_ins"))
+    written_or_kept = F.struct("at", F.coalesce("stand_in", "mention").alias("text"))
+    by_text = placed.join(replaced, "mention", "left").groupBy("_hash", "_size").agg(
+        F.transform(F.array_sort(F.collect_list(written_or_kept)), lambda p: p["text"]).alias("_stand_ins"))
     between = F.split("text", ENTITY, -1)
     rebuilt = F.array_join(F.flatten(F.zip_with(between, "_stand_ins", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = (docs.where(has_any).withColumns({"_hash": F.xxhash64("text"), "_size": F.length("text")})
