@@ -16,6 +16,7 @@ from gearwatch.llm.simhash import near_duplicate_groups
 from gearwatch.llm.surrogates import replace_personal_data
 from gearwatch.llm.training_order import read_from, write_training_order
 from gearwatch.llm.url_filter import judge_urls, page_links
+from gearwatch.llm.vector_links import group_vectors
 from gearwatch.session import scratch_path
 from gearwatch.sources.tables import read_table
 
@@ -81,3 +82,8 @@ def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def group_similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's near-duplicates of the same label."""
+    return group_vectors(read_table(spark, root, "embeddings"))
