@@ -12,6 +12,7 @@ from gearwatch.llm.decontaminate import find_contamination
 from gearwatch.llm.language import fit_language_model, identify_language
 from gearwatch.llm.main_text import extract_main_text
 from gearwatch.llm.packing import pack_documents
+from gearwatch.llm.passages import remove_repeated_passages
 from gearwatch.llm.simhash import near_duplicate_groups
 from gearwatch.llm.surrogates import replace_personal_data
 from gearwatch.llm.training_order import read_from, write_training_order
@@ -87,3 +88,9 @@ def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
 def group_similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's near-duplicates of the same label."""
     return group_vectors(read_table(spark, root, "embeddings"))
+
+
+def remove_corpus_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a checksum of the rest."""
+    cut = remove_repeated_passages(read_table(spark, root, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
