@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest
 
 from gearwatch.llm.suffixes import SEPARATOR, common_prefixes, suffix_order
 from gearwatch.session import materialize
@@ -79,7 +79,8 @@ def _fragments(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Data
         shift = np.array([p[2] for p in pieces], dtype=np.int64) - bounds[:-1] if len(bounds) > 1 else np.zeros(0, int)
         return pd.DataFrame({
             "doc_id": pd.Series([pieces[i][0] for i in piece], dtype=object), "text_hash": [pieces[i][1] for i in piece],
-            "anchor": anchor, "digest": [xxh3_128_digest(data[a:b + length]) for a, b in zip(first.tolist(), last.tolist())],
+            "anchor": anchor, "digest": np.frombuffer(b"".join(
+                [xxh3_64_digest(data[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]), dtype=">i8").astype(np.int64),
             "begin": first + (shift[piece] if len(piece) else 0), "size": last - first + length, "again": again.astype(bool)})
 
     for batch in batches:
@@ -96,14 +97,15 @@ def _fragments(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Data
             yield cut(pieces)
 
 
-def _repeated_windows(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
-    """For each text, the byte ranges covered by windows that occur anywhere else."""
+def _repeated_windows(texts: list[bytes], copied: np.ndarray, length: int) -> list[list[tuple[int, int]]]:
+    """For each text, the byte ranges covered by windows that occur anywhere else.
+    A text that stands for several copies shares every window with these."""
     joined = np.frombuffer(b"".join(t + bytes([SEPARATOR]) for t in texts), dtype=np.uint8)
     before, shared = common_prefixes(joined, suffix_order(joined))
     ends = np.cumsum([len(t) + 1 for t in texts])
     room = np.repeat(ends - 1, np.diff(ends, prepend=0)) - np.arange(len(joined))
     found = (shared >= length) & (room >= length)
-    again = found.copy()
+    again = found | (np.repeat(copied, np.diff(ends, prepend=0)) & (room >= length))
     again[before[found]] = True
     edges = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]]).astype(np.int8)))
     ranges: list[list[tuple[int, int]]] = [[] for _ in texts]
@@ -120,48 +122,48 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     document that has any, with ``ranges`` (begin, end), which may overlap.
 
     Documents are cut into overlapping fragments so that two equal strings always
-    lie in fragments with the same anchor. Equal fragments become one row before
-    anything is sorted. Only fragments whose anchor occurs again are looked at
-    further: their text goes to a shard chosen by the anchor, one with copies
-    twice, and the shard's suffix array shows which strings repeat.
+    lie in fragments with the same anchor. Only fragments whose anchor occurs
+    again are looked at further. Equal ones, which share anchor and digest (127
+    bits), become one row with its number of copies. Its text goes to a shard
+    chosen by the anchor, where a suffix array shows which strings repeat.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {id_type}, text_hash long"
     fragments = materialize(docs.select("doc_id", "text_hash", "text").mapInPandas(
         lambda batches: _fragments(batches, length),
-        f"{key}, anchor long, digest binary, begin long, size long, again boolean"), "fragments")
-    distinct = fragments.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.max("again").alias("again"), F.min(F.struct("doc_id", "text_hash", "begin", "size")).alias("one"))
-    suspect = distinct.groupBy("anchor").agg((F.sum("copies") > 1).alias("common"), F.max("again").alias("again")).where("common or again")
-    chosen = materialize(distinct.drop("again").join(suspect.select("anchor"), "anchor")
-                         .select("anchor", "digest", (F.col("copies") > 1).alias("twice"), "one.*"), "suspect-fragments")
+        f"{key}, anchor long, digest long, begin long, size long, again boolean"), "fragments")
+    common = fragments.groupBy("anchor").agg(F.count("*").alias("rows"), F.max("again").alias("again")).where("rows > 1 or again")
+    suspects = materialize(fragments.drop("again").join(common.select("anchor"), "anchor"), "suspect-fragments")
+    chosen = suspects.groupBy("anchor", "digest").agg(
+        (F.count("*") > 1).alias("copied"), F.min(F.struct("doc_id", "text_hash", "begin", "size")).alias("one")
+    ).select("anchor", "digest", "copied", "one.*")
     wanted = chosen.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("anchor", "digest", "twice", "begin", "size")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "digest", "copied", "begin", "size")).alias("wanted"))
     with_text = docs.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}).join(
         wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash"))).select("text", "wanted")
-    shards = max(1, (chosen.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES)
+    shards = max(1, (suspects.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES)
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text, parts in zip(batch["text"], batch["wanted"]):
                 data = text.encode("utf-8", "replace")
-                rows += [(p["anchor"], p["digest"], p["twice"], data[p["begin"]:p["begin"] + p["size"]]) for p in parts]
-            yield pd.DataFrame(rows, columns=["anchor", "digest", "twice", "data"])
+                rows += [(p["anchor"], p["digest"], p["copied"], data[p["begin"]:p["begin"] + p["size"]]) for p in parts]
+            yield pd.DataFrame(rows, columns=["anchor", "digest", "copied", "data"])
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         data = group["data"].tolist()
-        ranges = _repeated_windows(data + [d for d, twice in zip(data, group["twice"]) if twice], length)[:len(data)]
+        ranges = _repeated_windows(data + [d for d, twice in zip(data, group["copied"]) if twice], length)[:len(data)]
         found = [(a, d, [{"begin": i, "end": j} for i, j in r]) for a, d, r in zip(group["anchor"], group["digest"], ranges) if r]
         return pd.DataFrame(found, columns=["anchor", "digest", "ranges"])
 
     repeated = materialize(
-        with_text.mapInPandas(texts, "anchor long, digest binary, twice boolean, data binary")
+        with_text.mapInPandas(texts, "anchor long, digest long, copied boolean, data binary")
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-        .applyInPandas(search, "anchor long, digest binary, ranges array<struct<begin: long, end: long>>"), "repeated-fragments"
+        .applyInPandas(search, "anchor long, digest long, ranges array<struct<begin: long, end: long>>"), "repeated-fragments"
     ).dropDuplicates(["anchor", "digest"])
     moved = F.transform("ranges", lambda r: F.struct((r["begin"] + F.col("begin")).alias("begin"), (r["end"] + F.col("begin")).alias("end")))
-    return (fragments.join(repeated, ["anchor", "digest"]).select("doc_id", "text_hash", moved.alias("ranges"))
+    return (suspects.join(repeated, ["anchor", "digest"]).select("doc_id", "text_hash", moved.alias("ranges"))
             .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
 
