@@ -152,8 +152,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pd.DataFrame(rows, columns=["anchor", "digest", "copied", "data"])
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        data = group["data"].tolist()
-        ranges = _repeated_windows(data + [d for d, twice in zip(data, group["copied"]) if twice], length)[:len(data)]
+        ranges = _repeated_windows(group["data"].tolist(), group["copied"].to_numpy(), length)
         found = [(a, d, [{"begin": i, "end": j} for i, j in r]) for a, d, r in zip(group["anchor"], group["digest"], ranges) if r]
         return pd.DataFrame(found, columns=["anchor", "digest", "ranges"])
 
