@@ -7,8 +7,6 @@ streaming stages.
         --out-folder /topics/enriched --checkpoint /ckpt/enrich
     python -m gearwatch stream detect --bootstrap broker:9092 --in-topic samples-enriched \\
         --out-topic alert-data --checkpoint /ckpt/detect
-    python -m gearwatch stream simulate --tables /data/tables --raw-folder /topics/raw \\
-        --checkpoint /ckpt/simulate --ticks-per-batch 1 --spacing 2
 
 A batch job's result is shown (``--show``) or written as Parquet (``--out``).
 Stream stages read and write Kafka topics (``--bootstrap`` with topic names,
@@ -19,8 +17,11 @@ unless ``--once`` asks for a bounded catch-up run.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
+from pyspark.sql import SparkSession
+
 from gearwatch.plans.catalog import BATCH_JOBS
 from gearwatch.plans.inputs import Inputs
 from gearwatch.session import apply_defaults, local_session
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     st = sub.add_parser("stream", help="start a streaming stage")
-    st.add_argument("stage", choices=["enrich", "detect", "summarize", "fused", "simulate"])
+    st.add_argument("stage", choices=["enrich", "detect", "summarize", "fused"])
     st.add_argument("--tables", help="folder with cars, car_models and car_colors (enrich, fused)")
     st.add_argument("--bootstrap", help="Kafka bootstrap servers")
     st.add_argument("--raw-topic", default="sensors-sample")
@@ -65,9 +66,6 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--watermark")
     st.add_argument("--trigger", help="processing-time trigger such as '1 minute'")
     st.add_argument("--once", action="store_true", help="process what is available, then stop")
-    st.add_argument("--ticks-per-batch", type=int, default=1, help="simulate: ticks per micro-batch")
-    st.add_argument("--spacing", type=float, default=2.0, help="simulate: seconds between ticks")
-    st.add_argument("--seed", type=int, default=0, help="simulate: seed of the drawn values")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -76,10 +74,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:42s} {doc[0] if doc else ''}")
         return 0
 
-    if args.master:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.builder.master(args.master).appName("gearwatch").getOrCreate()
+    # spark-submit has chosen the master already and says where its JVM listens.
+    if args.master or "PYSPARK_GATEWAY_PORT" in os.environ:
+        builder = SparkSession.builder.appName("gearwatch")
+        spark = (builder.master(args.master) if args.master else builder).getOrCreate()
         apply_defaults(spark)
     else:
         spark = local_session()
@@ -93,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     trigger = {"availableNow": True} if args.once else ({"processingTime": args.trigger} if args.trigger else None)
-    if args.stage in ("enrich", "fused", "simulate"):
+    if args.stage in ("enrich", "fused"):
         if not args.tables:
             raise SystemExit("--tables is required for this stage")
         inp = Inputs(spark, args.tables)
@@ -107,10 +105,6 @@ def main(argv: list[str] | None = None) -> int:
     elif args.stage == "summarize":
         q = jobs.start_summary(spark, _topic(args, "in_folder", "out_topic"), VersionedFolder(args.summary_folder),
                                args.checkpoint, args.window, args.time, args.watermark, trigger)
-    elif args.stage == "simulate":
-        q = jobs.start_simulator(spark, dims[0], _topic(args, "raw_folder", "raw_topic"), args.checkpoint,
-                                 args.ticks_per_batch, spacing_seconds=args.spacing, seed=args.seed,
-                                 trigger={"availableNow": True} if args.once else None)
     else:
         q = jobs.start_fused(spark, _topic(args, "raw_folder", "raw_topic"), *dims,
                              VersionedFolder(args.summary_folder), args.checkpoint, args.window, trigger)

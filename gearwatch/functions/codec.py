@@ -17,17 +17,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def parse_json(df: DataFrame, column: str, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
-    """Parse ``column`` against ``schema`` and flatten the fields into columns.
-
-    The parse is expanded with ``inline_outer`` so the optimizer cannot copy
-    it: a filter on the parsed fields would otherwise be rewritten into one
-    ``from_json`` call per field reference, each parsing the whole payload
-    again. Every input row gives exactly one output row.
+def parse_json(df: DataFrame, column: str, schema: T.StructType, keep: list[str] | None = None,
+               is_object: str | None = None) -> DataFrame:
+    """Parse ``column`` against ``schema`` and flatten the fields into columns,
+    followed by whether the text is one JSON object if ``is_object`` names a
+    column for that.
+
+    The text is parsed as the only element of an array, which fails if anything
+    but white space follows the object. The parse is expanded with
+    ``inline_outer`` so the optimizer cannot copy it: a filter on the parsed
+    fields would otherwise be rewritten into one ``from_json`` call per field
+    reference. Every input row gives exactly one output row.
     """
-    keep = list(keep or [])
-    parsed = F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"})
-    return df.select(*keep, F.inline_outer(F.array(parsed)))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = F.concat(F.lit("["), F.col(column), F.lit("]"))
+    parsed = F.from_json(text, T.ArrayType(schema), strict)
+
+    def fields(elements: Column) -> Column:
+        only = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+        if is_object is None:
+            return only
+        return F.struct(*(only[f].alias(f) for f in schema.names), F.coalesce(only.isNotNull(), F.lit(False)).alias(is_object))
+
+    return df.select(*(keep or []), F.inline_outer(F.transform(F.array(parsed), fields)))
 
 
 def encode_json(columns: list[str] | tuple[str, ...]) -> Column:

@@ -51,5 +51,7 @@ def out_of_range_fields(*columns: Column) -> Column:
 
 
 def speed_bucket(speed: Column, width: int = 10) -> Column:
-    """The largest multiple of ``width`` not above ``speed`` (-12 gives -20)."""
-    return (speed - F.pmod(speed, F.lit(width))).cast("int")
+    """The largest multiple of ``width`` not above ``speed`` (-12 gives -20), or
+    null if that is beyond 32 bits."""
+    low = speed.cast("long") - F.pmod(speed.cast("long"), F.lit(width))
+    return low.try_cast("int")

@@ -11,10 +11,11 @@ from gearwatch.schemas import ENRICHED_SCHEMA, READING_SCHEMA
 
 
 def decode_messages(messages: DataFrame, payload: str = "payload",
-                    keep: tuple[str, ...] = ("msg_offset", "ingest_time")) -> DataFrame:
+                    keep: tuple[str, ...] = ("msg_offset", "ingest_time"), is_object: str | None = None) -> DataFrame:
     """One reading per message: the ``keep`` columns, then the six reading
-    fields parsed from ``payload``. Unreadable messages stay as null rows."""
-    return parse_json(messages, payload, READING_SCHEMA, keep=list(keep))
+    fields parsed from ``payload``, and whether it is a JSON object if ``is_object``
+    names a column for that. Unreadable messages stay as null rows."""
+    return parse_json(messages, payload, READING_SCHEMA, keep=list(keep), is_object=is_object)
 
 
 def decode_enriched(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

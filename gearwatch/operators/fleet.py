@@ -222,8 +222,7 @@ def idle_runs(readings: DataFrame, min_length: int = 2, chunk: str = "1 minute")
     """Runs of ``min_length`` or more consecutive readings in which a car
     stands still (speed 0), with start, end and duration in seconds."""
     runs = streaks(readings, min_length, chunk, alert=F.col("speed") == 0)
-    seconds = (F.unix_micros(F.col("streak_end").cast("timestamp")) -
-               F.unix_micros(F.col("streak_start").cast("timestamp"))) / F.lit(1_000_000.0)
+    seconds = (ntz_epoch_micros(F.col("streak_end")) - ntz_epoch_micros(F.col("streak_start"))) / F.lit(1_000_000.0)
     return runs.select(
         "car_id", "first_event_id", F.col("streak_start").alias("run_start"),
         F.col("streak_end").alias("run_end"), "readings", seconds.alias("idle_seconds"),

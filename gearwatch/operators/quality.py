@@ -35,21 +35,16 @@ def validate_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset"
     """Decoded messages with ``reason`` (first failed check, or null) and
     ``is_valid``. Checks, in order: the payload is a JSON object; all six
     fields decode; event_time has the strict event-time form."""
-    keep_all = tuple(dict.fromkeys(keep + ("payload",)))
-    decoded = decode_messages(messages, keep=keep_all)
-    is_object = F.json_object_keys(F.col("payload")).isNotNull()
+    decoded = decode_messages(messages, keep=keep, is_object="_is_object")
     missing = F.lit(False)
     for c in READING_COLUMNS:
         missing = missing | F.col(c).isNull()
     reason = (
-        F.when(~is_object, F.lit(REASON_NOT_OBJECT))
+        F.when(~F.col("_is_object"), F.lit(REASON_NOT_OBJECT))
         .when(missing, F.lit(REASON_MISSING_FIELD))
         .when(event_timestamp(F.col("event_time")).isNull(), F.lit(REASON_BAD_EVENT_TIME))
     )
-    out = decoded.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
-    if "payload" not in keep:
-        out = out.drop("payload")
-    return out
+    return decoded.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull()).drop("_is_object")
 
 
 def split_valid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,10 +57,11 @@ def split_valid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine(messages: DataFrame, folder: str) -> DataFrame:
-    """Write invalid messages with their reason to ``folder`` (Parquet,
-    appended) and return the valid messages for the next stage."""
+    """Write invalid messages with their reason to the new Parquet ``folder`` and
+    return the valid messages for the next stage. A folder that exists already is
+    refused, so that a second run cannot double it."""
     valid, invalid = split_valid(messages)
-    invalid.write.mode("append").parquet(folder)
+    invalid.write.parquet(folder)
     return valid
 
 

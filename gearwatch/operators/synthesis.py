@@ -93,14 +93,17 @@ def synthesize_readings(cars: DataFrame, ticks: int, start: dt.datetime, spacing
     keyed = copies.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).drop("_n")
     blocks = max(1, math.ceil(ticks / ticks_per_block))
     spread = keyed.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    spread = spread.repartition(num_partitions) if num_partitions else spread.repartition("car_id", "_block")
+    # A given number keeps adaptive execution from merging these few rows, which
+    # expand into many, into one task.
+    tasks = num_partitions or int(cars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = spread.repartition(tasks, "car_id", "_block")
     first = F.col("_block") * F.lit(ticks_per_block)
     last = F.least(first + F.lit(ticks_per_block), F.lit(ticks)) - F.lit(1)
     r = spread.filter(first < F.lit(ticks)).withColumn("tick", F.explode(F.sequence(first, last)))
     r = r.withColumn("tick", F.col("tick") + F.lit(first_tick))
     start_ntz = F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     step_us = int(round(spacing_seconds * 1_000_000))
-    tick_ts = F.timestamp_add("MICROSECOND", F.col("tick") * F.lit(step_us), start_ntz)
+    tick_ts = F.timestamp_add("MICROSECOND", F.col("tick").cast("long") * F.lit(step_us), start_ntz)
     row_key = [F.col(c) for c in cols] + [F.col("_k"), F.col("tick")]
     return r.select(
         _uuid_text(seed, *row_key).alias("event_id"),

@@ -4,10 +4,12 @@ delivery delay, dimension coverage and fleet integrity."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearwatch.operators import quality as q
 from gearwatch.plans.inputs import Inputs
 from gearwatch.session import scratch_path
+from gearwatch.sources.topics import Topic, publish
 
 
 def validate_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -16,11 +18,15 @@ def validate_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
     return v.select("msg_offset", "is_valid", "reason")
 
 
-def quarantine_bad_messages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Write invalid messages with their reason to a quarantine folder and
-    return the folder's contents."""
+def quarantine_bad_messages(spark: SparkSession, root: str, folder: str | None = None,
+                            passed: Topic | None = None) -> DataFrame:
+    """Write invalid messages with their reason to a quarantine folder, publish
+    the valid ones on the ``passed`` topic, and return the folder's contents."""
     folder = folder or scratch_path(spark, "quarantine")
-    q.quarantine(Inputs(spark, root).messages, folder)
+    valid = q.quarantine(Inputs(spark, root).messages, folder)
+    publish(valid.select(F.col("payload").alias("value"), F.col("topic_partition").alias("partition"),
+                         F.col("msg_offset").alias("offset"), F.col("ingest_time").alias("timestamp")),
+            passed or Topic.in_folder(scratch_path(spark, "topics/valid")))
     return spark.read.parquet(folder).select("msg_offset", "topic_partition", "ingest_time", "payload", "reason")
 
 

@@ -23,18 +23,15 @@ def synthesize_fleet(spark: SparkSession, root: str, n: int = 20, seed: int = 0,
                      target: str | None = None) -> DataFrame:
     """A fleet of ``n`` cars, published as the cars dimension and read back.
 
-    Model and colour ids are drawn from 1..7; the lookups under ``root`` are
-    read to confirm those keys exist in both, so no synthetic car points at a
-    missing model or colour.
+    Model and colour ids are drawn from 1..7. It is an error if a lookup under
+    ``root`` lacks one of these keys.
     """
     inp = Inputs(spark, root)
-    keys = (
-        inp.models.select(F.col("model_id").cast("long").alias("k")).filter(F.col("k").between(1, 7))
-        .join(inp.colors.select(F.col("color_id").cast("long").alias("k")), "k")
-    )
+    for lookup, key in ((inp.models, "model_id"), (inp.colors, "color_id")):
+        found = {r[key] for r in lookup.where(F.col(key).between(1, 7)).select(key).distinct().collect()}
+        if missing := set(range(1, 8)) - found:
+            raise ValueError(f"the lookup has no {key} {sorted(missing)}")
     fleet = synthesis.synthesize_fleet(spark, n, seed)
-    fleet = fleet.join(F.broadcast(keys.select(F.col("k").alias("model_id"))), "model_id", "left_semi")
-    fleet = fleet.select("car_id", "driver_id", "model_id", "color_id")
     return publish_dimension(fleet, target or scratch_path(spark, "dims/cars"))
 
 

@@ -6,9 +6,11 @@ folder of Parquet files with the columns in ``schemas.TOPIC_SCHEMA``; the
 folder form needs no broker and keeps message text byte for byte, including
 line breaks that a text file would split.
 
-Folder topics are read in offset order when files are named by their first
-offset, which ``publish`` does. Kafka needs the spark-sql-kafka package on the
-classpath; the option building is the same either way.
+A folder topic has one kind of writer: a stream, or batches sent by
+``publish``. A stream keeps a log of its files, and readers of a folder with
+such a log see only what is in it, so the other kind of writer is refused.
+Kafka needs the spark-sql-kafka package on the classpath; the option building is
+the same either way.
 """
 
 from __future__ import annotations
@@ -114,6 +116,13 @@ def as_messages(value: Column, partition: Column | None = None, offset: Column |
     ]
 
 
+def _holds(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` has anything whose name matches the glob ``name``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def write_stream(df: DataFrame, topic: Topic, checkpoint: str, query_name: str | None = None):
     """Start publishing the ``value`` column of a streaming frame to ``topic``.
 
@@ -127,6 +136,8 @@ def write_stream(df: DataFrame, topic: Topic, checkpoint: str, query_name: str |
         out = df.select(F.col("value").cast("string"))
         writer = out.writeStream.format("kafka")
     else:
+        if _holds(df.sparkSession, topic.folder, "*.parquet") and not _holds(df.sparkSession, topic.folder, "_spark_metadata"):
+            raise ValueError(f"{topic.folder} holds published batches, which readers would no longer see; stream to a new topic")
         out = df.select(*as_messages(F.col("value"), *(F.col(c) if c in df.columns else None
                                                         for c in ("partition", "offset", "timestamp"))))
         writer = out.writeStream.format("parquet")
@@ -144,6 +155,8 @@ def publish(df: DataFrame, topic: Topic) -> None:
         opts.update(topic.kafka_options)
         df.select(F.col("value").cast("string")).write.format("kafka").options(**opts).save()
         return
+    if _holds(df.sparkSession, topic.folder, "_spark_metadata"):
+        raise ValueError(f"{topic.folder} is written by a stream, and readers would not see a batch; publish to another topic")
     cols = as_messages(F.col("value"), *(F.col(c) if c in df.columns else None
                                          for c in ("partition", "offset", "timestamp")))
     df.select(*cols).write.mode("append").parquet(topic.folder)

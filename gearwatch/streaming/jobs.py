@@ -233,53 +233,6 @@ def start_latest_state(spark: SparkSession, raw: Topic, sink: VersionedFolder, c
     return _start(writer, trigger, name)
 
 
-def start_console(df: DataFrame, mode: str = "update", trigger: dict | None = None,
-                  checkpoint: str | None = None, rows: int = 20, name: str | None = None) -> StreamingQuery:
-    """Print each micro-batch's rows (for example the changed windows of a
-    summary) to the driver's standard output."""
-    writer = df.writeStream.format("console").outputMode(mode).option("truncate", "false")
-    writer = writer.option("numRows", str(rows))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return _start(writer, trigger or {"processingTime": "1 minute"}, name)
-
-
-class _SimulatedTicks:
-    """``foreachBatch`` target of the simulator: expands the batch's tick
-    numbers into one reading per fleet row per tick and publishes them."""
-
-    def __init__(self, cars: DataFrame, topic: Topic, start, spacing_seconds: float, seed: int):
-        self.cars, self.topic = cars, topic
-        self.start, self.spacing, self.seed = start, spacing_seconds, seed
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from gearwatch.operators.synthesis import synthesize_readings
-
-        bounds = batch.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        readings = synthesize_readings(self.cars, bounds["hi"] - bounds["lo"] + 1, self.start, self.spacing,
-                                       self.seed, first_tick=bounds["lo"])
-        topics.publish(readings.select(encode_json(list(readings.columns)).alias("value")), self.topic)
-
-
-def start_simulator(spark: SparkSession, cars: DataFrame, raw: Topic, checkpoint: str, ticks_per_batch: int = 1,
-                    start=None, spacing_seconds: float = 2.0, seed: int = 0,
-                    trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Publish stand-in readings for a fleet, ``ticks_per_batch`` ticks per
-    micro-batch, numbered on from the previous batch (also across restarts,
-    as the tick source is checkpointed). With the default trigger of one
-    batch per ``spacing_seconds``, ticks arrive at their nominal rate."""
-    import datetime as dt
-
-    start = start or dt.datetime(2024, 3, 4)
-    ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(ticks_per_batch))
-             .option("numPartitions", "1").load())
-    writer = (ticks.writeStream.foreachBatch(_SimulatedTicks(cars, raw, start, spacing_seconds, seed))
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger or {"processingTime": f"{spacing_seconds} seconds"}, name)
-
-
 def start_pipeline(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
                    summary: VersionedFolder, checkpoint_root: str, enriched: Topic | None = None,
                    alerts: Topic | None = None, fused: bool = False, duration: str = "1 minute",

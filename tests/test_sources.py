@@ -2,15 +2,12 @@
 broker here), folder topics that keep message text byte for byte, and
 dimension folders that are replaced whole."""
 
-import datetime as dt
-
 import pytest
 
+from gearwatch.operators.synthesis import synthesize_fleet
 from gearwatch.sources import topics
 from gearwatch.sources.tables import publish_dimension
 from gearwatch.sources.topics import Topic
-from gearwatch.streaming import jobs
-from gearwatch.operators.synthesis import synthesize_fleet
 
 
 def test_kafka_options():
@@ -51,22 +48,6 @@ def test_dimension_is_replaced_whole(spark, tmp_path):
     assert again.count() == 30
 
 
-def test_simulator_numbers_ticks_across_batches(spark, tmp_path):
-    raw = Topic.in_folder(str(tmp_path / "raw"))
-    cars = synthesize_fleet(spark, 3, seed=5)
-    ckpt = str(tmp_path / "ckpt")
-    for _ in range(2):
-        q = jobs.start_simulator(spark, cars, raw, ckpt, ticks_per_batch=2, start=dt.datetime(2024, 3, 4),
-                                 spacing_seconds=2.0, trigger={"availableNow": True})
-        jobs.run_to_end(q)
-    from gearwatch.operators.decode import decode_messages
-
-    got = decode_messages(topics.read_batch(spark, raw), "value", keep=()).collect()
-    times = sorted({r.event_time for r in got})
-    assert len(got) == 3 * len(times) and len({r.event_id for r in got}) == len(got)
-    assert times[:2] == ["2024-03-04 00:00:00", "2024-03-04 00:00:02"]
-
-
 def test_standard_lookups(spark):
     from gearwatch.sources.lookups import standard_car_colors, standard_car_models
 
@@ -86,3 +67,17 @@ def test_command_line_lists_and_runs(spark, sf_small, tmp_path, capsys):
     out = str(tmp_path / "summary")
     assert main(["run", "alert_summary_per_day", sf_small, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_a_folder_topic_takes_one_kind_of_writer(spark, tmp_path):
+    batch, streamed = Topic.in_folder(str(tmp_path / "batch")), Topic.in_folder(str(tmp_path / "streamed"))
+    rows = spark.createDataFrame([("a",), ("b",)], "value string")
+    topics.publish(rows, batch)
+    topics.write_stream(topics.read_stream(spark, batch), streamed, str(tmp_path / "c1")).trigger(availableNow=True).start().awaitTermination()
+    assert topics.read_batch(spark, streamed).count() == 2
+    with pytest.raises(ValueError):
+        topics.publish(rows, streamed)
+    with pytest.raises(ValueError):
+        topics.write_stream(topics.read_stream(spark, streamed), batch, str(tmp_path / "c2"))
+    topics.publish(rows, batch)
+    assert topics.read_batch(spark, batch).count() == 4

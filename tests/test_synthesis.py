@@ -4,6 +4,7 @@ partitioning, and the alert share the uniform draws imply."""
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from gearwatch.operators import synthesis
@@ -73,3 +74,20 @@ def test_enrichment_keeps_row_count_with_unique_car_ids(spark):
     out = enrich(decoded, fleet, standard_car_models(spark), standard_car_colors(spark))
     assert out.count() == decoded.count() == 300 * 20 + 2
     assert out.filter("driver_id IS NULL").count() == 2
+
+
+def test_many_ticks_of_a_small_fleet_use_several_tasks(spark):
+    cars = synthesis.synthesize_fleet(spark, 20)
+    readings = synthesis.synthesize_readings(cars, 20_000, dt.datetime(2024, 3, 4), 2.0)
+    parts = readings.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 400_000 and len(parts) > 1
+    assert readings.agg(F.max("event_time")).first()[0] == "2024-03-04 11:06:38"
+
+
+def test_fleet_needs_every_model_and_colour(spark, sf_small, tmp_path):
+    assert synthetic.synthesize_fleet(spark, sf_small, n=1000).count() == 1000
+    for name in ("car_models", "car_colors"):
+        rows = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        (rows.where("model_id != 3") if name == "car_models" else rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(ValueError, match="model_id"):
+        synthetic.synthesize_fleet(spark, str(tmp_path))
