@@ -162,7 +162,8 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 2) ->
     groups = materialize(near_duplicate_groups(docs, shingle, distance).groupBy("doc_id").agg(
         F.count("*").alias("rows"), F.min("component_id").alias("component_id")), "near-duplicate-groups")
     dropped = groups.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # The dropped ids grow with the corpus, so they are never broadcast.
+    kept = docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.where("rows > 1 and doc_id = component_id").select("doc_id")
     if repeated.isEmpty():
         return kept
