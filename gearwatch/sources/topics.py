@@ -136,7 +136,9 @@ def write_stream(df: DataFrame, topic: Topic, checkpoint: str, query_name: str |
         out = df.select(F.col("value").cast("string"))
         writer = out.writeStream.format("kafka")
     else:
-        if _holds(df.sparkSession, topic.folder, "*.parquet") and not _holds(df.sparkSession, topic.folder, "_spark_metadata"):
+        # Files without messages, published only to create the folder, can go unseen.
+        if (_holds(df.sparkSession, topic.folder, "*.parquet") and not _holds(df.sparkSession, topic.folder, "_spark_metadata")
+                and not read_batch(df.sparkSession, topic).isEmpty()):
             raise ValueError(f"{topic.folder} holds published batches, which readers would no longer see; stream to a new topic")
         out = df.select(*as_messages(F.col("value"), *(F.col(c) if c in df.columns else None
                                                         for c in ("partition", "offset", "timestamp"))))

@@ -23,7 +23,7 @@ from gearwatch.operators.decode import decode_enriched, decode_messages
 from gearwatch.operators.enrich import ENRICHED_OUTPUT, enrich
 from gearwatch.sources import topics
 from gearwatch.sources.topics import Topic
-from gearwatch.streaming.sinks import VersionedFolder
+from gearwatch.streaming.sinks import KeyedTable, VersionedFolder
 
 RAW_KEEP = ("offset", "timestamp")
 
@@ -47,17 +47,19 @@ def raw_readings(spark: SparkSession, raw: Topic, max_per_trigger: int | None =
 
 
 def enriched_stream(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
-                    band: int = DEFAULT_BAND, max_per_trigger: int | None = None) -> DataFrame:
+                    band: int = DEFAULT_BAND, max_per_trigger: int | None = None,
+                    hot_cars: list[int] | None = None) -> DataFrame:
     """Raw topic to enriched readings.
 
     The dimensions are static frames. They are persisted when the query is
     built, so every micro-batch joins against the same snapshot and no batch
     reads the dimension files again; a lost cached block is rebuilt from the
-    files.
+    files. With a fleet too large to broadcast, the readings of ``hot_cars``
+    are joined without a shuffle.
     """
     readings = raw_readings(spark, raw, max_per_trigger)
     dims = [d.persist(StorageLevel.MEMORY_AND_DISK) for d in (cars, models, colors)]
-    return enrich(readings, *dims, band=band)
+    return enrich(readings, *dims, band=band, hot_cars=hot_cars)
 
 
 def start_payload_capture(spark: SparkSession, raw: Topic, out_folder: str, checkpoint: str,
@@ -72,10 +74,11 @@ def start_payload_capture(spark: SparkSession, raw: Topic, out_folder: str, chec
 
 def start_enrichment(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
                      out: Topic, checkpoint: str, trigger: dict | None = None,
-                     max_per_trigger: int | None = None, band: int = DEFAULT_BAND, name: str | None = None) -> StreamingQuery:
+                     max_per_trigger: int | None = None, band: int = DEFAULT_BAND, name: str | None = None,
+                     hot_cars: list[int] | None = None) -> StreamingQuery:
     """The enrichment job: raw topic in, one compact JSON message per
     enriched reading out. Unreadable messages pass through as '{}'."""
-    e = enriched_stream(spark, raw, cars, models, colors, band, max_per_trigger)
+    e = enriched_stream(spark, raw, cars, models, colors, band, max_per_trigger, hot_cars)
     msgs = e.select(encode_json(ENRICHED_OUTPUT).alias("value"))
     return _start(topics.write_stream(msgs, out, checkpoint), trigger, name)
 
@@ -138,11 +141,12 @@ def start_summary(spark: SparkSession, alerts_topic: Topic, sink: VersionedFolde
 def start_fused(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
                 sink: VersionedFolder, checkpoint: str, duration: str = "1 minute",
                 trigger: dict | None = None, max_per_trigger: int | None = None,
-                min_speed: int = DEFAULT_MIN_SPEED, min_rpm: int = DEFAULT_MIN_RPM, name: str | None = None) -> StreamingQuery:
+                min_speed: int = DEFAULT_MIN_SPEED, min_rpm: int = DEFAULT_MIN_RPM, name: str | None = None,
+                hot_cars: list[int] | None = None) -> StreamingQuery:
     """Raw messages to per-window alert summaries in one query: decode,
     enrich, detect and aggregate with no topic in between. The alert rule is
     applied before the dimension join, and only the window key is shuffled."""
-    e = enriched_stream(spark, raw, cars, models, colors, max_per_trigger=max_per_trigger)
+    e = enriched_stream(spark, raw, cars, models, colors, max_per_trigger=max_per_trigger, hot_cars=hot_cars)
     summary = _windowed_summary(detect_alerts(e, min_speed, min_rpm), duration, "event", None)
     writer = (summary.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -191,7 +195,7 @@ def read_deduped(spark: SparkSession, out_folder: str) -> DataFrame:
     return VersionedFolder(out_folder).read(spark).drop("batch_id")
 
 
-def start_alerts_per_car(spark: SparkSession, alerts_topic: Topic, sink: VersionedFolder, checkpoint: str,
+def start_alerts_per_car(spark: SparkSession, alerts_topic: Topic, sink: KeyedTable, checkpoint: str,
                          trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
     """Running alert totals per car over the alert topic, emitting the cars a
     batch changed. Distinct events are counted without keeping event ids per
@@ -213,13 +217,13 @@ def start_alerts_per_car(spark: SparkSession, alerts_topic: Topic, sink: Version
     return _start(writer, trigger, name)
 
 
-def start_latest_state(spark: SparkSession, raw: Topic, sink: VersionedFolder, checkpoint: str,
+def start_latest_state(spark: SparkSession, raw: Topic, sink: KeyedTable, checkpoint: str,
                        trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
     """Upsert each car's latest reading by event time into a per-car table.
 
     The state store holds one row per car; a newer reading replaces it and
-    an older (late) one leaves it as it is. Each batch writes the cars it
-    changed as a new version of the table.
+    an older (late) one leaves it as it is. Each batch merges the cars it
+    changed into the table.
     """
     r = raw_readings(spark, raw, max_per_trigger)
     r = r.withColumn("event_ts", event_timestamp(F.col("event_time")))

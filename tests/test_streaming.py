@@ -12,7 +12,7 @@ from gearwatch.schemas import CAR_COLORS_SCHEMA, CAR_MODELS_SCHEMA, CARS_SCHEMA
 from gearwatch.sources import topics
 from gearwatch.sources.topics import Topic
 from gearwatch.streaming import jobs
-from gearwatch.streaming.sinks import VersionedFolder, latest_versions
+from gearwatch.streaming.sinks import KeyedTable, VersionedFolder, latest_versions
 
 NOW = {"availableNow": True}
 
@@ -160,3 +160,32 @@ def test_versioned_folder_replay_overwrites_its_batch(spark, tmp_path):
     sink(spark.createDataFrame([(1, 11)], "k int, v int"), 1)  # the same batch replayed after a failure
     assert sink.read(spark).count() == 3
     assert sorted(map(tuple, latest_versions(sink.read(spark), ["k"]).collect())) == [(1, 11), (2, 20)]
+
+
+def test_resumed_enrichment_uses_the_new_fleet_for_new_messages_only(spark, tmp_path):
+    raw, out = Topic.in_folder(str(tmp_path / "raw")), Topic.in_folder(str(tmp_path / "enriched"))
+    cars, models, colors = _dims(spark)
+    repainted = cars.withColumn("color_id", F.lit(2))
+    for i, fleet in enumerate((cars, repainted)):
+        _publish(spark, raw, [_reading(i, f"2024-03-04 10:00:0{i}", 1, 100, 6500, 1)], i)
+        jobs.run_to_end(jobs.start_enrichment(spark, raw, fleet, models, colors, out, str(tmp_path / "ckpt"), NOW))
+    got = {e["event_id"]: e["color_name"] for e in (json.loads(r.value) for r in topics.read_batch(spark, out).collect())}
+    assert got == {"e0": "Black", "e1": "White"}
+
+
+def test_latest_state_stores_one_row_per_car_across_a_restart(spark, tmp_path):
+    raw, folder = Topic.in_folder(str(tmp_path / "raw")), tmp_path / "state"
+    runs = [[(0, "10:00:05", 1), (1, "10:00:00", 2)], [(2, "10:00:01", 1)], [(3, "10:00:09", 2)], [(4, "10:00:08", 3)]]
+    for run in runs:
+        _publish(spark, raw, [_reading(i, f"2024-03-04 {t}", car, 100, 6500, 1) for i, t, car in run], run[0][0])
+        table = KeyedTable(str(folder), ["car_id"])
+        jobs.run_to_end(jobs.start_latest_state(spark, raw, table, str(tmp_path / "ckpt"), NOW))
+    assert sorted((r.car_id, r.event_id) for r in table.read(spark).collect()) == [(1, "e0"), (2, "e3"), (3, "e4")]
+
+
+def test_keyed_table_merges_a_replayed_batch_once_and_drops_its_old_versions(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), ["k"])
+    for batch_id, rows in ((0, [(1, 5), (2, 5)]), (1, [(1, 3)]), (1, [(1, 4)]), (2, [(3, None)])):
+        table(spark.createDataFrame(rows, "k int, v int"), batch_id)
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 4), (2, 5), (3, None)]
+    assert len(list((tmp_path / "table").iterdir())) == 2
