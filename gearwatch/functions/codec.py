@@ -23,21 +23,23 @@ def parse_json(df: DataFrame, column: str, schema: T.StructType, keep: list[str]
     followed by whether the text is one JSON object if ``is_object`` names a
     column for that.
 
-    The text is parsed as the only element of an array, which fails if anything
-    but white space follows the object. The parse is expanded with
+    The text is parsed as an element of an array, followed by an end mark with the
+    text's own hash. Anything but white space after the object either fails to parse
+    or, if it closes the array, keeps the mark from being read. The parse is expanded with
     ``inline_outer`` so the optimizer cannot copy it: a filter on the parsed
     fields would otherwise be rewritten into one ``from_json`` call per field
     reference. Every input row gives exactly one output row.
     """
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    text = F.concat(F.lit("["), F.col(column), F.lit("]"))
-    parsed = F.from_json(text, T.ArrayType(schema), strict)
+    mark = F.xxhash64(column)
+    text = F.concat(F.lit("["), F.col(column), F.lit(',{"_end":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(text, T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.LongType())])), strict)
 
     def fields(elements: Column) -> Column:
-        only = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
-        if is_object is None:
-            return only
-        return F.struct(*(only[f].alias(f) for f in schema.names), F.coalesce(only.isNotNull(), F.lit(False)).alias(is_object))
+        whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1))["_end"] == mark)
+        only = F.when(whole, F.get(elements, F.lit(0)))
+        flag = [] if is_object is None else [F.coalesce(only.isNotNull(), F.lit(False)).alias(is_object)]
+        return F.struct(*(only[f].alias(f) for f in schema.names), *flag)
 
     return df.select(*(keep or []), F.inline_outer(F.transform(F.array(parsed), fields)))
 

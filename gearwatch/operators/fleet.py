@@ -22,6 +22,7 @@ from gearwatch.functions.eventtime import duration_micros as _duration_micros
 from gearwatch.functions.eventtime import event_timestamp, ntz_epoch_micros, window_bounds
 from gearwatch.functions.rules import expected_gear, speed_bucket
 from gearwatch.operators.alerts import is_alert
+from gearwatch.operators.timeline import attach_prior, prior_chunks_max
 
 
 def _with_ts(df: DataFrame) -> DataFrame:
@@ -120,24 +121,6 @@ def sliding_counts(alerts: DataFrame, duration: str = "5 minutes", slide: str =
                     "alerts", "distinct_cars")
 
 
-def _prior_chunks_max(rows: DataFrame, value: str, out: str) -> DataFrame:
-    """Per (car, chunk): the largest ``value`` over the car's earlier chunks.
-
-    The input is reduced to one row per (car, chunk) before the window, so a
-    car with most of the data contributes only one row per chunk here.
-    """
-    per_chunk = rows.groupBy("car_id", "_chunk").agg(F.max(value).alias("_chunk_max"))
-    earlier = Window.partitionBy("car_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return per_chunk.select(
-        F.col("car_id").alias("_c"), F.col("_chunk").alias("_k"), F.max("_chunk_max").over(earlier).alias(out)
-    )
-
-
-def _attach_prior(rows: DataFrame, prior: DataFrame) -> DataFrame:
-    cond = (F.col("car_id") == F.col("_c")) & (F.col("_chunk") == F.col("_k"))
-    return rows.join(prior, cond, "left").drop("_c", "_k")
-
-
 def sessions(alerts: DataFrame, max_gap: str = "5 minutes", chunk: str = "1 minute") -> DataFrame:
     """Bursts of each car's alerts: a new burst starts after a quiet gap
     longer than ``max_gap`` (a gap of exactly ``max_gap`` stays in).
@@ -157,13 +140,13 @@ def sessions(alerts: DataFrame, max_gap: str = "5 minutes", chunk: str = "1 minu
     a = a.select("car_id", "event_ts").withColumn("_chunk", window_bounds(F.col("event_ts"), chunk)[0])
     in_chunk = Window.partitionBy("car_id", "_chunk").orderBy("event_ts")
     a = a.withColumn("_prev", F.lag("event_ts").over(in_chunk))
-    a = _attach_prior(a, _prior_chunks_max(a, "event_ts", "_prev_chunk_last"))
+    a = attach_prior(a, prior_chunks_max(a, "event_ts", "_prev_chunk_last"))
     prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk_last"))
     starts = prev.isNull() | (ntz_epoch_micros(F.col("event_ts")) - ntz_epoch_micros(prev) > F.lit(gap_us))
     a = a.withColumn("_start", F.when(starts, F.col("event_ts")))
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     a = a.withColumn("_start_in_chunk", F.max("_start").over(running))
-    a = _attach_prior(a, _prior_chunks_max(a, "_start", "_start_before"))
+    a = attach_prior(a, prior_chunks_max(a, "_start", "_start_before"))
     a = a.withColumn("_session", F.coalesce("_start_in_chunk", "_start_before"))
     g = a.groupBy("car_id", "_session").agg(
         F.min("event_ts").alias("session_start"),
@@ -201,7 +184,7 @@ def streaks(readings: DataFrame, min_length: int = 3, chunk: str = "1 minute",
     d = d.withColumn("_sep_in_chunk", F.max("_sep").over(in_chunk))
     # The last separator of all earlier chunks, for alerts that have none
     # earlier in their own chunk.
-    a = _attach_prior(d.filter(F.col("_alert")), _prior_chunks_max(d, "_sep", "_carry"))
+    a = attach_prior(d.filter(F.col("_alert")), prior_chunks_max(d, "_sep", "_carry"))
     a = a.withColumn("_anchor", F.coalesce(F.col("_sep_in_chunk"), F.col("_carry")))
     # Null anchors (no earlier separator) form one group per car.
     g = a.groupBy("car_id", "_anchor").agg(

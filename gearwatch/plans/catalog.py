@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from gearwatch.plans import core, fleet, quality, synthetic
+from gearwatch.plans import core, drives, fleet, quality, synthetic
 
 BATCH_JOBS = {
     name: getattr(module, name)
-    for module in (core, quality, fleet, synthetic)
+    for module in (core, quality, fleet, drives, synthetic)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))

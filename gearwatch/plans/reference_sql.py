@@ -6,7 +6,8 @@ runs them in DuckDB and compares the results with the Spark jobs. The shared
 pieces below are the decoding, event-time and enrichment rules written once.
 """
 
-# Decoding: a payload that is valid JSON and an object is parsed; text fields
+# Decoding: a payload that is valid JSON and an object is parsed. DuckDB also
+# accepts trailing commas, NaN and infinities, so these are ruled out. Text fields
 # take strings as they are and other JSON values as their JSON text; integer
 # fields take JSON integers that fit in 32 bits.
 _TEXT = """CASE json_type(j, '$."{f}"') WHEN 'VARCHAR' THEN json_extract_string(j, '$."{f}"')
@@ -22,6 +23,7 @@ DECODED_CTE = (
                      + [_INT.format(f=f) for f in ("car_id", "speed", "rpm", "gear")])
     + """
   FROM (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+                        AND NOT regexp_matches(regexp_replace(payload, '"([^"\\\\]|\\\\.)*"', '', 'g'), ',\\s*[]}]|NaN|Inf')
                        THEN payload::JSON END AS j
         FROM sensor_messages) m
 ),
@@ -372,3 +374,56 @@ SELECT window_start, window_start + INTERVAL '1 hour' AS window_end, brand_name,
   count(*) FILTER (WHERE color_name = 'Silver') AS num_of_silver,
   max(speed) AS maximum_speed, max(gear) AS maximum_gear, max(rpm) AS maximum_rpm
 FROM w GROUP BY window_start, brand_name, model_name""")
+
+# ---- drives and history ---------------------------------------------------
+
+DRIVES_CTE = DECODED_CTE.replace("FROM sensor_messages", "FROM drive_messages") + """,
+drives AS (SELECT *, row_number() OVER (PARTITION BY car_id ORDER BY event_ts, event_id) AS pos
+  FROM (SELECT * FROM readings WHERE event_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_offset) = 1)
+  WHERE car_id IS NOT NULL AND event_ts IS NOT NULL)"""
+
+DRIVER_LOGBOOK = ("WITH " + DRIVES_CTE + """,
+steps AS (SELECT *, epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) AS since,
+    greatest(coalesce(lag(speed) OVER w, 0), 0) AS before
+  FROM drives WINDOW w AS (PARTITION BY car_id ORDER BY pos)),
+numbered AS (SELECT *, since IS NULL OR since > 300000000 AS first,
+    count(*) FILTER (WHERE since IS NULL OR since > 300000000) OVER (PARTITION BY car_id ORDER BY pos) AS trip
+  FROM steps),
+trips AS (SELECT car_id, min(event_ts) AS trip_start, max(event_ts) AS trip_end, count(*) AS readings,
+    sum(CASE WHEN first THEN 0 ELSE before * (since / 3.6e9) END) AS distance_km,
+    count(*) FILTER (WHERE speed >= 120 AND rpm >= 6000 AND gear <> expected_gear) AS alerts
+  FROM numbered GROUP BY car_id, trip)
+SELECT t.car_id, trip_start, trip_end, CAST(driver_id AS VARCHAR) AS driver_id, readings, distance_km, alerts
+FROM trips t LEFT JOIN car_versions v ON v.car_id = t.car_id AND epoch_us(v.valid_from) <= epoch_us(t.trip_start)
+QUALIFY row_number() OVER (PARTITION BY t.car_id, trip_start ORDER BY valid_from DESC NULLS LAST, version_id DESC) = 1""")
+
+STUCK_SENSOR_RUNS = ("WITH " + DRIVES_CTE + """,
+marked AS (SELECT *, pos - row_number() OVER (PARTITION BY car_id, speed, rpm, gear ORDER BY pos) AS run
+  FROM drives)
+SELECT car_id, arg_min(event_id, pos) AS first_event_id, min(event_ts) AS run_start, max(event_ts) AS run_end,
+  count(*) AS readings, speed, rpm, gear
+FROM marked WHERE speed > 0 AND rpm IS NOT NULL AND gear IS NOT NULL
+GROUP BY car_id, speed, rpm, gear, run HAVING count(*) >= 2""")
+
+DRIVETRAIN_ANOMALIES = ("WITH " + DRIVES_CTE + """,
+moving AS (SELECT * FROM drives WHERE speed > 0 AND rpm IS NOT NULL AND gear IS NOT NULL),
+lines AS (SELECT car_id, gear, count(*) AS n, regr_slope(rpm, speed) AS slope, avg(rpm) AS y, avg(speed) AS x
+  FROM moving GROUP BY car_id, gear HAVING count(*) > 2 AND min(speed) < max(speed)),
+fitted AS (SELECT m.*, n, y + slope * (speed - x) AS normal_rpm FROM moving m JOIN lines USING (car_id, gear)),
+judged AS (SELECT *, sqrt(sum((rpm - normal_rpm) ** 2) OVER (PARTITION BY car_id, gear) / (n - 2)) AS spread
+  FROM fitted)
+SELECT event_id, car_id, event_ts AS event_time, gear, speed, rpm, normal_rpm, (rpm - normal_rpm) / spread AS deviation
+FROM judged WHERE abs(rpm - normal_rpm) > 3 * spread AND abs(rpm - normal_rpm) > 1""")
+
+ENRICHED_HISTORY = ("WITH " + DECODED_CTE + """,
+valid AS (SELECT * FROM readings
+  WHERE event_id IS NOT NULL AND event_ts IS NOT NULL AND car_id IS NOT NULL
+    AND speed IS NOT NULL AND rpm IS NOT NULL AND gear IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_offset) = 1),
+dated AS (SELECT r.*, v.driver_id, v.model_id, v.color_id
+  FROM valid r LEFT JOIN car_versions v ON v.car_id = r.car_id AND epoch_us(v.valid_from) <= epoch_us(r.event_ts)
+  QUALIFY row_number() OVER (PARTITION BY r.event_id ORDER BY v.valid_from DESC NULLS LAST, v.version_id DESC) = 1)
+SELECT CAST(event_ts AS DATE) AS event_date, event_id, event_time, car_id, speed, rpm, gear,
+  CAST(driver_id AS VARCHAR) AS driver_id, car_brand AS brand_name, car_model AS model_name, color_name, expected_gear
+FROM dated LEFT JOIN car_models USING (model_id) LEFT JOIN car_colors USING (color_id)""")

@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "car_colors": schemas.CAR_COLORS_SCHEMA,
     "cars": schemas.CARS_SCHEMA,
     "sensor_messages": schemas.SENSOR_MESSAGES_SCHEMA,
+    "drive_messages": schemas.SENSOR_MESSAGES_SCHEMA,
 }
 
 
@@ -61,3 +62,22 @@ def publish_dimension(df: DataFrame, path: str) -> DataFrame:
     """Write a dimension and return it as later jobs will read it back."""
     write_dimension(df, path)
     return read_dimension(df.sparkSession, path)
+
+
+def holds(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` has anything whose name matches the glob ``name``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
+def append_new(df: DataFrame, folder: str, key: str, partition: str) -> DataFrame:
+    """Add the rows of ``df`` whose ``key`` is not yet in the Parquet ``folder``,
+    partitioned by ``partition``, and return the whole folder. ``df`` has each key
+    once. Stored rows never change, so a run can be repeated, also after a failure;
+    two runs at a time would both add the same rows."""
+    stored = df.sparkSession.read.schema(df.schema)
+    if holds(df.sparkSession, folder, f"{partition}=*"):
+        df = df.join(stored.parquet(folder).select(key), key, "left_anti").select(*df.columns)
+    df.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(folder)
+    return stored.parquet(folder).select(*df.columns)

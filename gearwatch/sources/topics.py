@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch import schemas
+from gearwatch.sources.tables import holds
 
 
 @dataclass(frozen=True)
@@ -116,13 +117,6 @@ def as_messages(value: Column, partition: Column | None = None, offset: Column |
     ]
 
 
-def _holds(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether ``folder`` has anything whose name matches the glob ``name``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
-
-
 def write_stream(df: DataFrame, topic: Topic, checkpoint: str, query_name: str | None = None):
     """Start publishing the ``value`` column of a streaming frame to ``topic``.
 
@@ -137,7 +131,7 @@ def write_stream(df: DataFrame, topic: Topic, checkpoint: str, query_name: str |
         writer = out.writeStream.format("kafka")
     else:
         # Files without messages, published only to create the folder, can go unseen.
-        if (_holds(df.sparkSession, topic.folder, "*.parquet") and not _holds(df.sparkSession, topic.folder, "_spark_metadata")
+        if (holds(df.sparkSession, topic.folder, "*.parquet") and not holds(df.sparkSession, topic.folder, "_spark_metadata")
                 and not read_batch(df.sparkSession, topic).isEmpty()):
             raise ValueError(f"{topic.folder} holds published batches, which readers would no longer see; stream to a new topic")
         out = df.select(*as_messages(F.col("value"), *(F.col(c) if c in df.columns else None
@@ -157,7 +151,7 @@ def publish(df: DataFrame, topic: Topic) -> None:
         opts.update(topic.kafka_options)
         df.select(F.col("value").cast("string")).write.format("kafka").options(**opts).save()
         return
-    if _holds(df.sparkSession, topic.folder, "_spark_metadata"):
+    if holds(df.sparkSession, topic.folder, "_spark_metadata"):
         raise ValueError(f"{topic.folder} is written by a stream, and readers would not see a batch; publish to another topic")
     cols = as_messages(F.col("value"), *(F.col(c) if c in df.columns else None
                                          for c in ("partition", "offset", "timestamp")))

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sensor_messages", "cars", "car_models", "car_colors")
+TABLES = ("sensor_messages", "cars", "car_models", "car_colors", "car_versions", "drive_messages")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -47,6 +47,7 @@ def test_json_decode_vectors(spark):
         '{"s":"x","a":3000000000,"b":2}', '{"s":7,"a":1,"b":2,"z":9}', '{"S":"x","a":1,"b":2}',
         "junk", '{"s":"x","a":1', "[1,2]", "{}", "", None,
         ' {\n  "s" : "x" ,\n "a": 1, "b": 2 }\n',
+        '{"s":"x","a":1}]', '{"s":"x"},{"_end":0}]', '{"s":"x"} junk', '{"s":"x"}}', '{"s":"x"} {"s":"y"}', '{"s":"x",}',
     ]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, p string")
     from pyspark.sql.types import _parse_datatype_string
@@ -57,7 +58,7 @@ def test_json_decode_vectors(spark):
         ("x", 1, 2), ("x", 1, None), ("x", None, 2), ("x", None, 2), ("x", None, 2), ("7", 1, 2),
         (None, 1, 2), (None, None, None), (None, None, None), (None, None, None), (None, None, None),
         (None, None, None), (None, None, None), ("x", 1, 2),
-    ]
+    ] + [(None, None, None)] * 6
 
 
 def test_json_round_trip_keeps_rows_and_drops_nulls(spark):
