@@ -13,18 +13,22 @@ from gearwatch.operators.enrich import enrich, enrich_with_flags
 from gearwatch.sources.tables import read_table
 
 
+# A scan of more partitions than this, about 8 GB, is never shuffled for spreading.
+SPREAD_MAX_PARTITIONS = 64
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-distribute ``df`` over every core when its scan yields fewer
     partitions than the cluster has cores (one large row group, a single
-    file), so parsing is not left to one task. A scan of many files already
-    has more partitions than cores and is returned unchanged, unshuffled."""
+    file), so parsing is not left to one task. A larger scan is returned
+    unchanged, unshuffled, also on a cluster with more cores than partitions."""
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan's layout.
         return df
-    if partitions < target:
+    if partitions < min(target, SPREAD_MAX_PARTITIONS):
         return df.repartition(target, key)
     return df
 

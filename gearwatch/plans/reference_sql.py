@@ -15,6 +15,9 @@ _TEXT = """CASE json_type(j, '$."{f}"') WHEN 'VARCHAR' THEN json_extract_string(
 _INT = """CASE WHEN json_type(j, '$."{f}"') IN ('BIGINT', 'UBIGINT')
       THEN TRY_CAST(json_extract(j, '$."{f}"')::VARCHAR AS INTEGER) END AS {f}"""
 
+IS_OBJECT = """(json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+    AND NOT regexp_matches(regexp_replace(payload, '"([^"\\\\]|\\\\.)*"', '', 'g'), ',\\s*[]}]|NaN|Inf'))"""
+
 DECODED_CTE = (
     """decoded AS (
   SELECT msg_offset, topic_partition, ingest_time, payload,
@@ -22,8 +25,7 @@ DECODED_CTE = (
     + ",\n    ".join([_TEXT.format(f="event_id"), _TEXT.format(f="event_time")]
                      + [_INT.format(f=f) for f in ("car_id", "speed", "rpm", "gear")])
     + """
-  FROM (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
-                        AND NOT regexp_matches(regexp_replace(payload, '"([^"\\\\]|\\\\.)*"', '', 'g'), ',\\s*[]}]|NaN|Inf')
+  FROM (SELECT *, CASE WHEN """ + IS_OBJECT + """
                        THEN payload::JSON END AS j
         FROM sensor_messages) m
 ),

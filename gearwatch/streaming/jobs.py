@@ -10,7 +10,6 @@ summary.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +20,7 @@ from gearwatch.functions.rules import DEFAULT_BAND, DEFAULT_MIN_RPM, DEFAULT_MIN
 from gearwatch.operators.alerts import detect_alerts, summarize_alerts
 from gearwatch.operators.decode import decode_enriched, decode_messages
 from gearwatch.operators.enrich import ENRICHED_OUTPUT, enrich
+from gearwatch.session import materialize
 from gearwatch.sources import topics
 from gearwatch.sources.topics import Topic
 from gearwatch.streaming.sinks import KeyedTable, VersionedFolder
@@ -51,14 +51,13 @@ def enriched_stream(spark: SparkSession, raw: Topic, cars: DataFrame, models: Da
                     hot_cars: list[int] | None = None) -> DataFrame:
     """Raw topic to enriched readings.
 
-    The dimensions are static frames. They are persisted when the query is
-    built, so every micro-batch joins against the same snapshot and no batch
-    reads the dimension files again; a lost cached block is rebuilt from the
-    files. With a fleet too large to broadcast, the readings of ``hot_cars``
+    The dimensions are static frames. A snapshot of them is written to the shared
+    folder when the query is built, so every micro-batch joins the same rows, also
+    if the published files change or executors are lost. With a fleet too large to broadcast, the readings of ``hot_cars``
     are joined without a shuffle.
     """
     readings = raw_readings(spark, raw, max_per_trigger)
-    dims = [d.persist(StorageLevel.MEMORY_AND_DISK) for d in (cars, models, colors)]
+    dims = [materialize(d, "dimension") for d in (cars, models, colors)]
     return enrich(readings, *dims, band=band, hot_cars=hot_cars)
 
 
