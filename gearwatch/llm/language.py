@@ -113,10 +113,15 @@ def fit_language_model(docs: DataFrame, max_rows: int = 4000) -> LanguageModel:
     language is null, or whose text has no letter, teach nothing.
     """
     labelled = docs.where("text is not null and lang is not null").select("doc_id", "lang")
-    languages = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_rows).collect()]
+    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_rows).collect()
+    each = max_rows // max(1, len(languages))
+    # Only ids with a low hash can be among the chosen ones, so a common language
+    # sends about twice the rows it needs to its task, however large the corpus.
+    below = [(r["lang"], 2.0**64 * (2 * each + 100) / r["count"] - 2.0**63) for r in languages]
+    limits = docs.sparkSession.createDataFrame(below, "lang string, below double")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.withColumn("_row", F.row_number().over(order))
-              .where(F.col("_row") <= max_rows // max(1, len(languages))).select("doc_id", "lang"))
+    chosen = (labelled.join(F.broadcast(limits), "lang").where(F.xxhash64("doc_id").cast("double") < F.col("below"))
+              .withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= each).select("doc_id", "lang"))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
