@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearwatch.llm.components import connected_components, spanning_links
@@ -13,8 +16,13 @@ from gearwatch.session import materialize
 TREES = 16
 LEAF = 512
 SPILL = 0.05
-# Vectors whose trees one task builds; a larger cell is first split across tasks.
+# Vectors of one label whose whole forest one task builds. The trees of a larger
+# label are cut by medians of a sample, and each of their leaves is a task's.
 CELL = 20_000
+SHARED_LEAF = 2048
+SAMPLE = 200_000
+# Share of the pairs just at the threshold that such a forest may miss.
+MISSED = 0.02
 
 
 def _leaves(x: np.ndarray, rng: np.random.Generator, leaf: int) -> list[np.ndarray]:
@@ -32,17 +40,16 @@ def _leaves(x: np.ndarray, rng: np.random.Generator, leaf: int) -> list[np.ndarr
     return leaves
 
 
-def link_vectors(x: np.ndarray, weight: np.ndarray, threshold: float, shared: np.ndarray, leaf: int = LEAF,
-                 trees: int = TREES, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def link_vectors(x: np.ndarray, weight: np.ndarray, threshold: float, leaf: int = LEAF, trees: int = TREES,
+                 seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links among the unit vectors ``x`` with a cosine of at least ``threshold``:
     the summed weight of each row's partners, and links that span the components.
 
-    Rows are compared within the leaves of each tree. ``shared`` marks which
-    earlier cells hold each row too. A pair counts only where it meets first, so
-    no list of all pairs is kept.
+    Rows are compared within the leaves of each tree. A pair counts only where it
+    meets first, so no list of all pairs is kept.
     """
     rng = np.random.default_rng(seed)
-    links, a_all, b_all, met = np.zeros(len(x), dtype=np.int64), [], [], [np.packbits(shared, axis=1)]
+    links, a_all, b_all, met = np.zeros(len(x), dtype=np.int64), [], [], []
     for _ in range(trees):
         leaves = _leaves(x, rng, leaf)
         inside = np.zeros((len(x), len(leaves)), dtype=bool)
@@ -65,34 +72,85 @@ def link_vectors(x: np.ndarray, weight: np.ndarray, threshold: float, shared: np
     return links, *spanning_links(np.concatenate(a_all), np.concatenate(b_all))
 
 
-def _projection(vector: Column, *seed: Column) -> Column:
-    """A random projection whose direction depends on ``seed``. A last small term
-    tells equal values apart."""
-    sign = lambda i: F.pmod(F.xxhash64(*seed, i), F.lit(2)) * 2 - 1
-    spread = F.aggregate(F.transform(vector, lambda v, i: v * sign(i)), F.lit(0.0).cast("double"), lambda s, v: s + v)
-    return spread + F.pmod(F.xxhash64("node"), F.lit(1_000_003)) * 1e-15
+def link_leaf(x: np.ndarray, weight: np.ndarray, threshold: float,
+              earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``link_vectors``, for one leaf in which all rows are compared. A pair
+    that shares one of the ``earlier`` leaves (a column per tree) is left out."""
+    links, a_all, b_all = np.zeros(len(x), dtype=np.int64), [], []
+    for at in range(0, len(x), LEAF):
+        a, b = np.nonzero(np.triu(x[at:at + LEAF] @ x[at:].T >= threshold, 1))
+        a, b = a + at, b + at
+        for leaves in earlier.T:
+            new = leaves[a] != leaves[b]
+            a, b = a[new], b[new]
+        links += np.bincount(a, weight[b], len(x)).astype(np.int64) + np.bincount(b, weight[a], len(x)).astype(np.int64)
+        a, b = spanning_links(a, b)
+        a_all.append(a)
+        b_all.append(b)
+    return links, *spanning_links(np.concatenate(a_all), np.concatenate(b_all))
 
 
-def _cells(vectors: DataFrame, limit: int) -> DataFrame:
-    """``vectors`` with a cell of at most ``limit`` rows for each, the top of the
-    forest. Rows close to a split are in both cells; ``cells`` lists all of a row's."""
-    rows, done = vectors.withColumn("cell", F.lit(1).cast("long")), None
-    key = ["label", "size", "cell"]
-    while True:
-        large = rows.groupBy(*key).count().where(F.col("count") > limit).select(*key)
-        if large.isEmpty():
-            break
-        split = rows.join(large, key).withColumn("at", _projection(F.col("unit"), F.col("cell")))
-        cut = split.groupBy(*key).agg(F.percentile_approx("at", [0.5 - SPILL, 0.5 + SPILL], 10_000).alias("cut"))
-        sides = F.array_compact(F.array(F.when(F.col("at") <= F.col("cut")[1], F.col("cell") * 2),
-                                        F.when(F.col("at") > F.col("cut")[0], F.col("cell") * 2 + 1)))
-        small = rows.join(large, key, "left_anti").select(*rows.columns)
-        done = small if done is None else done.unionByName(small)
-        rows = materialize(split.join(cut, key).withColumn("cell", F.explode(sides)).select(*rows.columns), "vector-cells")
-    if done is None:
-        return rows.withColumn("cells", F.array("cell"))
-    rows = materialize(rows.unionByName(done), "vector-cells")
-    return rows.join(rows.groupBy("node").agg(F.collect_list("cell").alias("cells")), "node")
+def _units(embeddings: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors at length one, and their lengths."""
+    x = np.stack(embeddings).astype(np.float64)
+    norm = np.sqrt((x * x).sum(axis=1))
+    return x / norm[:, None], norm
+
+
+def _forest_size(count: int, leaf: int, threshold: float) -> tuple[int, int]:
+    """Depth and number of the trees for ``count`` vectors. A cut parts two vectors
+    with a chance of their angle over pi, so deeper trees need more company."""
+    depth = math.ceil(math.log2(count / leaf))
+    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** depth
+    return depth, TREES if together == 1 else max(TREES, math.ceil(math.log(MISSED) / math.log1p(-together)))
+
+
+def _descend(x: np.ndarray, norm: np.ndarray, depth: int, tree: int, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The leaf of each row in a tree, and the tree's cuts; these are the medians
+    of ``x`` if not given. The children of node n are 2n and 2n + 1. A last small
+    term tells multiples of one vector apart."""
+    learn, place = cuts is None, np.ones(len(x), dtype=np.int64)
+    cuts = np.zeros(1 << depth) if learn else cuts
+    for level in range(depth):
+        rng = np.random.default_rng([tree, level])
+        at = x @ rng.standard_normal(x.shape[1])
+        at += (norm.view(np.uint64) * rng.integers(1 << 62, dtype=np.uint64) * np.uint64(2) + norm.view(np.uint64)) * 2.0**-104
+        if learn:
+            order = np.lexsort((at, place))
+            nodes, begin, count = np.unique(place[order], return_index=True, return_counts=True)
+            cuts[nodes] = at[order[begin + count // 2]]
+        place = 2 * place + (at >= cuts[place])
+    return place, cuts
+
+
+def _shared_leaves(nodes: DataFrame, counts: DataFrame, leaf: int, threshold: float) -> DataFrame:
+    """``nodes`` of large labels, once per tree of their label's forest, with
+    ``tree`` and ``leaves``, the row's leaf in every tree."""
+    kind = F.xxhash64("label", "size")
+    sizes = {r["kind"]: _forest_size(r["count"], leaf, threshold) for r in counts.select(kind.alias("kind"), "count").collect()}
+
+    def learn(group: pd.DataFrame) -> pd.DataFrame:
+        depth, trees = sizes[group["kind"].iloc[0]]
+        x, norm = _units(group["embedding"])
+        return pd.DataFrame({"kind": group["kind"].iloc[0], "cuts": [np.stack(
+            [_descend(x, norm, depth, t)[1] for t in range(trees)]).tobytes()]})
+
+    chance = F.pmod(F.xxhash64("embedding"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = nodes.join(F.broadcast(counts), ["label", "size"]).where(chance * F.col("count") < SAMPLE)
+    learned = sample.select(kind.alias("kind"), "embedding").groupBy("kind").applyInPandas(learn, "kind long, cuts binary").collect()
+    forests = {r["kind"]: np.frombuffer(r["cuts"]).reshape(sizes[r["kind"]][1], -1) for r in learned}
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for value, rows in batch.groupby("kind"):
+                x, norm = _units(rows["embedding"])
+                leaves = [_descend(x, norm, sizes[value][0], t, cuts)[0] for t, cuts in enumerate(forests[value])]
+                yield rows.drop(columns="kind").assign(leaves=list(np.stack(leaves, axis=1)))
+
+    large = nodes.join(F.broadcast(counts.select("label", "size")), ["label", "size"]).select(*nodes.columns)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in large.schema)
+    placed = large.withColumn("kind", kind).mapInPandas(place, f"{schema}, leaves array<long>")
+    return placed.select("*", F.posexplode("leaves").alias("tree", "leaf"))
 
 
 def group_vectors(vectors: DataFrame, threshold: float = 0.93, cell: int = CELL) -> DataFrame:
@@ -113,24 +171,30 @@ def group_vectors(vectors: DataFrame, threshold: float = 0.93, cell: int = CELL)
     good = vectors.where(usable).select("vec_id", "label", "embedding")
     nodes = materialize(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")),
                         "distinct-vectors")
-    unit = F.transform("embedding", lambda v: v.cast("double") / norm)
-    placed = _cells(nodes.select("node", "weight", "label", F.size("embedding").alias("size"), unit.alias("unit")), cell)
+    sized = nodes.withColumn("size", F.size("embedding"))
+    large = materialize(sized.groupBy("label", "size").count().where(F.col("count") > cell), "large-labels")
     kind = vectors.schema["vec_id"].dataType.simpleString()
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", ignore_index=True)
-        own, ids = group["cell"].iloc[0], group["node"].to_numpy()
-        earlier = {c: i for i, c in enumerate(sorted({c for cs in group["cells"] for c in cs if c < own}))}
-        shared = np.zeros((len(group), len(earlier) + 1), dtype=bool)
-        for i, cells in enumerate(group["cells"]):
-            shared[i, [earlier[c] for c in cells if c in earlier]] = True
-        links, a, b = link_vectors(np.stack(group["unit"]), group["weight"].to_numpy(), threshold, shared)
+        ids, weight, x = group["node"].to_numpy(), group["weight"].to_numpy(), _units(group["embedding"])[0]
+        if "tree" in group:
+            links, a, b = link_leaf(x, weight, threshold, np.stack(group["leaves"])[:, :group["tree"].iloc[0]])
+        else:
+            links, a, b = link_vectors(x, weight, threshold)
         root = pd.Series(ids).copy()
-        root[np.searchsorted(ids, ids[a])] = ids[b]
+        root[a] = ids[b]
         return pd.DataFrame({"node": ids, "root": root, "links": links})[links > 0]
 
-    found = materialize(placed.groupBy("label", "size", "cell").applyInPandas(compare, f"node {kind}, root {kind}, links long"),
-                        "vector-links")
+    form = f"node {kind}, root {kind}, links long"
+    if large.isEmpty():
+        found = sized.groupBy("label", "size").applyInPandas(compare, form)
+    else:
+        small = sized.join(F.broadcast(large), ["label", "size"], "left_anti")
+        found = small.groupBy("label", "size").applyInPandas(compare, form).unionByName(
+            _shared_leaves(sized, large, min(cell, SHARED_LEAF), threshold)
+            .groupBy("label", "size", "tree", "leaf").applyInPandas(compare, form))
+    found = materialize(found, "vector-links")
     component = connected_components(found.select("node", "root"))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     results = nodes.join(totals, "node", "left").join(component, "node", "left").select(

@@ -272,3 +272,18 @@ def test_vector_groups_match_brute_force(spark):
         assert len(got) == 305 and (got["n_links"].to_numpy()[:300] <= near.sum(axis=1)).all()
         assert got["n_links"].sum() >= least * near.sum()
         assert (got["n_links"][300:] == 0).all() and got["kept"][300:].all()
+
+
+def test_vector_links_hold_in_a_label_that_spans_many_tasks(spark):
+    rng = np.random.default_rng(5)
+    x, aside = rng.standard_normal((2, 8000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    both = np.concatenate([x, 0.931 * x + (1 - 0.931**2) ** 0.5 * aside])
+    table = spark.createDataFrame([(i, v.tolist(), "one") for i, v in enumerate(both)], "vec_id long, embedding array<double>, label string")
+    got = group_vectors(table, cell=500).toPandas().set_index("vec_id").sort_index()
+    assert got["n_links"].max() == 1
+    assert got["n_links"].mean() > 0.95
+    linked = got[got["n_links"] == 1]
+    assert (linked["component_id"] == linked.index % 8000).all()
