@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from gearwatch.llm.suffixes import SEPARATOR, common_prefixes, suffix_order
 from gearwatch.session import materialize
@@ -17,6 +17,8 @@ GRAM = 16
 # Text cut at a time, and text in one suffix array.
 BATCH_BYTES = 1 << 20
 SHARD_BYTES = 4_000_000
+# Distinct text around one anchor above which its windows are counted one by one.
+CROWDED_BYTES = 1_000_000
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -116,6 +118,55 @@ def _repeated_windows(texts: list[bytes], copied: np.ndarray, length: int) -> li
     return ranges
 
 
+def merged_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same bytes in ranges that neither overlap nor touch, in order."""
+    merged: list[tuple[int, int]] = []
+    for begin, end in sorted(ranges):
+        if merged and begin <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((begin, end))
+    return merged
+
+
+def _windows(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The distinct windows of each fragment with the ranges they cover there.
+    ``places`` is how often a window occurs, at least two in a copied fragment."""
+    columns = ["anchor", "digest", "window", "places", "begin", "end"]
+    for batch in batches:
+        rows = []
+        for anchor, digest, copied, data in zip(batch["anchor"], batch["digest"], batch["copied"], batch["data"]):
+            found: dict[int, list[int]] = {}
+            for at in range(len(data) - length + 1):
+                found.setdefault(xxh3_64_intdigest(data[at:at + length]) - (1 << 63), []).append(at)
+            for window, places in found.items():
+                rows += [(anchor, digest, window, len(places) + copied, i, j)
+                         for i, j in merged_ranges([(at, at + length) for at in places])]
+            if len(rows) >= 100_000:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+        yield pd.DataFrame(rows, columns=columns)
+
+
+def _count_windows(fragments: DataFrame, length: int) -> DataFrame:
+    """The repeated ranges of ``fragments`` (anchor, digest, copied, data), found
+    by counting equal windows, so that no task needs all that share an anchor."""
+    windows = materialize(fragments.mapInPandas(
+        lambda batches: _windows(batches, length),
+        "anchor long, digest long, window long, places long, begin long, end long"), "windows")
+    # A window that covers several ranges of a fragment has a row for each.
+    again = windows.groupBy("anchor", "window").agg(F.sum("places").alias("places")).where("places > 1").select("anchor", "window")
+    ranges = windows.join(again, ["anchor", "window"]).groupBy("anchor", "digest").agg(
+        F.collect_list(F.struct("begin", "end")).alias("ranges"))
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            merged = [[{"begin": i, "end": j} for i, j in merged_ranges([(r["begin"], r["end"]) for r in found])] for found in batch["ranges"]]
+            yield batch.assign(ranges=merged)
+
+    return ranges.mapInPandas(merge, "anchor long, digest long, ranges array<struct<begin: long, end: long>>")
+
+
 def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     """The byte ranges of each of ``docs`` (doc_id, text_hash, text) that are
     covered by strings of ``length`` bytes that also start elsewhere: one row per
@@ -125,15 +176,20 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     lie in fragments with the same anchor. Only fragments whose anchor occurs
     again are looked at further. Equal ones, which share anchor and digest (127
     bits), become one row with its number of copies. Its text goes to a shard
-    chosen by the anchor, where a suffix array shows which strings repeat.
+    chosen by the anchor, where a suffix array shows which strings repeat. A
+    passage in many different surroundings makes many distinct fragments with one
+    anchor; their strings are counted by digest instead, in any number of tasks.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {id_type}, text_hash long"
     fragments = materialize(docs.select("doc_id", "text_hash", "text").mapInPandas(
         lambda batches: _fragments(batches, length),
         f"{key}, anchor long, digest long, begin long, size long, again boolean"), "fragments")
-    common = fragments.groupBy("anchor").agg(F.count("*").alias("rows"), F.max("again").alias("again")).where("rows > 1 or again")
-    suspects = materialize(fragments.drop("again").join(common.select("anchor"), "anchor"), "suspect-fragments")
+    common = fragments.groupBy("anchor").agg(F.count("*").alias("rows"), F.max("again").alias("again"),
+                                            (F.sum("size") > CROWDED_BYTES).alias("heavy")).where("rows > 1 or again")
+    suspects = materialize(fragments.drop("again").join(common.select("anchor", "heavy"), "anchor"), "suspect-fragments")
+    crowded = materialize(suspects.where("heavy").select("anchor", "digest", "size").distinct().groupBy("anchor")
+                          .agg(F.sum("size").alias("size")).where(F.col("size") > CROWDED_BYTES).select("anchor"), "crowded-anchors")
     chosen = suspects.groupBy("anchor", "digest").agg(
         (F.count("*") > 1).alias("copied"), F.min(F.struct("doc_id", "text_hash", "begin", "size")).alias("one")
     ).select("anchor", "digest", "copied", "one.*")
@@ -156,11 +212,18 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
         found = [(a, d, [{"begin": i, "end": j} for i, j in r]) for a, d, r in zip(group["anchor"], group["digest"], ranges) if r]
         return pd.DataFrame(found, columns=["anchor", "digest", "ranges"])
 
-    repeated = materialize(
-        with_text.mapInPandas(texts, "anchor long, digest long, copied boolean, data binary")
-        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-        .applyInPandas(search, "anchor long, digest long, ranges array<struct<begin: long, end: long>>"), "repeated-fragments"
-    ).dropDuplicates(["anchor", "digest"])
+    def search_shards(some: DataFrame) -> DataFrame:
+        return some.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(
+            search, "anchor long, digest long, ranges array<struct<begin: long, end: long>>")
+
+    found = with_text.mapInPandas(texts, "anchor long, digest long, copied boolean, data binary")
+    if crowded.isEmpty():
+        repeated = search_shards(found)
+    else:
+        found = materialize(found, "fragment-texts")
+        repeated = search_shards(found.join(F.broadcast(crowded), "anchor", "left_anti")).unionByName(
+            _count_windows(found.join(F.broadcast(crowded), "anchor"), length))
+    repeated = materialize(repeated, "repeated-fragments").dropDuplicates(["anchor", "digest"])
     moved = F.transform("ranges", lambda r: F.struct((r["begin"] + F.col("begin")).alias("begin"), (r["end"] + F.col("begin")).alias("end")))
     return (suspects.join(repeated, ["anchor", "digest"]).select("doc_id", "text_hash", moved.alias("ranges"))
             .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))

@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -211,6 +212,33 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch):
         assert got == expected
 
 
+def test_a_passage_in_many_surroundings_is_not_searched_in_one_task(spark, monkeypatch):
+    rng = random.Random(6)
+    noise = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage = noise(260)
+    surroundings = [(noise(rng.randint(150, 300)), noise(rng.randint(150, 300))) for _ in range(400)]
+    texts = [a + passage + b for a, b in surroundings] + ["-" * n + noise(90) for n in range(250, 300)]
+    limit, search = 20_000, passages._repeated_windows
+
+    def bounded(texts, copied, length):
+        assert sum(map(len, texts)) < 5 * limit, "one task got too much text"
+        return search(texts, copied, length)
+
+    monkeypatch.setattr(passages, "CROWDED_BYTES", limit, raising=False)
+    monkeypatch.setattr(passages, "SHARD_BYTES", limit)
+    # Sent by value, so that the tasks call the bounded search too.
+    monkeypatch.setitem(passages.repeated_ranges.__globals__, "_repeated_windows", bounded)
+    cloudpickle.register_pickle_by_value(passages)
+    try:
+        got = {r.doc_id: bytes(r.kept).decode() for r in passages.remove_repeated_passages(frame(spark, texts)).collect()}
+    finally:
+        cloudpickle.unregister_pickle_by_value(passages)
+    seen = Counter(t[k:k + 200] for t in texts for k in range(len(t) - 199))
+    for i, t in enumerate(texts):
+        gone = {k + j for k in range(len(t) - 199) if seen[t[k:k + 200]] > 1 for j in range(200)}
+        assert got[i] == "".join(c for k, c in enumerate(t) if k not in gone)
+
+
 def test_suffix_order_and_shared_prefixes():
     rng = np.random.default_rng(0)
     for n in range(1, 60):
