@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -64,8 +65,8 @@ def fit_linear_svm(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, s
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One machine per family, and within a family one per language. With one
-    class there is nothing to tell apart and its weights stay unused."""
+    """One machine per family, and within a family one per pair of languages. With
+    one class there is nothing to tell apart and its weights stay unused."""
 
     families: tuple[str, ...]
     family_weights: np.ndarray
@@ -84,7 +85,7 @@ class LanguageModel:
             for name in self.families:
                 rows = np.flatnonzero(known & (names == name))
                 if len(rows):
-                    names[rows], within = _choose(self.languages[name], self.language_weights[name], x[rows])
+                    names[rows], within = choose_by_votes(self.languages[name], self.language_weights[name], x[rows])
                     scores[rows] *= within
         return names.tolist(), scores
 
@@ -104,6 +105,32 @@ def _one_versus_rest(x: np.ndarray, labels: np.ndarray) -> tuple[tuple[str, ...]
     return classes, np.stack([fit_linear_svm(x, labels == c) for c in classes])
 
 
+def one_versus_one(x: np.ndarray, labels: np.ndarray) -> tuple[tuple[str, ...], np.ndarray]:
+    """The classes in order, and a machine for each pair of them that tells the
+    first from the second."""
+    classes = tuple(sorted(set(labels)))
+    machines = [fit_linear_svm(x[(labels == a) | (labels == b)], labels[(labels == a) | (labels == b)] == a)
+                for a, b in combinations(classes, 2)]
+    return classes, np.stack(machines) if machines else np.zeros((0, x.shape[1] + 1), dtype=np.float32)
+
+
+def choose_by_votes(classes: tuple[str, ...], weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class that wins most pairs, for each row; of equals the one with the
+    largest sum of margins. The confidence follows from its mean margin."""
+    if len(classes) == 1:
+        return np.full(len(x), classes[0], dtype=object), np.ones(len(x))
+    votes, sums = np.zeros((2, len(x), len(classes)))
+    margins = x.astype(np.float64) @ weights[:, :-1].T + weights[:, -1]
+    for (a, b), margin in zip(combinations(range(len(classes)), 2), margins.T):
+        votes[:, a] += margin >= 0
+        votes[:, b] += margin < 0
+        sums[:, a] += margin
+        sums[:, b] -= margin
+    best = np.where(votes == votes.max(axis=1, keepdims=True), sums, -np.inf).argmax(axis=1)
+    mean = sums[np.arange(len(x)), best] / (len(classes) - 1)
+    return np.array(classes, dtype=object)[best], 1 / (1 + np.exp(-4 * mean))
+
+
 def fit_language_model(docs: DataFrame, max_rows: int = 4000) -> LanguageModel:
     """Learn from the labelled rows of ``docs`` (doc_id, text, lang).
 
@@ -136,7 +163,7 @@ def fit_language_model(docs: DataFrame, max_rows: int = 4000) -> LanguageModel:
     family_of = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
     kin = np.array([family_of.get(n, n) for n in names], dtype=object)
     families, weights = _one_versus_rest(x, kin)
-    within = {f: _one_versus_rest(x[kin == f], names[kin == f]) for f in families}
+    within = {f: one_versus_one(x[kin == f], names[kin == f]) for f in families}
     return LanguageModel(families, weights, {f: w[0] for f, w in within.items()}, {f: w[1] for f, w in within.items()})
 
 

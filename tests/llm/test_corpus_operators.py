@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from gearwatch.llm import passages
 from gearwatch.llm.components import connected_components
 from gearwatch.llm.decontaminate import find_contamination
-from gearwatch.llm.language import fit_language_model, identify_language
+from gearwatch.llm.language import choose_by_votes, fit_language_model, identify_language, one_versus_one
 from gearwatch.llm.main_text import default_model, main_text, sample_pages
 from gearwatch.llm.packing import pack_documents, plan_bins
 from gearwatch.llm.simhash import keep_one_per_group, near_duplicate_groups, near_links
@@ -284,6 +284,13 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     assert empty.predict(["some text"])[0] == ["und"]
 
 
+def test_a_language_between_two_others_is_told_apart():
+    x = np.repeat([[-1.0], [0.0], [1.0]], 20, axis=0).astype(np.float32)
+    labels = np.repeat(np.array(["es", "gl", "pt"], dtype=object), 20)
+    names, scores = choose_by_votes(*one_versus_one(x, labels), x)
+    assert (names == labels).all() and ((scores > 0.5) & (scores <= 1)).all()
+
+
 def test_vector_groups_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 16))
