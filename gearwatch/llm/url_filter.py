@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +31,32 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def full_address(page: str, target: str) -> str:
+    """The address that ``target`` means on the page at ``page``. It stays as it is
+    if it has a scheme, the page's address has none, or either is malformed."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target) or "://" not in page:
+        return target
+    try:
+        joined = urljoin(page, target)
+    except ValueError:
+        return target
+    scheme = page[:page.index(":")]
+    if joined[:len(scheme)].lower() == scheme.lower():
+        joined = scheme + joined[len(scheme):]  # as the page writes it
+    return joined + target[-1] if target[-1:] in ("?", "#") and joined[-1] != target[-1] else joined
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links (url, alias) from each of ``pages`` (url, html) to the address that
-    its canonical link or redirect names. An address that begins with ``/``
-    belongs to the page's own host."""
+    its canonical link or redirect names, resolved against the page's own."""
+
+    @F.pandas_udf("string")
+    def resolved(urls: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series([full_address(u, t) for u, t in zip(urls, targets)], dtype=object)
+
     target = F.explode(F.array(*(F.regexp_extract("html", p, 1) for p in (CANONICAL, REFRESH))))
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    return (pages.where("url is not null and html is not null").select("url", site.alias("site"), target.alias("alias"))
-            .where("alias != ''").withColumn("alias", F.replace("alias", F.lit("&amp;"), F.lit("&")))
-            .select("url", F.when(F.col("alias").rlike("^/(?!/)"), F.concat("site", "alias")).otherwise(F.col("alias")).alias("alias")))
+    return (pages.where("url is not null and html is not null").select("url", target.alias("alias")).where("alias != ''")
+            .select("url", resolved("url", F.replace("alias", F.lit("&amp;"), F.lit("&"))).alias("alias")))
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], links: DataFrame) -> DataFrame:

@@ -262,6 +262,16 @@ def test_urls_follow_rules_and_aliases(spark):
                    7: ("c.com", "", None, "allow"), 8: ("c.com", "", None, "allow")}
 
 
+def test_relative_links_lead_to_the_pages_they_mean(spark):
+    page = "HTTP://a.com/d/e/x?q"
+    targets = {"//bad.net/p": "HTTP://bad.net/p", "y.html": "HTTP://a.com/d/e/y.html", "../y": "HTTP://a.com/d/y", "/z?": "HTTP://a.com/z?",
+               "?r=1&amp;s=2": "HTTP://a.com/d/e/x?r=1&s=2", "https://b.org/": "https://b.org/", "//[bad": "//[bad"}
+    pages = spark.createDataFrame([(page, f'<link rel="canonical" href="{t}">') for t in targets], "url string, html string")
+    assert {r.alias for r in page_links(pages).collect()} == set(targets.values())
+    verdicts = judge_urls(pages.limit(1), [("bad.net", "/p", "block")], page_links(pages)).collect()
+    assert [r.verdict for r in verdicts] == ["block"]
+
+
 def test_main_text_on_pages_not_learned_from():
     right = total = 0
     for blocks, labels in sample_pages(range(1000, 1100)):
