@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearwatch.llm.archives import read_archives, write_archives
 from gearwatch.llm.decontaminate import find_contamination
+from gearwatch.llm.filter_audit import audit_filters
 from gearwatch.llm.language import fit_language_model, identify_language
 from gearwatch.llm.main_text import extract_main_text
 from gearwatch.llm.packing import pack_documents
 from gearwatch.llm.passages import remove_repeated_passages
+from gearwatch.llm.resample import resample
 from gearwatch.llm.simhash import near_duplicate_groups
 from gearwatch.llm.surrogates import replace_personal_data
 from gearwatch.llm.training_order import read_from, write_training_order
@@ -94,3 +97,27 @@ def remove_corpus_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a checksum of the rest."""
     cut = remove_repeated_passages(read_table(spark, root, "documents"))
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def draw_benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and which twentieth of the
+    corpus is drawn by it."""
+    return resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All web pages written as WARC archives, and what reading them back gives."""
+    pages = read_table(spark, root, "pages")
+    path = scratch_path(spark, "warc")
+    write_archives(pages, path)
+
+    def page_id(record: str) -> Column:
+        return F.regexp_extract(record, "^urn:page:([^:]*):", 1).try_cast(pages.schema["page_id"].dataType)
+
+    return read_archives(spark, path).select(
+        page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"))
+
+
+def audit_document_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove by language, in every order of them."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
