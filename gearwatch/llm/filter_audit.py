@@ -25,7 +25,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     ``docs`` (doc_id, text, lang) fails. A null text counts as empty. A null doc_id
     counts as larger than any other."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]", ""))
+    capitals = F.regexp_count(text, F.lit("[A-Z]"))
     rows = docs.select("doc_id", "lang", F.sha2(text, 256).alias("digest"), (100 * capitals > 10 * F.length(text)).alias("C"),
                        text.rlike("[#$%&*|]").alias("D"), "text")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, digest string, C boolean, D boolean"

@@ -131,15 +131,16 @@ def test_chunked_framing():
 @pytest.mark.parametrize("shard_bytes", [matrices.SHARD_BYTES, 1000])
 def test_term_matrix_holds_every_count(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(matrices, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(matrices, "RANGE_WORDS", 3)
     rng = random.Random(3)
     texts = [None, "", " \t", "a A a b", *(" ".join(rng.choices("x yy ZZ é 1".split(), k=rng.randint(1, 80))) for _ in range(60))]
     matrix = matrices.term_matrix(frame(spark, texts).select("doc_id", "text"))
-    words = {r.number: bytes(r.word) for r in matrix.vocabulary.collect()}
+    words = {r.first + i: w for r in matrix.vocabulary.collect() for i, w in enumerate(bytes(r.words).split())}
     assert sorted(words) == list(range(len(words))) and len(set(words.values())) == len(words)
     got = {}
     for shard in matrix.shards.collect():
-        starts, columns, times = (matrices.np.frombuffer(x, dtype=d) for x, d in
-                                  ((shard.starts, matrices.GLOBAL), (shard.columns, matrices.GLOBAL), (shard.times, matrices.TIMES)))
+        starts, times = (matrices.np.frombuffer(x, dtype=d) for x, d in ((shard.starts, matrices.LARGE), (shard.times, matrices.SMALL)))
+        columns = matrices.word_numbers(shard.columns, shard.numbers)
         for row, a, b in zip(shard.rows, starts, starts[1:]):
             got[int(re.search(r"\d+", row)[0])] = {words[c]: n for c, n in zip(columns[a:b].tolist(), times[a:b].tolist())}
     assert got == {i: dict(Counter((t or "").encode().split())) for i, t in enumerate(texts)}
