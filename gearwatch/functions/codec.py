@@ -16,6 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# How the parser writes a number with a fraction or an exponent into a text field.
+FRACTION = r"^-?[0-9]+([.][0-9]+)?(E-?[0-9]+)?\z"
+
+
+def _as_written(value: Column, text: Column, name: str) -> Column:
+    """The text field's ``value``, with a number as ``text`` has it. The parser
+    turns 12.50 into 12.5 and 1e3 into 1000.0."""
+    written = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(FRACTION) & same, written).otherwise(value)
+
 
 def parse_json(df: DataFrame, column: str, schema: T.StructType, keep: list[str] | None = None,
                is_object: str | None = None) -> DataFrame:
@@ -39,7 +50,8 @@ def parse_json(df: DataFrame, column: str, schema: T.StructType, keep: list[str]
         whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1))["_end"] == mark)
         only = F.when(whole, F.get(elements, F.lit(0)))
         flag = [] if is_object is None else [F.coalesce(only.isNotNull(), F.lit(False)).alias(is_object)]
-        return F.struct(*(only[f].alias(f) for f in schema.names), *flag)
+        values = [_as_written(only[f.name], F.col(column), f.name) if f.dataType == T.StringType() else only[f.name] for f in schema]
+        return F.struct(*(v.alias(f) for v, f in zip(values, schema.names)), *flag)
 
     return df.select(*(keep or []), F.inline_outer(F.transform(F.array(parsed), fields)))
 

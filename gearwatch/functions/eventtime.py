@@ -63,6 +63,11 @@ def ntz_epoch_micros(ts: Column) -> Column:
     )
 
 
+def ntz_from_micros(micros: Column) -> Column:
+    """The TIMESTAMP_NTZ that ``ntz_epoch_micros`` turns into ``micros``."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def window_bounds(ts: Column, duration: str) -> tuple[Column, Column]:
     """Start and end of the epoch-aligned tumbling window holding ``ts``.
 

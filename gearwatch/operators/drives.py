@@ -8,10 +8,11 @@ materialized frame.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearwatch.functions.eventtime import duration_micros, ntz_epoch_micros
+from gearwatch.functions.eventtime import duration_micros, ntz_epoch_micros, ntz_from_micros
 from gearwatch.functions.rules import expected_gear
 from gearwatch.operators.alerts import is_alert
 from gearwatch.operators.enrich import bounded_broadcast
@@ -45,6 +46,61 @@ def logbook(readings: DataFrame, car_versions: DataFrame, max_gap: str = "5 minu
                          "readings", "distance_km", "alerts")
 
 
+def find_manoeuvres(events: pd.DataFrame, span: int) -> list[tuple[int, int, int]]:
+    """The places in ``events`` (at, surge, alert, brake, in time order) of each surge,
+    later alert and still later braking at most ``span`` apart. A manoeuvre ends as
+    early as it can, and then has the latest surge and the earliest alert after it. The
+    next one begins after its braking."""
+    found, surge, armed = [], None, None
+    times = events["at"].tolist()
+    for i, (is_surge, alerts, brakes) in enumerate(zip(events["surge"], events["alert"], events["brake"])):
+        if brakes and armed and times[i] - times[armed[0]] <= span:
+            found.append((*armed, i))
+            surge = armed = None
+            continue
+        if alerts and surge is not None and (armed is None or armed[0] != surge):
+            armed = (surge, i)
+        if is_surge:
+            surge = i
+    return found
+
+
+def risky_manoeuvres(readings: DataFrame, car_versions: DataFrame, rate: int = 5, span: str = "2 minutes",
+                     max_gap: str = "5 minutes") -> DataFrame:
+    """Where a car speeds up by at least ``rate`` km/h a second, then raises an alert,
+    then brakes as hard, within ``span`` and one trip.
+
+    Only readings that are one of the three are kept. They are cut where none comes
+    for longer than ``span``, which no manoeuvre can bridge, and each piece is searched
+    on its own.
+    """
+    since_prev = ntz_epoch_micros(F.col("event_ts")) - ntz_epoch_micros(F.col("prev.event_ts"))
+    begins = F.col("prev").isNull() | (since_prev > duration_micros(max_gap))
+    gained = (F.col("speed").cast("long") - F.col("prev.speed")) * 1_000_000
+    usable = ~begins & (since_prev > 0)
+    marks = {"surge": usable & (gained >= rate * since_prev), "brake": usable & (-gained >= rate * since_prev), "alert": is_alert()}
+    r = with_runs(readings, ["speed"], begins).withColumn("expected_gear", expected_gear(F.col("speed")))
+    r = r.select("car_id", "event_ts", "event_id", F.col("run.event_ts").alias("trip_start"), *[F.coalesce(m, F.lit(False)).alias(n) for n, m in marks.items()])
+    events = materialize(r.where("surge OR brake OR alert"), "events")
+    apart = F.col("prev").isNull() | (F.col("prev.trip_start") != F.col("trip_start")) | (since_prev > duration_micros(span))
+    pieces = with_runs(events, ["trip_start"], apart).select(
+        "car_id", "run", ntz_epoch_micros(F.col("event_ts")).alias("at"), "event_id", ntz_epoch_micros(F.col("trip_start")).alias("trip"), *marks)
+    width = duration_micros(span)
+
+    def search(piece: pd.DataFrame) -> pd.DataFrame:
+        piece = piece.sort_values(["at", "event_id"], ignore_index=True)
+        at = piece["at"]
+        rows = [(piece["event_id"][b], piece["car_id"][b], piece["trip"][b], at[s], at[a], at[b]) for s, a, b in find_manoeuvres(piece, width)]
+        return pd.DataFrame(rows, columns=["brake_event_id", "car_id", "trip", "surge", "alert", "brake"])
+
+    car = readings.schema["car_id"].dataType.simpleString()
+    found = materialize(pieces.groupBy("car_id", "run").applyInPandas(
+        search, f"brake_event_id string, car_id {car}, trip long, surge long, alert long, brake long"), "manoeuvres")
+    driven = as_of(found, F.col("trip"), car_versions, ["driver_id"])
+    return driven.select("brake_event_id", F.col("car_id").cast(car).alias("car_id"), F.col("driver_id").cast("string").alias("driver_id"),
+                         *[ntz_from_micros(F.col(c)).alias(f"{c}_time") for c in ("surge", "alert", "brake")])
+
+
 def stuck_runs(readings: DataFrame, min_length: int = 2) -> DataFrame:
     """Runs of consecutive readings in which a moving car repeats its speed, rpm
     and gear. A null in any of them ends a run; a gap in time does not."""

@@ -1,5 +1,5 @@
-"""Jobs over cars' drives and their lasting history: trips, frozen sensors,
-drivetrain faults, and the archive of enriched readings."""
+"""Jobs over cars' drives and their lasting history: trips, risky manoeuvres, frozen
+sensors, drivetrain faults, ageing clocks and engines, and the archive of readings."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from gearwatch.functions.eventtime import ntz_epoch_micros
 from gearwatch.functions.rules import expected_gear
 from gearwatch.operators import drives as d
+from gearwatch.operators import health
 from gearwatch.operators.decode import decode_messages, with_event_ts
 from gearwatch.operators.enrich import join_colors, join_models
+from gearwatch.operators.followup import alert_outcomes, heard_intervals, join_intervals, silences
 from gearwatch.operators.quality import dedupe_readings, validate_messages
 from gearwatch.operators.timeline import as_of
 from gearwatch.plans.inputs import Inputs, spread
@@ -18,12 +20,16 @@ from gearwatch.session import materialize, scratch_path
 from gearwatch.sources.tables import append_new, read_table
 
 
-def _drive_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Drive readings once per event id, with car and event time known."""
-    messages = spread(read_table(spark, root, "drive_messages"), "msg_offset")
-    readings = with_event_ts(dedupe_readings(decode_messages(messages, keep=("msg_offset",))))
+def _readings(spark: SparkSession, root: str, table: str, *more: str) -> DataFrame:
+    """Readings of a topic once per event id, with car and event time known."""
+    messages = spread(read_table(spark, root, table), "msg_offset")
+    readings = with_event_ts(dedupe_readings(decode_messages(messages, keep=("msg_offset", *more))))
     readings = readings.where("car_id IS NOT NULL AND event_ts IS NOT NULL")
-    return materialize(readings.select("car_id", "event_ts", "event_id", "speed", "rpm", "gear"), "drives")
+    return materialize(readings.select("car_id", "event_ts", "event_id", "speed", "rpm", "gear", *more), table.split("_")[0])
+
+
+def _drive_readings(spark: SparkSession, root: str) -> DataFrame:
+    return _readings(spark, root, "drive_messages")
 
 
 def driver_logbook(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +49,40 @@ def stuck_sensor_runs(spark: SparkSession, root: str) -> DataFrame:
     return d.stuck_runs(_drive_readings(spark, root))
 
 
+def silent_cars(spark: SparkSession, root: str, limit: str = "30 minutes") -> DataFrame:
+    """Times in which a car sent nothing for longer than ``limit``, to find parked cars,
+    dead units and accidents."""
+    messages = spread(read_table(spark, root, "drive_messages"), "msg_offset")
+    heard = heard_intervals(with_event_ts(decode_messages(messages, keep=("ingest_time",))), limit)
+    return silences(materialize(join_intervals(heard, limit), "heard"), limit)
+
+
+def alert_follow_ups(spark: SparkSession, root: str, limit: str = "10 minutes") -> DataFrame:
+    """Each alert with the time at which its car came to a stop, if within ``limit``."""
+    return alert_outcomes(_drive_readings(spark, root), limit)
+
+
+def risky_manoeuvres(spark: SparkSession, root: str) -> DataFrame:
+    """Drives in which a car speeds up sharply, raises an alert, then brakes hard, for
+    driver coaching."""
+    return d.risky_manoeuvres(_drive_readings(spark, root), read_table(spark, root, "car_versions"))
+
+
+def clock_drift_per_car(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How far each car's clock is off and how fast it drifts. Also writes the readings
+    with their corrected event times."""
+    readings = _readings(spark, root, "health_messages", "ingest_time")
+    lines = materialize(health.clock_lines(readings), "clock-lines")
+    health.correct_times(readings, lines).write.mode("errorifexists").parquet(folder or scratch_path(spark, "corrected-readings"))
+    return lines
+
+
+def wear_onset_per_car(spark: SparkSession, root: str) -> DataFrame:
+    """Cars whose engine has begun to turn faster or slower than normal for the same
+    speed, and since when, to plan their service."""
+    return health.wear_onsets(_readings(spark, root, "health_messages"))
+
+
 def archive_enriched_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Add valid readings to a history stored by day, each with the driver, model
     and colour its car had at that moment, and return the history."""

@@ -418,6 +418,19 @@ judged AS (SELECT *, sqrt(sum((rpm - normal_rpm) ** 2) OVER (PARTITION BY car_id
 SELECT event_id, car_id, event_ts AS event_time, gear, speed, rpm, normal_rpm, (rpm - normal_rpm) / spread AS deviation
 FROM judged WHERE abs(rpm - normal_rpm) > 3 * spread AND abs(rpm - normal_rpm) > 1""")
 
+SILENT_CARS = ("WITH " + DRIVES_CTE + """,
+n AS (SELECT car_id, event_ts, speed, lead(event_ts) OVER (PARTITION BY car_id ORDER BY pos) AS heard_again FROM drives)
+SELECT car_id, event_ts AS silent_since, speed AS last_speed, heard_again FROM n
+WHERE epoch_us(heard_again) - epoch_us(event_ts) > 1800000000 OR (heard_again IS NULL
+  AND (SELECT epoch_us(max(ingest_time)) FROM drive_messages) - epoch_us(event_ts) > 1800000000)""")
+
+ALERT_FOLLOW_UPS = ("WITH " + DRIVES_CTE + """
+SELECT a.event_id, a.car_id, a.event_ts AS alert_time, min(s.event_ts) AS stopped_at
+FROM drives a LEFT JOIN drives s ON s.car_id = a.car_id AND s.speed = 0 AND s.event_ts > a.event_ts
+  AND s.event_ts <= a.event_ts + INTERVAL 10 MINUTE
+WHERE a.speed >= 120 AND a.rpm >= 6000 AND a.gear <> a.expected_gear
+GROUP BY a.event_id, a.car_id, a.event_ts""")
+
 ENRICHED_HISTORY = ("WITH " + DECODED_CTE + """,
 valid AS (SELECT * FROM readings
   WHERE event_id IS NOT NULL AND event_ts IS NOT NULL AND car_id IS NOT NULL

@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
     "cars": schemas.CARS_SCHEMA,
     "sensor_messages": schemas.SENSOR_MESSAGES_SCHEMA,
     "drive_messages": schemas.SENSOR_MESSAGES_SCHEMA,
+    "health_messages": schemas.SENSOR_MESSAGES_SCHEMA,
 }
 
 

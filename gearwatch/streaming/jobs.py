@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gearwatch.functions.codec import encode_json
-from gearwatch.functions.eventtime import event_timestamp, ntz_epoch_micros
+from gearwatch.functions.eventtime import duration_micros, event_timestamp, ntz_epoch_micros, ntz_from_micros
 from gearwatch.functions.rules import DEFAULT_BAND, DEFAULT_MIN_RPM, DEFAULT_MIN_SPEED
 from gearwatch.operators.alerts import detect_alerts, summarize_alerts
-from gearwatch.operators.decode import decode_enriched, decode_messages
+from gearwatch.operators.decode import decode_enriched, decode_messages, with_event_ts
 from gearwatch.operators.enrich import ENRICHED_OUTPUT, enrich
+from gearwatch.operators.followup import alert_outcomes, heard_intervals, join_intervals
 from gearwatch.session import materialize
 from gearwatch.sources import topics
 from gearwatch.sources.topics import Topic
-from gearwatch.streaming.sinks import KeyedTable, VersionedFolder
+from gearwatch.streaming.sinks import KeyedTable, MergedTable, VersionedFolder
 
 RAW_KEEP = ("offset", "timestamp")
 
@@ -92,13 +93,7 @@ def start_detection(spark: SparkSession, enriched: Topic, out: Topic, checkpoint
     return _start(topics.write_stream(msgs, out, checkpoint), trigger, name)
 
 
-def _as_ntz(instant):
-    """A UTC instant as the TIMESTAMP_NTZ with the same wall-clock reading."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
-def _windowed_summary(alerts: DataFrame, duration: str, time: str, watermark: str | None) -> DataFrame:
+def _windowed_summary(alerts: DataFrame, duration: str, time: str, watermark: str | None, max_ahead: str = "1 hour") -> DataFrame:
     if time == "processing":
         stamped = alerts.withColumn("processing_time", F.current_timestamp())
         if watermark:
@@ -111,26 +106,33 @@ def _windowed_summary(alerts: DataFrame, duration: str, time: str, watermark: st
         # Watermarks need an instant; an event time read as UTC becomes one
         # without depending on the session's zone.
         keyed = alerts.withColumn("event_instant", F.timestamp_micros(ntz_epoch_micros(ts)))
-        keyed = keyed.withWatermark("event_instant", watermark)
+        # One wrong clock must not push the watermark past everybody else's alerts.
+        arrived = F.coalesce("timestamp", F.current_timestamp())
+        ahead = F.unix_micros("event_instant") - F.unix_micros(arrived)
+        keyed = keyed.where(ahead <= duration_micros(max_ahead)).withWatermark("event_instant", watermark)
         out = summarize_alerts(keyed, duration, time_col="event_instant")
-        return out.withColumn("window_start", _as_ntz(F.col("window_start"))).withColumn(
-            "window_end", _as_ntz(F.col("window_end"))
-        )
+        return out.withColumns({c: ntz_from_micros(F.unix_micros(c)) for c in ("window_start", "window_end")})
     return summarize_alerts(alerts.withColumn("event_ts", ts), duration, time_col="event_ts")
 
 
-def start_summary(spark: SparkSession, alerts_topic: Topic, sink: VersionedFolder, checkpoint: str,
+def start_summary(spark: SparkSession, alerts_topic: Topic, sink: KeyedTable | VersionedFolder, checkpoint: str,
                   duration: str = "1 minute", time: str = "event", watermark: str | None = None,
-                  trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None,
+                  max_ahead: str = "1 hour") -> StreamingQuery:
     """The summary job over the alert topic.
 
     Without a watermark, each trigger emits the windows it changed with
     cumulative values (update mode). With one, each window is emitted once,
     when the watermark passes its end, and alerts later than the watermark are
-    dropped (append mode); window state is then freed as windows close.
+    dropped (append mode); window state is then freed as windows close. Alerts dated
+    more than ``max_ahead`` after their arrival are left out then, as they would make
+    all others late.
+
+    ``summary_table`` keeps one row per window; a ``VersionedFolder`` keeps every
+    version that was emitted.
     """
     stream = topics.read_stream(spark, alerts_topic, max_per_trigger=max_per_trigger)
-    summary = _windowed_summary(decode_enriched(stream), duration, time, watermark)
+    summary = _windowed_summary(decode_enriched(stream, keep=("timestamp",)), duration, time, watermark, max_ahead)
     mode = "append" if watermark else "update"
     writer = (summary.writeStream.outputMode(mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -138,7 +140,7 @@ def start_summary(spark: SparkSession, alerts_topic: Topic, sink: VersionedFolde
 
 
 def start_fused(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
-                sink: VersionedFolder, checkpoint: str, duration: str = "1 minute",
+                sink: KeyedTable | VersionedFolder, checkpoint: str, duration: str = "1 minute",
                 trigger: dict | None = None, max_per_trigger: int | None = None,
                 min_speed: int = DEFAULT_MIN_SPEED, min_rpm: int = DEFAULT_MIN_RPM, name: str | None = None,
                 hot_cars: list[int] | None = None) -> StreamingQuery:
@@ -236,8 +238,37 @@ def start_latest_state(spark: SparkSession, raw: Topic, sink: KeyedTable, checkp
     return _start(writer, trigger, name)
 
 
+def heard_table(folder: str, limit: str = "30 minutes") -> MergedTable:
+    """Where ``start_silence_watch`` keeps when each car was heard. Read the silences
+    from it with ``operators.followup.silences`` at any time."""
+    def merge(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        new = heard_intervals(batch, limit)
+        return join_intervals(new if stored is None else new.unionByName(stored), limit)
+
+    return MergedTable(folder, merge)
+
+
+def start_silence_watch(spark: SparkSession, raw: Topic, sink: MergedTable, checkpoint: str, trigger: dict | None = None,
+                        max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
+    """Keep track of when each car reports. Any car's message moves the clock by
+    which silent cars are noticed, so they need not send anything themselves."""
+    readings = with_event_ts(raw_readings(spark, raw, max_per_trigger))
+    writer = readings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger, name)
+
+
+def start_alert_follow_up(spark: SparkSession, raw: Topic, sink: VersionedFolder, checkpoint: str, limit: str = "10 minutes",
+                          trigger: dict | None = None, max_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
+    """Emit each alert with the time at which its car came to a stop, if it did within
+    ``limit``; again whenever readings that arrive later change that. The state holds
+    a minute of a car under each key, and nothing is dropped as late."""
+    outcomes = alert_outcomes(with_event_ts(raw_readings(spark, raw, max_per_trigger)), limit)
+    writer = outcomes.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger, name)
+
+
 def start_pipeline(spark: SparkSession, raw: Topic, cars: DataFrame, models: DataFrame, colors: DataFrame,
-                   summary: VersionedFolder, checkpoint_root: str, enriched: Topic | None = None,
+                   summary: KeyedTable | VersionedFolder, checkpoint_root: str, enriched: Topic | None = None,
                    alerts: Topic | None = None, fused: bool = False, duration: str = "1 minute",
                    trigger: dict | None = None, summary_trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the whole flow from raw messages to alert summaries.

@@ -1,10 +1,12 @@
 """Trips, frozen sensors, drivetrain faults and the history of readings."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from gearwatch.operators import drives as operators
+from gearwatch.operators import followup
 from gearwatch.plans import drives
 from gearwatch.plans import reference_sql as sql
 from tests.oracle import assert_same
@@ -14,6 +16,8 @@ CASES = [
     (drives.drivetrain_anomalies, sql.DRIVETRAIN_ANOMALIES),
     (drives.stuck_sensor_runs, sql.STUCK_SENSOR_RUNS),
     (drives.archive_enriched_history, sql.ENRICHED_HISTORY),
+    (drives.silent_cars, sql.SILENT_CARS),
+    (drives.alert_follow_ups, sql.ALERT_FOLLOW_UPS),
 ]
 
 
@@ -65,3 +69,67 @@ def test_repeated_archive_run_stores_each_reading_once(spark, sf_small, tmp_path
     first = drives.archive_enriched_history(spark, sf_small, folder).count()
     again = drives.archive_enriched_history(spark, sf_small, folder)
     assert first == again.count() == again.select("event_id").distinct().count() > 0
+
+
+def first_manoeuvre(rows, begin, span, rate=5):
+    """By trying all triples: the manoeuvre that ends first, then has the latest surge,
+    then the earliest alert."""
+    def change(i):
+        (s, _, v, *_), (t, _, w, *_) = rows[i - 1], rows[i]
+        return (w - v) / (t - s) if i and t > s and v is not None and w is not None else 0
+
+    def alerts(i):
+        _, _, v, rpm, gear = rows[i]
+        return v is not None and v >= 120 and rpm >= 6000 and gear != (v + 15) // 30
+
+    tried = [(b, -s, a) for b in range(begin, len(rows)) if change(b) <= -rate for a in range(begin, b) if alerts(a)
+             for s in range(begin, a) if change(s) >= rate and rows[b][0] - rows[s][0] <= span]
+    return min(tried, default=None)
+
+
+def test_manoeuvres_match_all_triples(spark):
+    versions = spark.sql("SELECT 1L AS version_id, 1L AS car_id, TIMESTAMP '2024-03-04 11:00:00Z' AS valid_from, 7L AS driver_id")
+    for seed in range(4):
+        rng = random.Random(seed)
+        rows, at, speed = [], 0, 100
+        for i in range(300):
+            at += rng.choice([0, 1, 2, 2, 2, 40, 110])
+            speed = max(0, min(199, (speed or 100) + rng.choice([-12, -4, 0, 4, 12, 30])))
+            rows.append((at, f"e{i:03d}", speed if rng.random() < 0.97 else None, rng.choice([3000, 6500]), rng.choice([3, 5])))
+        expected, begin = [], 0
+        while found := first_manoeuvre(rows, begin, 120):
+            brake, surge, alert = found[0], -found[1], found[2]
+            expected.append((rows[brake][1], rows[surge][0], rows[alert][0], rows[brake][0]))
+            begin = brake + 1
+        noon = dt.datetime(2024, 3, 4, 12)
+        got = operators.risky_manoeuvres(readings(spark, rows), versions).collect()
+        assert sorted((g.brake_event_id, *((t - noon).total_seconds() for t in (g.surge_time, g.alert_time, g.brake_time))) for g in got) == sorted(expected)
+        assert len(expected) > 3 and {g.driver_id for g in got} == {"7"}
+
+
+def test_silence_is_told_while_it_lasts_and_mended_by_late_readings(spark):
+    def heard(*rows):
+        noon = dt.datetime(2024, 3, 4, 12, tzinfo=dt.timezone.utc)
+        full = [(car, minute is not None and (noon + dt.timedelta(minutes=minute)).replace(tzinfo=None) or None, e, speed, noon + dt.timedelta(minutes=seen))
+                for car, minute, e, speed, seen in rows]
+        return followup.heard_intervals(spark.createDataFrame(full, "car_id int, event_ts timestamp_ntz, event_id string, speed int, ingest_time timestamp"))
+
+    def told(intervals):
+        return sorted((s.car_id, s.silent_since.minute + 60 * (s.silent_since.hour - 12), s.last_speed, s.heard_again and s.heard_again.minute + 60 * (s.heard_again.hour - 12))
+                      for s in followup.silences(intervals).collect())
+
+    first = followup.join_intervals(heard((1, 0, "a", 50, 0), (1, 0, "b", 0, 0), (2, 0, "c", 9, 0), (2, 30, "d", 8, 30)))
+    assert told(first) == []  # exactly 30 minutes are no silence
+    clock = followup.join_intervals(first.unionByName(heard((None, None, None, None, 31))))
+    assert told(clock) == [(1, 0, 0, None)]
+    late = followup.join_intervals(clock.unionByName(heard((1, 100, "e", 5, 100), (1, 20, "f", None, 100), (1, 20, "f", None, 100))))
+    assert told(late) == [(1, 20, None, 100), (2, 30, 8, None)]
+
+
+def test_a_stop_serves_all_alerts_of_the_ten_minutes_before(spark):
+    alert = (130, 6500, 1)
+    r = readings(spark, [(0, "a", *alert), (1, "b", *alert), (601, "stop", 0, 700, 1), (602, "c", *alert), (603, "d", 0, 700, 1), (604, "e", 0, 700, 1), (605, "f", *alert)])
+    noon = dt.datetime(2024, 3, 4, 12)
+    got = {g.event_id: g.stopped_at and (g.stopped_at - noon).total_seconds() for g in followup.alert_outcomes(r.unionByName(r)).collect()}
+    assert got == {"a": None, "b": 601, "c": 603, "f": None}
+

@@ -186,3 +186,12 @@ def test_hot_car_split_join_equals_plain_join(spark, sf_mid):
     split = attach_profile_split(readings, profile, hot)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
     assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbers_in_text_fields_keep_their_text(spark):
+    from gearwatch.operators.decode import decode_messages
+
+    texts = {"12": "12", "12.50": "12.50", "1e3": "1e3", "-0.10": "-0.10", '"1000.0"': "1000.0", '"1E3"': "1E3", "123456789012345678901234567890": "123456789012345678901234567890"}
+    rows = [(f'{{"event_time": "x", "event_id" : {given}, "note": "12.5"}}', kept) for given, kept in texts.items()]
+    got = decode_messages(spark.createDataFrame(rows, "payload string, kept string"), keep=("kept",)).collect()
+    assert [r.event_id for r in got] == [r.kept for r in got]

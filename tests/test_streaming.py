@@ -12,7 +12,7 @@ from gearwatch.schemas import CAR_COLORS_SCHEMA, CAR_MODELS_SCHEMA, CARS_SCHEMA
 from gearwatch.sources import topics
 from gearwatch.sources.topics import Topic
 from gearwatch.streaming import jobs
-from gearwatch.streaming.sinks import KeyedTable, VersionedFolder, latest_versions
+from gearwatch.streaming.sinks import KeyedTable, VersionedFolder, latest_versions, summary_table
 
 NOW = {"availableNow": True}
 
@@ -189,3 +189,34 @@ def test_keyed_table_merges_a_replayed_batch_once_and_drops_its_old_versions(spa
         table(spark.createDataFrame(rows, "k int, v int"), batch_id)
     assert sorted(map(tuple, table.read(spark).collect())) == [(1, 4), (2, 5), (3, None)]
     assert len(list((tmp_path / "table").iterdir())) == 2
+
+
+def test_stored_summary_keeps_one_row_per_window(spark, tmp_path):
+    alerts, ckpt = Topic.in_folder(str(tmp_path / "alerts")), str(tmp_path / "ckpt")
+    for i in range(5):
+        _publish(spark, alerts, [_alert_json(f"2024-03-04 10:0{i % 2}:0{i}", "Black", 150 + i, 1, 7000)], i)
+        table = summary_table(str(tmp_path / "summary"))
+        jobs.run_to_end(jobs.start_summary(spark, alerts, table, ckpt, trigger=NOW))
+    table(table.read(spark).where("minute(window_start) = 0"), 4)  # the last batch again, after a failure
+    got = sorted((r.window_start.minute, r.num_of_rows, r.maximum_speed) for r in table.read(spark).collect())
+    assert got == [(0, 3, 154), (1, 2, 153)]
+
+
+def test_an_alert_from_the_future_makes_no_other_late(spark, tmp_path):
+    alerts, ckpt = Topic.in_folder(str(tmp_path / "alerts")), str(tmp_path / "ckpt")
+    table = summary_table(str(tmp_path / "summary"))
+    for i, t in enumerate(["2024-03-04 10:00:00", "2099-01-01 00:00:00", "2024-03-04 10:01:00", "2024-03-04 11:00:00", "2024-03-04 11:30:00"]):
+        _publish(spark, alerts, [_alert_json(t, "Black", 150, 1, 7000)], i)
+        jobs.run_to_end(jobs.start_summary(spark, alerts, table, ckpt, watermark="10 minutes", trigger=NOW))
+    assert sorted((r.window_start.hour, r.window_start.minute) for r in table.read(spark).collect()) == [(10, 0), (10, 1), (11, 0)]
+
+
+def test_follow_up_emits_a_changed_outcome_again_across_a_restart(spark, tmp_path):
+    raw, sink = Topic.in_folder(str(tmp_path / "raw")), VersionedFolder(str(tmp_path / "out"))
+    alert, stop, sooner = (_reading(i, f"2024-03-04 10:0{m}:30", 1, speed, 6500, 1) for i, m, speed in ((0, 0, 150), (1, 9, 0), (2, 4, 0)))
+    for i, message in enumerate([alert, stop, sooner, alert, stop]):
+        _publish(spark, raw, [message], i)
+        jobs.run_to_end(jobs.start_alert_follow_up(spark, raw, sink, str(tmp_path / "ckpt"), trigger=NOW))
+    versions = sink.read(spark).orderBy("batch_id").collect()
+    assert [v.stopped_at and v.stopped_at.minute for v in versions][:3] == [None, 9, 4]
+    assert latest_versions(sink.read(spark), ["event_id"]).first().stopped_at.minute == 4
