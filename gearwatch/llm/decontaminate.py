@@ -52,7 +52,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     A document word is hit if it lies in an occurrence of any window of
     ``window`` consecutive item words. Returns doc_id, n_words, n_hit, n_items
     (items with an occurring window), items_sha256 (over their sorted,
-    comma-joined ids) and contaminated (n_hit > 0).
+    comma-joined ids), contaminated (n_hit > 0) and text_hash (xxhash64), which tells
+    rows apart that share a doc_id.
 
     A window can only occur where its rarest word does, so only that word is
     joined. What remains must fit into the document at that place and is then
@@ -87,4 +88,4 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return joined.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
-        F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+        F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "text_hash")

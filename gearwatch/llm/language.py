@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ FAMILIES = {
 UNDETERMINED = "und"
 FEATURES = 4096
 BLOCK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -182,4 +182,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: Column | str
             scores += confidence.tolist()
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return kept.withColumn("_predicted", predict(column)).select(*kept.columns, "_predicted.lang_pred", "_predicted.score")
+    return kept.select(F.struct("*").alias("row"), predict(column).alias("told")).select("row.*", "told.lang_pred", "told.score")

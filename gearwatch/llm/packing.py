@@ -23,16 +23,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     ``capacity`` tokens, the first of which may be shorter.
 
     Returns doc_id, piece, start, length and ids_crc32 (over little-endian
-    32-bit ids). A null or empty text is the closing id alone.
+    32-bit ids). The name of a special token in a text gives that token. A null or
+    empty text is the closing id alone.
     """
     vocabulary = read_vocabulary(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary).encode_ordinary
+        bpe = encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) if text else []
+                ids = bpe.encode(text, allowed_special="all") if text else []
                 ids.append(end_id)
                 data = memoryview(np.asarray(ids, dtype="<u4").tobytes())
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]

@@ -7,13 +7,16 @@ from html import unescape
 from typing import NamedTuple
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|head)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# The head has no end of its own: its tags may be left out, and what it holds is
+# skipped or has no text.
+VOID = frozenset("area base br col embed head hr img input link meta source track wbr".split())
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                   "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -53,7 +56,7 @@ def leaf_blocks(html: str) -> list[Block]:
     hints of all elements around them and the number of linked characters.
 
     Character references are decoded and white space becomes one space. Scripts,
-    styles, comments and the page head are no text. Missing end tags are
+    styles, comments and the page title are no text. Missing end tags are
     supplied as browsers do; an end tag without a start is ignored.
     """
     blocks, stack, pieces, links = [], [], [], 0

@@ -132,6 +132,23 @@ def near_links(nodes: DataFrame, distance: int, leaf: int = LEAF) -> DataFrame:
     return rows.groupBy("depth", "prefix").applyInPandas(search, f"a {kind}, b {kind}")
 
 
+def _fingerprint_groups(docs: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """doc_id, text_hash and fingerprint of each document; and the group (any number)
+    and component_id of each fingerprint."""
+
+    @F.pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+
+    prints = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), hashed("text").alias("fingerprint")), "fingerprints")
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    found = connected_components(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), distance))
+    groups = nodes.join(found, nodes["fingerprint"] == found["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    smallest = groups.groupBy("group").agg(F.min("first").alias("component_id"))
+    return prints, groups.drop("first").join(smallest, "group")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Each document's fingerprint (16 hex digits) and component_id, the
     smallest doc_id that links of at most ``distance`` differing bits reach.
@@ -142,30 +159,24 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2)
     group in which every doc_id is null has a null component_id. Columns other
     than doc_id and text are ignored.
     """
-
-    @F.pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
-
-    prints = materialize(docs.select("doc_id", hashed("text").alias("fingerprint")), "fingerprints")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    found = connected_components(near_links(nodes.where("node is not null"), distance))
-    groups = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    prints, groups = _fingerprint_groups(docs, shingle, distance)
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the
-    smallest doc_id. Rows with a null doc_id stay; of rows that repeat a doc_id
-    one stays."""
-    groups = materialize(near_duplicate_groups(docs, shingle, distance).groupBy("doc_id").agg(
-        F.count("*").alias("rows"), F.min("component_id").alias("component_id")), "near-duplicate-groups")
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    # The dropped ids grow with the corpus, so they are never broadcast.
-    kept = docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("rows > 1 and doc_id = component_id").select("doc_id")
+    smallest doc_id; a null doc_id counts as larger than any other. Texts are told
+    apart also where they share a doc_id, and of equal rows one stays."""
+    prints, groups = _fingerprint_groups(docs, shingle, distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("first")
+    chosen = materialize(prints.join(groups, "fingerprint").groupBy("group").agg(first).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")), "chosen-documents")
+    same = docs["doc_id"].eqNullSafe(chosen["_id"]) & (F.xxhash64(docs["text"]) == chosen["_hash"])
+    # The chosen ids grow with the corpus, so they are never broadcast.
+    kept = docs.join(chosen.hint("merge"), same, "left_semi")
+    repeated = prints.groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id").distinct()
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
+    again = kept["doc_id"].eqNullSafe(repeated["doc_id"])
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -17,6 +17,11 @@ TITLES = {
     "n": "Dr|Prof",
 }
 TITLE = rf"(?:{'|'.join(TITLES.values())})\.? (?:(?:Dr|Prof)\.? )*"
+NAME_WORD = r"\p{Lu}[\p{L}'’-]+"
+# Calling codes of countries: one digit, the two-digit ones, or three digits.
+COUNTRY_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+HEX = "[0-9A-Fa-f]{1,4}"
+IPV6 = rf"(?<![\w:])[0-9A-Fa-f]{{4}}(?:(?::{HEX}){{7}}|(?::{HEX}){{0,5}}::(?:{HEX}(?::{HEX}){{0,5}})?)(?![\w:])"
 IPV4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 SECRET_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 
@@ -24,9 +29,9 @@ SECRET_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}
 # where a word or number begins.
 PATTERNS = {
     "secret": rf"\b{SECRET_LABEL}(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{{8,}}|\b(?:AKIA|ASIA)[A-Z0-9]{{16}}\b",
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "name": rf"\b{TITLE}\p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+){{0,2}}",
-    "address": rf"(?<![\d.]){IPV4}(?!\.?\d)",
+    "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "name": rf"\b{TITLE}{NAME_WORD}(?: {NAME_WORD}){{0,2}}",
+    "address": rf"(?<![\d.]){IPV4}(?!\.?\d)|{IPV6}",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d.+-])[3-6]\d{3}([ -]?)\d{4}(?:[ -]?\d{4}){1,2}(?:[ -]?\d{1,4})?(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -65,7 +70,8 @@ def _same_classes(text: Column, letters: str = "bcdfghjklmnprstv") -> Column:
         at = i % 64 + 1
         return (F.when(c.between("0", "9"), F.substring(digits, at, F.lit(1)))
                 .when(c.between("a", "z"), F.substring(lower, at, F.lit(1)))
-                .when(c.between("A", "Z"), F.upper(F.substring(lower, at, F.lit(1)))).otherwise(c))
+                .when(c.between("A", "Z"), F.upper(F.substring(lower, at, F.lit(1))))
+                .when(c.rlike(r"\p{L}"), F.substring(lower, at, F.lit(1))).otherwise(c))
 
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
@@ -104,7 +110,9 @@ def _stand_in(key: str) -> Column:
     hexadecimal = F.substring(F.repeat("_hex", F.expr("cast(length(value) div 64 + 1 as int)")), F.lit(1), F.length(secret))
     return (
         F.when(F.col("kind") == "email", F.concat(_same_classes(local), longer, F.lit("@"), host, F.lit(".example")))
-        # Addresses from 240 on are reserved and reach nobody.
+        # These addresses are reserved, for documents or as a whole, and reach nobody.
+        .when((F.col("kind") == "address") & F.col("value").contains(":"),
+              F.concat(F.lit("2001:db8:"), F.array_join(F.array(*[F.substring("_hex", 4 * i + 1, 4) for i in range(6)]), ":")))
         .when(F.col("kind") == "address", F.concat_ws(".", (240 + octets[0] % 16).cast("string"), *(o.cast("string") for o in octets[1:])))
         .when(F.col("kind") == "card", _luhn(F.concat(F.substring("value", 1, 1), _digits(size - 2))))
         .when(F.col("kind") == "social", F.concat(F.lit("9"), _digits(F.lit(8))))
@@ -118,20 +126,23 @@ def _stand_in(key: str) -> Column:
 
 def _parts(mention: Column) -> Column:
     """What a mention refers to, in plain form: one value, or each word of a name.
-    Different spellings of one phone number, card or address have one value."""
-    def part(kind: str, value: Column, role: Column | str = "", script: Column | str = "") -> Column:
+    Different spellings of one phone number, card or address have one value. The role
+    of a family name is s, that of a given name the gender that its title tells."""
+    def part(kind: str, written: Column, role: Column | str = "", script: Column | str = "") -> Column:
         role, script = (F.lit(x) if isinstance(x, str) else x for x in (role, script))
-        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), role.alias("role"), script.alias("script"))
+        value = F.lower(written) if kind == "name" else written
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), role.alias("role"), script.alias("script"), written.alias("written"))
 
     digits = F.regexp_replace(mention, r"\D", "")
-    whole = {"secret": mention, "email": F.lower(mention), "address": mention, "account": F.replace(mention, F.lit(" "), F.lit("")),
-             "card": digits, "number": digits, "social": digits, "phone": F.right(digits, F.lit(10))}
+    # Without the country code, which each mention keeps as it has it.
+    national = F.regexp_replace(F.regexp_replace(mention, r"[^\d+]", ""), rf"^\+{COUNTRY_CODE}(?=\d{{4}})|\+", "")
+    whole = {"secret": mention, "email": F.lower(mention), "address": F.lower(mention), "account": F.replace(mention, F.lit(" "), F.lit("")),
+             "card": digits, "number": digits, "social": digits, "phone": national}
     names = F.split(F.regexp_replace(mention, f"^{TITLE}", ""), " ")
     first = F.element_at(names, 1)
-    told = F.when(mention.rlike(rf"^(?:{TITLES['f']})\b"), "f").when(mention.rlike(rf"^(?:{TITLES['m']})\b"), "m").when(
-        first.rlike("[aаα]$"), "f").otherwise("m")
+    told = F.when(mention.rlike(rf"^(?:{TITLES['f']})\b"), "f").when(mention.rlike(rf"^(?:{TITLES['m']})\b"), "m").otherwise("")
     script = F.when(first.rlike(r"\p{IsCyrillic}"), "cyrillic").when(first.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
-    words = F.transform(names, lambda w, i: part("name", F.lower(w), F.when(i == F.size(names) - 1, "s").otherwise(told), script))
+    words = F.transform(names, lambda w, i: part("name", w, F.when(i == F.size(names) - 1, "s").otherwise(told), script))
     matched = [(kind, mention.rlike(f"^(?:{pattern})$")) for kind, pattern in PATTERNS.items()]
     # A long number whose check digit is wrong is no card.
     is_number = mention.rlike(f"^(?:{PATTERNS['card']})$") & (_luhn(F.left(digits, F.length(digits) - 1)) != digits)
@@ -172,42 +183,63 @@ def assign_stand_ins(values: DataFrame, key: str) -> DataFrame:
     raise ValueError("there are more distinct values of one kind than stand-ins in its format")
 
 
+def _settle_roles(parts: DataFrame) -> DataFrame:
+    """``parts`` with one role and script for each name in the whole corpus: that of a
+    family name if it never is a given one, else the gender that most titles tell, or
+    without titles the name's ending."""
+    told = {role: F.count_if(F.col("role") == role) for role in ("f", "m", "")}
+    ending = F.when(F.col("value").rlike("[aаα]$"), "f").otherwise("m")
+    role = F.when(told["f"] + told["m"] + told[""] == 0, "s").when(told["f"] > told["m"], "f").when(told["f"] < told["m"], "m").otherwise(ending)
+    names = parts.where("kind = 'name'")
+    settled = names.groupBy("value").agg(role.alias("role"), F.max("script").alias("script"))
+    return parts.where("kind != 'name'").unionByName(names.drop("role", "script").join(settled, "value"))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with personal data in the
     text replaced by stand-ins that look alike.
 
     Replaced are e-mail and IP addresses, phone, card, account and social
     security numbers, passwords and access keys, and names after a form of
-    address. With one ``key``, the same person or number gets the same stand-in
-    in every document, in the format of each mention; names keep their gender
-    and script, card numbers a valid check digit. Without the key, a stand-in
-    does not lead back to the original.
-
-    All rows are kept, equal ones too. Texts without personal data, null and
+    address. The words of such a name are replaced wherever else the same text has
+    them; a name that never follows a form of address stays. With one ``key``, the same
+    name or number gets the same stand-in in every document, in the format of each
+    mention; names keep their gender and script, phone numbers their country code, card
+    numbers a valid check digit. Without the key, a stand-in does not lead back to the
+    original.
+
+    All rows are kept, equal ones too, and all other columns whatever their names. Texts without personal data, null and
     empty texts stay as they are, and only the others are shuffled.
     """
-    columns = docs.columns
     has_any = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
     mentions = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     found = materialize(docs.where(has_any).select(F.xxhash64("text").alias("_hash"), F.length("text").alias("_size"), mentions.alias("mentions"))
                         .dropDuplicates(["_hash", "_size"]), "mentions")
     placed = found.select("_hash", "_size", F.posexplode("mentions").alias("at", "mention"))
     distinct = placed.select("mention").distinct()
-    parts = materialize(distinct.select("mention", F.posexplode(_parts(F.col("mention"))).alias("at", "part"))
-                        .select("mention", "at", "part.*").where("kind != 'number'"), "mention-parts")
+    parts = materialize(_settle_roles(distinct.select("mention", F.posexplode(_parts(F.col("mention"))).alias("at", "part"))
+                                      .select("mention", "at", "part.*").where("kind != 'number'")), "mention-parts")
     stand_ins = assign_stand_ins(parts.select("kind", "value", "role", "script").distinct(), key)
     word = F.when(F.col("kind") == "name", F.initcap("stand_in")).otherwise(F.col("stand_in"))
-    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", word.alias("word")))), lambda p: p["word"]), " ")
-    written = parts.join(stand_ins, ["kind", "value", "role", "script"]).groupBy("mention", "kind").agg(joined.alias("stand_in"))
+    written = parts.join(stand_ins, ["kind", "value", "role", "script"]).groupBy("mention", "kind").agg(
+        F.array_sort(F.collect_list(F.struct("at", "written", word.alias("word")))).alias("words")
+    ).withColumn("stand_in", F.array_join(F.col("words.word"), " "))
     text = (F.when(F.col("kind") == "name", F.concat(F.regexp_extract("mention", f"^{TITLE}", 0), "stand_in"))
             .when(F.col("kind").isin("email", "address", "secret"), F.col("stand_in"))
             .otherwise(_in_format(F.col("mention"), F.col("stand_in"))))
-    replaced = materialize(written.select("mention", text.alias("stand_in")), "written-stand-ins")
+    names = F.when(F.col("kind") == "name", F.transform("words", lambda w: F.struct(w["written"].alias("written"), w["word"].alias("word"))))
+    replaced = materialize(written.select("mention", text.alias("stand_in"), names.alias("names")), "written-stand-ins")
     written_or_kept = F.struct("at", F.coalesce("stand_in", "mention").alias("text"))
     by_text = placed.join(replaced, "mention", "left").groupBy("_hash", "_size").agg(
-        F.transform(F.array_sort(F.collect_list(written_or_kept)), lambda p: p["text"]).alias("_stand_ins"))
-    between = F.split("text", ENTITY, -1)
+        F.transform(F.array_sort(F.collect_list(written_or_kept)), lambda p: p["text"]).alias("_stand_ins"),
+        F.array_distinct(F.flatten(F.collect_list("names"))).alias("_names"))
+    between = F.split("_row.text", ENTITY, -1)
     rebuilt = F.array_join(F.flatten(F.zip_with(between, "_stand_ins", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = (docs.where(has_any).withColumns({"_hash": F.xxhash64("text"), "_size": F.length("text")})
-               .join(by_text, ["_hash", "_size"]).withColumn("text", rebuilt))
-    return docs.where(~has_any).unionByName(changed.select(*columns))
+
+    def elsewhere(text: Column, name: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}_])"), name["written"], F.lit(r"(?![\p{L}\p{N}_])"))
+        return F.regexp_replace(text, alone, name["word"])
+
+    changed = docs.where(has_any).select(F.struct("*").alias("_row"), F.xxhash64("text").alias("_hash"), F.length("text").alias("_size")).join(
+        by_text, ["_hash", "_size"]).select(F.col("_row").withField("text", F.aggregate("_names", rebuilt, elsewhere)).alias("_row"))
+    return docs.where(~has_any).unionByName(changed.select("_row.*"))

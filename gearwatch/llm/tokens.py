@@ -29,16 +29,17 @@ def _byte_letters() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> tiktoken.Encoding:
-    """An encoder giving the ids that the tokenizer JSON defines. Special
-    tokens in a text are ordinary text.
+    """An encoder giving the ids that the tokenizer JSON defines. Its
+    ``encode_ordinary`` takes the names of special tokens in a text as ordinary text.
 
     It needs the merges to be numbered in their order of priority, which is
     checked, because then a token's id is also its merge rank.
     """
-    model = json.loads(vocabulary)["model"]
+    given = json.loads(vocabulary)
+    model, special = given["model"], {t["content"]: t["id"] for t in given.get("added_tokens", ())}
     vocab, letters = model["vocab"], _byte_letters()
-    ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if all(c in letters for c in token)}
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in special and all(c in letters for c in token)}
     merged = [vocab["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
     if any(a >= b for a, b in zip(merged, merged[1:])):
         raise ValueError("the vocabulary's merges are not numbered in order of priority")
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)

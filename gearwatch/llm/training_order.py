@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,8 @@ from gearwatch.llm.tokens import encoder, read_vocabulary
 from gearwatch.session import materialize
 
 ROUNDS = 4
+# How a table of files is cut into tasks, by its size alone.
+SCAN_SETTINGS = {"spark.sql.files.minPartitionNum": "1000", "spark.sql.files.maxPartitionBytes": "128MB", "spark.sql.files.openCostInBytes": "4MB"}
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -44,6 +47,19 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+@contextmanager
+def scans_cut_by_size(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a scan's partitions don't depend on the number of cores."""
+    before = {key: spark.conf.get(key, None) for key in SCAN_SETTINGS}
+    for key, value in SCAN_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def token_sequences(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 50256) -> DataFrame:
     """The token stream of each input partition cut into sequences.
 
@@ -105,12 +121,14 @@ def write_training_order(docs: DataFrame, path: str, tokenizer: str, key: int =
     Sequence ``slot`` is row ``slot % shard_rows`` of the folder ``shard=slot //
     shard_rows``; every row holds the same number of bytes. A trainer reads the
     shards in order, and after a stop goes on from its slot (``read_from``).
-    The order depends on ``key`` alone, not on the number of executors.
+    For documents read from files, sequences and order depend on the files and
+    ``key`` alone, not on the cluster.
 
     A null or empty text is one ``end_id``; equal rows are all kept; an empty
     table writes no shard.
     """
-    staged = materialize(token_sequences(docs, tokenizer, length, end_id), "token-sequences")
+    with scans_cut_by_size(docs.sparkSession):
+        staged = materialize(token_sequences(docs, tokenizer, length, end_id), "token-sequences")
     parts = staged.groupBy("part").count()
     before = parts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
     size = staged.count()

@@ -30,12 +30,12 @@ from gearwatch.llm.training_order import permute, read_from, write_training_orde
 from gearwatch.llm.url_filter import judge_urls, page_links
 from gearwatch.llm.vector_links import group_vectors
 
-DOCS = "doc_id long, text string, sequence_id string, node string, component string, words string, text_hash string"
+DOCS = "doc_id long, text string, sequence_id string, node string, component string, words string, text_hash string, _hash string, _size string, _row string"
 
 
 def frame(spark, texts):
     """Rows numbered from 0, with columns whose names the operators use themselves."""
-    return spark.createDataFrame([(i, t, "x", "x", "x", "x", "x") for i, t in enumerate(texts)], DOCS)
+    return spark.createDataFrame([(i, t, *"xxxxxxxx") for i, t in enumerate(texts)], DOCS)
 
 
 @pytest.fixture(scope="module")
@@ -51,9 +51,9 @@ def texts():
             "same same", "same same"]
 
 
-def expected_ids(tokenizer, text, end):
+def expected_ids(tokenizer, text, end, plain=False):
     bpe = Tokenizer.from_file(tokenizer)
-    bpe.encode_special_tokens = True
+    bpe.encode_special_tokens = plain
     return [*bpe.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -94,7 +94,7 @@ def test_training_order_is_a_permutation_and_reads_back(spark, tokenizer, texts,
     assert list(rows["slot"]) == list(range(n)) and list(rows["shard"]) == [i // 50 for i in range(n)]
     assert {len(x) for x in rows["ids"]} == {128}
     assert read_from(spark, path, slot=n - 3, shard_rows=50).count() == 3
-    stream = [i for t in texts for i in expected_ids(tokenizer, t, 50256)]
+    stream = [i for t in texts for i in expected_ids(tokenizer, t, 50256, plain=True)]
     stream += [50256] * (-len(stream) % 64)
     in_order = rows["ids"].iloc[permute(np.arange(n), n, 17)]
     assert np.frombuffer(b"".join(in_order), dtype="<u2").tolist() == stream
@@ -164,7 +164,7 @@ def test_contamination_matches_brute_force(spark):
         expected[i] = (len(own), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit))
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(items)], "item_id long, text string, word string")
     rows = find_contamination(frame(spark, docs), table).collect()
-    assert {r.doc_id: tuple(r)[1:] for r in rows} == expected
+    assert {r.doc_id: tuple(r)[1:6] for r in rows} == expected
     assert not find_contamination(frame(spark, docs), table.limit(0)).where("contaminated").count()
 
 
@@ -192,6 +192,44 @@ def test_personal_data_is_replaced_consistently(spark):
     assert {r.doc_id: r.text for r in replace_personal_data(docs, "other").collect()}[3] != got[3]
 
 
+def test_a_name_is_replaced_wherever_its_text_has_it(spark):
+    # The people and numbers below are made up for this test.
+    texts = ["Ms. Chloe Martin called. Martin said that Chloe would write to Martina, Chloe's niece.", "Dr. Chloe Martin", "Chloe and Martin stay unknown here.",
+             "+33 1 23 45 67 89 or +351 21 345 6789", "josé.garcia@example.org", "from 2001:4860:4860::8888 and fe80:0:0:0:1:2:3:4 at 12:30:45"]
+    docs = frame(spark, texts)
+    rows = replace_personal_data(docs, "k").collect()
+    assert all(tuple(r)[2:] == tuple("xxxxxxxx") for r in rows)
+    got = {r.doc_id: r.text for r in rows}
+    first, last = re.match(r"Ms\. (\w+a) (\w+) called", got[0]).groups()
+    assert got[0] == f"Ms. {first} {last} called. {last} said that {first} would write to Martina, {first}'s niece."
+    assert got[1] == f"Dr. {first} {last}" and got[2] == texts[2]
+    assert re.fullmatch(r"\+33 \d \d\d \d\d \d\d \d\d or \+351 \d\d \d{3} \d{4}", got[3]) and "23 45 67 89" not in got[3] and "345 6789" not in got[3]
+    assert re.fullmatch(r"[a-z]+\.[a-z]+@\w+\.example", got[4]) and "garcia" not in got[4]
+    assert re.fullmatch(r"from 2001:db8:[0-9a-f:]+ and 2001:db8:[0-9a-f:]+ at 12:30:45", got[5])
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    long = " ".join(f"word{i}" for i in range(200))
+    rows = [(5, long), (5, "quite another text of its own"), (7, long), (None, long), (None, "a third text without an id"), (8, "twice"), (8, "twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[1], rows[4], rows[5]], key=str)
+
+
+def test_shards_do_not_depend_on_the_number_of_cores(spark, tokenizer, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i} " * (i % 50)) for i in range(600)], "doc_id long, text string")
+    docs.repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))
+    written = []
+    for i, cores in enumerate(("2", "9")):
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+        try:
+            write_training_order(spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / f"out{i}"), tokenizer, length=64)
+        finally:
+            spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        written.append(sorted((r.slot, bytes(r.ids)) for r in read_from(spark, str(tmp_path / f"out{i}")).collect()))
+    assert written[0] == written[1] and len(written[0]) > 100
+
+
 def test_repeated_bytes_match_brute_force(spark, monkeypatch):
     rng = random.Random(4)
     parts = ["".join(rng.choices("ab é", k=rng.randint(1, 700))) for _ in range(12)]
@@ -281,6 +319,9 @@ def test_main_text_on_pages_not_learned_from():
     page = ("<head><title>T</title></head><nav><a href=/>Home</a></nav><article><h1>Title &amp; more</h1><p>First  line\nof text that is long"
             " enough.<p>Second one, also a sentence.</article><script>var x = '<p>';</script><footer>&copy; Someone</footer>")
     assert main_text(page, default_model()) == "Title & more\n\nFirst line of text that is long enough.\n\nSecond one, also a sentence."
+    open_head = page.replace("</head>", "").replace("<nav>", '<body><svg viewBox="0 0 1 1" /><nav>')
+    assert main_text(open_head, default_model()) == main_text(page, default_model())
+    assert main_text(page[:page.index("Second")], default_model()).endswith("that is long enough.")
     assert main_text(None, default_model()) == main_text("", default_model()) == ""
 
 
@@ -289,7 +330,7 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     model = fit_language_model(docs.where("not held"))
     judged = identify_language(docs.where("held and text is not null"), model).toPandas()
     assert (judged["lang"] == judged["lang_pred"]).mean() > 0.98 and judged["score"].between(0, 1).all()
-    assert model.predict([None, "", "12 !?"])[0] == ["und"] * 3
+    assert model.predict([None, "", "12 !?", "½ ²"])[0] == ["und"] * 4
     empty = fit_language_model(docs.limit(0))
     assert empty.predict(["some text"])[0] == ["und"]
 
