@@ -34,13 +34,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that repeat no run of ten words of a benchmark item."""
     judged = find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    hit = materialize(judged.where("contaminated").select("doc_id").distinct(), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    hit = materialize(judged.where("contaminated").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "contaminated")
+    same = docs["doc_id"].eqNullSafe(hit["_id"]) & (F.xxhash64(docs["text"]) == hit["_hash"])
+    return docs.join(hit, same, "left_anti")
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with stand-ins for personal data and ``n_chars`` to match."""
-    return replace_personal_data(docs, key="corpus").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with stand-ins for personal data and, if there is a column
+    ``n_chars``, the new length in it."""
+    replaced = replace_personal_data(docs, key="corpus")
+    if "n_chars" not in docs.columns:
+        return replaced
+    return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
