@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist, fmean
 
 import numpy as np
 import pandas as pd
@@ -16,12 +17,9 @@ from gearwatch.session import materialize
 TREES = 16
 LEAF = 512
 SPILL = 0.05
-# Vectors of one label whose whole forest one task builds. The trees of a larger
-# label are cut by medians of a sample, and each of their leaves is a task's.
+# Vectors whose trees one task grows. Above it, Spark makes the first splits.
 CELL = 20_000
-SHARED_LEAF = 2048
-SAMPLE = 200_000
-# Share of the pairs just at the threshold that such a forest may miss.
+# Share of the pairs just at the threshold that the first splits may part in every tree.
 MISSED = 0.02
 
 
@@ -40,13 +38,14 @@ def _leaves(x: np.ndarray, rng: np.random.Generator, leaf: int) -> list[np.ndarr
     return leaves
 
 
-def link_vectors(x: np.ndarray, weight: np.ndarray, threshold: float, leaf: int = LEAF, trees: int = TREES,
-                 seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def link_vectors(x: np.ndarray, weight: np.ndarray, threshold: float, elsewhere: np.ndarray | None = None, leaf: int = LEAF,
+                 trees: int = TREES, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links among the unit vectors ``x`` with a cosine of at least ``threshold``:
     the summed weight of each row's partners, and links that span the components.
 
     Rows are compared within the leaves of each tree. A pair counts only where it
-    meets first, so no list of all pairs is kept.
+    meets first, so no list of all pairs is kept. ``elsewhere`` holds other cells
+    of each row, filled up with -1; pairs that share one are counted there.
     """
     rng = np.random.default_rng(seed)
     links, a_all, b_all, met = np.zeros(len(x), dtype=np.int64), [], [], []
@@ -60,6 +59,9 @@ def link_vectors(x: np.ndarray, weight: np.ndarray, threshold: float, leaf: int
             for bits in met:
                 new &= ~(bits[a] & bits[b]).any(axis=1)
             a, b = a[new], b[new]
+            for cells in elsewhere.T if elsewhere is not None else ():
+                new = (cells[a] < 0) | (elsewhere[b] != cells[a][:, None]).all(axis=1)
+                a, b = a[new], b[new]
             np.add.at(links, a, weight[b])
             np.add.at(links, b, weight[a])
             inside[rows, i] = True
@@ -72,85 +74,61 @@ def link_vectors(x: np.ndarray, weight: np.ndarray, threshold: float, leaf: int
     return links, *spanning_links(np.concatenate(a_all), np.concatenate(b_all))
 
 
-def link_leaf(x: np.ndarray, weight: np.ndarray, threshold: float,
-              earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As ``link_vectors``, for one leaf in which all rows are compared. A pair
-    that shares one of the ``earlier`` leaves (a column per tree) is left out."""
-    links, a_all, b_all = np.zeros(len(x), dtype=np.int64), [], []
-    for at in range(0, len(x), LEAF):
-        a, b = np.nonzero(np.triu(x[at:at + LEAF] @ x[at:].T >= threshold, 1))
-        a, b = a + at, b + at
-        for leaves in earlier.T:
-            new = leaves[a] != leaves[b]
-            a, b = a[new], b[new]
-        links += np.bincount(a, weight[b], len(x)).astype(np.int64) + np.bincount(b, weight[a], len(x)).astype(np.int64)
-        a, b = spanning_links(a, b)
-        a_all.append(a)
-        b_all.append(b)
-    return links, *spanning_links(np.concatenate(a_all), np.concatenate(b_all))
+def _units(embeddings: pd.Series) -> np.ndarray:
+    """The vectors at length one."""
+    x = np.stack(embeddings).astype(np.float64)
+    return x / np.sqrt((x * x).sum(axis=1))[:, None]
 
 
-def _units(embeddings: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors at length one, and their lengths."""
-    x = np.stack(embeddings).astype(np.float64)
-    norm = np.sqrt((x * x).sum(axis=1))
-    return x / norm[:, None], norm
+def _parted(threshold: float) -> float:
+    """The chance that a split with its overlap leaves two vectors, whose cosine
+    is ``threshold``, without a common side."""
+    if threshold >= 1:
+        return 0.0
+    normal, steps = NormalDist(), 1000
+    edge, side = normal.inv_cdf(0.5 + SPILL), 0.5 - SPILL
+    below = [normal.inv_cdf((i + 0.5) / steps * side) for i in range(steps)]
+    return 2 * side * fmean(1 - normal.cdf((edge - threshold * at) / math.sqrt(1 - threshold**2)) for at in below)
 
 
-def _forest_size(count: int, leaf: int, threshold: float) -> tuple[int, int]:
-    """Depth and number of the trees for ``count`` vectors. A cut parts two vectors
-    with a chance of their angle over pi, so deeper trees need more company."""
-    depth = math.ceil(math.log2(count / leaf))
-    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** depth
-    return depth, TREES if together == 1 else max(TREES, math.ceil(math.log(MISSED) / math.log1p(-together)))
+def _cells(nodes: DataFrame, largest: int, cell: int, threshold: float) -> DataFrame:
+    """The cells of at most about ``cell`` vectors in which each of ``nodes`` lies:
+    its key columns and ``cells``, one or more numbers for each tree.
 
+    Every tree halves its cells along random directions. The median of a cell is
+    found by an aggregate over all its rows, and the rows near it go to both
+    sides. All of this stays in tables: only the number of levels, which follows
+    from the ``largest`` label, is known to the driver.
+    """
+    depth = math.ceil(math.log(largest / cell) / -math.log(0.5 + SPILL))
+    apart = 1 - (1 - _parted(threshold)) ** depth
+    trees = max(2, math.ceil(math.log(MISSED) / math.log(apart))) if apart > 0 else 2
 
-def _descend(x: np.ndarray, norm: np.ndarray, depth: int, tree: int, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The leaf of each row in a tree, and the tree's cuts; these are the medians
-    of ``x`` if not given. The children of node n are 2n and 2n + 1. A last small
-    term tells multiples of one vector apart."""
-    learn, place = cuts is None, np.ones(len(x), dtype=np.int64)
-    cuts = np.zeros(1 << depth) if learn else cuts
-    for level in range(depth):
-        rng = np.random.default_rng([tree, level])
-        at = x @ rng.standard_normal(x.shape[1])
-        at += (norm.view(np.uint64) * rng.integers(1 << 62, dtype=np.uint64) * np.uint64(2) + norm.view(np.uint64)) * 2.0**-104
-        if learn:
-            order = np.lexsort((at, place))
-            nodes, begin, count = np.unique(place[order], return_index=True, return_counts=True)
-            cuts[nodes] = at[order[begin + count // 2]]
-        place = 2 * place + (at >= cuts[place])
-    return place, cuts
-
-
-def _shared_leaves(nodes: DataFrame, counts: DataFrame, leaf: int, threshold: float) -> DataFrame:
-    """``nodes`` of large labels, once per tree of their label's forest, with
-    ``tree`` and ``leaves``, the row's leaf in every tree."""
-    kind = F.xxhash64("label", "size")
-    sizes = {r["kind"]: _forest_size(r["count"], leaf, threshold) for r in counts.select(kind.alias("kind"), "count").collect()}
-
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        depth, trees = sizes[group["kind"].iloc[0]]
-        x, norm = _units(group["embedding"])
-        return pd.DataFrame({"kind": group["kind"].iloc[0], "cuts": [np.stack(
-            [_descend(x, norm, depth, t)[1] for t in range(trees)]).tobytes()]})
-
-    chance = F.pmod(F.xxhash64("embedding"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = nodes.join(F.broadcast(counts), ["label", "size"]).where(chance * F.col("count") < SAMPLE)
-    learned = sample.select(kind.alias("kind"), "embedding").groupBy("kind").applyInPandas(learn, "kind long, cuts binary").collect()
-    forests = {r["kind"]: np.frombuffer(r["cuts"]).reshape(sizes[r["kind"]][1], -1) for r in learned}
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for value, rows in batch.groupby("kind"):
-                x, norm = _units(rows["embedding"])
-                leaves = [_descend(x, norm, sizes[value][0], t, cuts)[0] for t, cuts in enumerate(forests[value])]
-                yield rows.drop(columns="kind").assign(leaves=list(np.stack(leaves, axis=1)))
-
-    large = nodes.join(F.broadcast(counts.select("label", "size")), ["label", "size"]).select(*nodes.columns)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in large.schema)
-    placed = large.withColumn("kind", kind).mapInPandas(place, f"{schema}, leaves array<long>")
-    return placed.select("*", F.posexplode("leaves").alias("tree", "leaf"))
+            for size, rows in batch.groupby("size"):
+                at = _units(rows["embedding"]) @ np.random.default_rng(11).standard_normal((size, trees * depth))
+                # A tiny term tells vectors of one direction apart, or no split could part them.
+                mixed = rows["hash"].to_numpy()[:, None] * np.arange(1, 2 * trees * depth, 2) * 0x1E3779B97F4A7C15
+                yield rows.drop(columns="embedding").assign(at=list(at + mixed * 2.0**-103))
+
+    form = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema if f.name != "embedding")
+    at = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.slice("at", t * depth + 1, depth))
+    keys = [c for c in nodes.columns if c != "embedding"]
+    rows = materialize(nodes.mapInPandas(project, f"{form}, at array<double>")
+                       .select(*keys, F.posexplode(at).alias("tree", "at"), F.lit(1).cast("long").alias("cell")), "cells")
+    for level in range(depth):
+        place = F.col("at")[level]
+        cuts = materialize(
+            rows.groupBy("label", "size", "tree", "cell").agg(
+                F.count("*").alias("count"), F.percentile_approx(place, [0.5 - SPILL, 0.5 + SPILL]).alias("cut"))
+            .where(F.col("count") > cell).drop("count"), "cuts")
+        sides = F.array(F.when(place <= F.col("cut")[1], 2 * F.col("cell")), F.when(place >= F.col("cut")[0], 2 * F.col("cell") + 1))
+        rows = materialize(
+            rows.join(cuts, ["label", "size", "tree", "cell"], "left").select(
+                *keys, "tree", "at", F.explode(F.when(F.col("cut").isNull(), F.array("cell")).otherwise(F.array_compact(sides))).alias("cell")),
+            "cells")
+    return rows.groupBy(*keys).agg(F.collect_list(F.col("cell") * trees + F.col("tree")).alias("cells"))
 
 
 def group_vectors(vectors: DataFrame, threshold: float = 0.93, cell: int = CELL) -> DataFrame:
@@ -159,7 +137,8 @@ def group_vectors(vectors: DataFrame, threshold: float = 0.93, cell: int = CELL)
     Vectors are linked if their labels are equal and their cosine in double
     precision is at least ``threshold``. Returns vec_id, n_links, component_id
     (the smallest vec_id that links reach) and kept (whether that is its own).
-    A link can be missed if its ends never share a leaf; none is wrong.
+    A link can be missed if its ends never share a leaf; none is wrong. A label
+    too large for one task is first split into overlapping cells, by several trees.
 
     Equal vectors are compared once and counted as often as they occur. A vector
     that is null, zero, or holds a null or a non-finite number has no links, nor
@@ -172,28 +151,33 @@ def group_vectors(vectors: DataFrame, threshold: float = 0.93, cell: int = CELL)
     nodes = materialize(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")),
                         "distinct-vectors")
     sized = nodes.withColumn("size", F.size("embedding"))
-    large = materialize(sized.groupBy("label", "size").count().where(F.col("count") > cell), "large-labels")
+    counts = materialize(sized.groupBy("label", "size").count(), "label-sizes")
+    largest = counts.agg(F.max("count")).first()[0] or 0
     kind = vectors.schema["vec_id"].dataType.simpleString()
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", ignore_index=True)
-        ids, weight, x = group["node"].to_numpy(), group["weight"].to_numpy(), _units(group["embedding"])[0]
-        if "tree" in group:
-            links, a, b = link_leaf(x, weight, threshold, np.stack(group["leaves"])[:, :group["tree"].iloc[0]])
-        else:
-            links, a, b = link_vectors(x, weight, threshold)
+        ids, weight = group["node"].to_numpy(), group["weight"].to_numpy()
+        cells = [c[c < group["cell"].iloc[0]] for c in group["cells"]]
+        elsewhere = np.full((len(group), max(map(len, cells))), -1, dtype=np.int64)
+        for row, earlier in zip(elsewhere, cells):
+            row[:len(earlier)] = earlier
+        links, a, b = link_vectors(_units(group["embedding"]), weight, threshold, elsewhere)
         root = pd.Series(ids).copy()
         root[a] = ids[b]
         return pd.DataFrame({"node": ids, "root": root, "links": links})[links > 0]
 
-    form = f"node {kind}, root {kind}, links long"
-    if large.isEmpty():
-        found = sized.groupBy("label", "size").applyInPandas(compare, form)
-    else:
-        small = sized.join(F.broadcast(large), ["label", "size"], "left_anti")
-        found = small.groupBy("label", "size").applyInPandas(compare, form).unionByName(
-            _shared_leaves(sized, large, min(cell, SHARED_LEAF), threshold)
-            .groupBy("label", "size", "tree", "leaf").applyInPandas(compare, form))
+    # A label that fits into one task is a single cell.
+    placed = sized.withColumn("cells", F.array(F.lit(0).cast("long")))
+    if largest > cell:
+        large = counts.where(F.col("count") > cell).select("label", "size")
+        keyed = sized.withColumn("hash", F.xxhash64("embedding"))
+        many = keyed.join(large, ["label", "size"], "left_semi")
+        keys = ["label", "size", "node", "hash"]
+        placed = placed.join(large, ["label", "size"], "left_anti").unionByName(
+            many.join(_cells(many.select(*keys, "embedding"), largest, cell, threshold), keys).drop("hash"))
+    found = placed.withColumn("cell", F.explode("cells")).groupBy("label", "size", "cell").applyInPandas(
+        compare, f"node {kind}, root {kind}, links long")
     found = materialize(found, "vector-links")
     component = connected_components(found.select("node", "root"))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
