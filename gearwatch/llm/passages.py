@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
@@ -17,8 +18,10 @@ GRAM = 16
 # Text cut at a time, and text in one suffix array.
 BATCH_BYTES = 1 << 20
 SHARD_BYTES = 4_000_000
-# Distinct text around one anchor above which its windows are counted one by one.
+# Distinct text around one anchor above which it is cut further before the search,
+# into pieces of at most so many windows.
 CROWDED_BYTES = 1_000_000
+PIECE_WINDOWS = (64, 8, 1)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -118,53 +121,65 @@ def _repeated_windows(texts: list[bytes], copied: np.ndarray, length: int) -> li
     return ranges
 
 
-def merged_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The same bytes in ranges that neither overlap nor touch, in order."""
-    merged: list[tuple[int, int]] = []
-    for begin, end in sorted(ranges):
-        if merged and begin <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(end, merged[-1][1])
-        else:
-            merged.append((begin, end))
-    return merged
-
-
-def _windows(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """The distinct windows of each fragment with the ranges they cover there.
-    ``places`` is how often a window occurs, at least two in a copied fragment."""
-    columns = ["anchor", "digest", "window", "places", "begin", "end"]
+def _pieces(batches: Iterator[pd.DataFrame], length: int, width: int) -> Iterator[pd.DataFrame]:
+    """Each text around an anchor, cut into pieces of up to ``width`` windows whose
+    distance to the anchor falls into the same step. All such windows share the
+    bytes in their middle, whose hash is the piece's ``core``."""
     for batch in batches:
-        rows = []
-        for anchor, digest, copied, data in zip(batch["anchor"], batch["digest"], batch["copied"], batch["data"]):
-            found: dict[int, list[int]] = {}
-            for at in range(len(data) - length + 1):
-                found.setdefault(xxh3_64_intdigest(data[at:at + length]) - (1 << 63), []).append(at)
-            for window, places in found.items():
-                rows += [(anchor, digest, window, len(places) + copied, i, j)
-                         for i, j in merged_ranges([(at, at + length) for at in places])]
-            if len(rows) >= 100_000:
-                yield pd.DataFrame(rows, columns=columns)
-                rows = []
-        yield pd.DataFrame(rows, columns=columns)
-
-
-def _count_windows(fragments: DataFrame, length: int) -> DataFrame:
-    """The repeated ranges of ``fragments`` (anchor, digest, copied, data), found
-    by counting equal windows, so that no task needs all that share an anchor."""
-    windows = materialize(fragments.mapInPandas(
-        lambda batches: _windows(batches, length),
-        "anchor long, digest long, window long, places long, begin long, end long"), "windows")
-    # A window that covers several ranges of a fragment has a row for each.
-    again = windows.groupBy("anchor", "window").agg(F.sum("places").alias("places")).where("places > 1").select("anchor", "window")
-    ranges = windows.join(again, ["anchor", "window"]).groupBy("anchor", "digest").agg(
-        F.collect_list(F.struct("begin", "end")).alias("ranges"))
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            merged = [[{"begin": i, "end": j} for i, j in merged_ranges([(r["begin"], r["end"]) for r in found])] for found in batch["ranges"]]
-            yield batch.assign(ranges=merged)
-
-    return ranges.mapInPandas(merge, "anchor long, digest long, ranges array<struct<begin: long, end: long>>")
+        data, sizes = b"".join(batch["data"]), batch["data"].map(len).to_numpy()
+        ends = np.cumsum(sizes)
+        row = np.repeat(np.arange(len(batch)), sizes)
+        hashes = _gram_hashes(np.frombuffer(data, dtype=np.uint8)).view(np.int64)
+        here = np.arange(len(hashes))
+        anchored = np.where(hashes == batch["anchor"].to_numpy()[row[:len(hashes)]], here, len(data))
+        anchored = np.minimum.accumulate(anchored[::-1])[::-1]
+        starts = here[here + length <= ends[row[:len(hashes)]]]
+        anchored, row = anchored[starts], row[starts]
+        step = (anchored - starts) // width
+        new = np.flatnonzero(np.append(True, (np.diff(anchored) != 0) | (np.diff(step) != 0) | (np.diff(row) != 0)))
+        first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
+        middle = anchored[new] - step[new] * width
+        texts = [data[i:j + length] for i, j in zip(first.tolist(), last.tolist())]
+        cores = [xxh3_64_intdigest(data[i:i - width + 1 + length]) - (1 << 63) for i in middle.tolist()]
+        origin = batch.iloc[row[new]]
+        yield pd.DataFrame({
+            "anchor": origin["anchor"].to_numpy(), "digest": origin["digest"].to_numpy(), "copied": origin["copied"].to_numpy(),
+            "data": texts, "begin": origin["begin"].to_numpy() + first - (ends - sizes)[row[new]],
+            "core": cores, "piece": [xxh3_64_intdigest(t) - (1 << 63) for t in texts]})
+
+
+def _search_crowded(fragments: DataFrame, length: int, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The repeated ranges of ``fragments`` (anchor, digest, copied, data) whose
+    anchors have too much distinct text for one task.
+
+    Equal windows lie in pieces with equal cores, so only those have to meet.
+    Equal pieces are merged, and a core that occurs once is done. Where a core
+    still has too much text, its pieces are cut again; a piece of one window is
+    all core, so in the end nothing distinct is left to crowd.
+    """
+    rest, found = fragments.withColumn("begin", F.lit(0).cast("long")), []
+    for width in PIECE_WINDOWS:
+        pieces = materialize(rest.mapInPandas(
+            lambda batches, width=width: _pieces(batches, length, width),
+            "anchor long, digest long, copied boolean, data binary, begin long, core long, piece long"), "pieces")
+        merged = materialize(pieces.groupBy("core", "piece").agg(
+            (F.max("copied") | (F.count("*") > 1)).alias("copied"), F.first("data").alias("data")), "distinct-pieces")
+        cores = materialize(merged.groupBy("core").agg(
+            F.count("*").alias("rows"), F.max("copied").alias("copied"), F.sum(F.length("data")).alias("size"))
+            .where("rows > 1 or copied").select("core", ((F.col("size") > CROWDED_BYTES) & F.lit(width > 1)).alias("heavy")), "cores")
+        ranges = search(merged.join(cores.where("not heavy"), "core", "left_semi").select(
+            F.col("core").alias("anchor"), F.col("piece").alias("digest"), "copied", "data"))
+        ranges = materialize(ranges.select(F.col("anchor").alias("core"), F.col("digest").alias("piece"), "ranges"), "repeated-pieces")
+        found.append(pieces.join(ranges, ["core", "piece"]).select("anchor", "digest", _moved("ranges", "begin").alias("ranges")))
+        heavy = cores.where("heavy")
+        if heavy.isEmpty():
+            break
+        rest = pieces.join(heavy, "core", "left_semi").select("anchor", "digest", "copied", "data", "begin")
+    return reduce(DataFrame.unionByName, found).groupBy("anchor", "digest").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+
+
+def _moved(ranges: str, by: str) -> Column:
+    return F.transform(ranges, lambda r: F.struct((r["begin"] + F.col(by)).alias("begin"), (r["end"] + F.col(by)).alias("end")))
 
 
 def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -178,7 +193,8 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     bits), become one row with its number of copies. Its text goes to a shard
     chosen by the anchor, where a suffix array shows which strings repeat. A
     passage in many different surroundings makes many distinct fragments with one
-    anchor; their strings are counted by digest instead, in any number of tasks.
+    anchor. Beyond ``CROWDED_BYTES`` these are cut into smaller pieces, so that the
+    suffix arrays of many tasks share them.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {id_type}, text_hash long"
@@ -213,7 +229,8 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
         return pd.DataFrame(found, columns=["anchor", "digest", "ranges"])
 
     def search_shards(some: DataFrame) -> DataFrame:
-        return some.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(
+        sharded = some.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        return sharded.repartition(shards, "shard").groupBy("shard").applyInPandas(
             search, "anchor long, digest long, ranges array<struct<begin: long, end: long>>")
 
     found = with_text.mapInPandas(texts, "anchor long, digest long, copied boolean, data binary")
@@ -221,11 +238,10 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
         repeated = search_shards(found)
     else:
         found = materialize(found, "fragment-texts")
-        repeated = search_shards(found.join(F.broadcast(crowded), "anchor", "left_anti")).unionByName(
-            _count_windows(found.join(F.broadcast(crowded), "anchor"), length))
+        repeated = search_shards(found.join(crowded, "anchor", "left_anti")).unionByName(
+            _search_crowded(found.join(crowded, "anchor", "left_semi"), length, search_shards))
     repeated = materialize(repeated, "repeated-fragments").dropDuplicates(["anchor", "digest"])
-    moved = F.transform("ranges", lambda r: F.struct((r["begin"] + F.col("begin")).alias("begin"), (r["end"] + F.col("begin")).alias("end")))
-    return (suspects.join(repeated, ["anchor", "digest"]).select("doc_id", "text_hash", moved.alias("ranges"))
+    return (suspects.join(repeated, ["anchor", "digest"]).select("doc_id", "text_hash", _moved("ranges", "begin").alias("ranges"))
             .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
 

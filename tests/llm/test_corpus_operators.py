@@ -244,8 +244,9 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch):
             if seen[d[k:k + 200]] > 1:
                 marks[k:k + 200] = b"\1" * 200
         expected[i] = (len(d), sum(marks), len(re.findall(b"\1+", marks)), bytes(b for b, m in zip(d, marks) if not m))
-    for batch in (1 << 20, 500):
+    for batch, crowded in ((1 << 20, 1 << 20), (500, 1 << 20), (1 << 20, 0)):
         monkeypatch.setattr(passages, "BATCH_BYTES", batch)
+        monkeypatch.setattr(passages, "CROWDED_BYTES", crowded)
         got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.remove_repeated_passages(frame(spark, texts)).collect()}
         assert got == expected
 
