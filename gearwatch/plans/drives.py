@@ -3,6 +3,8 @@ sensors, drivetrain faults, ageing clocks and engines, and the archive of readin
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,17 @@ from gearwatch.functions.eventtime import ntz_epoch_micros
 from gearwatch.functions.rules import expected_gear
 from gearwatch.operators import drives as d
 from gearwatch.operators import health
+from gearwatch.operators.compaction import compact_speeds
 from gearwatch.operators.decode import decode_messages, with_event_ts
 from gearwatch.operators.enrich import join_colors, join_models
 from gearwatch.operators.followup import alert_outcomes, heard_intervals, join_intervals, silences
 from gearwatch.operators.quality import dedupe_readings, validate_messages
 from gearwatch.operators.timeline import as_of
+from gearwatch.operators.warning import alert_risks
 from gearwatch.plans.inputs import Inputs, spread
 from gearwatch.session import materialize, scratch_path
 from gearwatch.sources.tables import append_new, read_table
+from gearwatch.streaming.sinks import MergedTable
 
 
 def _readings(spark: SparkSession, root: str, table: str, *more: str) -> DataFrame:
@@ -83,6 +88,31 @@ def wear_onset_per_car(spark: SparkSession, root: str) -> DataFrame:
     return health.wear_onsets(_readings(spark, root, "health_messages"))
 
 
+def compact_speed_curves(spark: SparkSession, root: str, error: int = 2, folder: str | None = None) -> DataFrame:
+    """Keep, in a lasting table, only the readings needed to restore each trip's speed to
+    within ``error`` km/h, and return the table.
+
+    Trips whose readings are read again are decided anew, so a repeated run stores each
+    once and a trip that has grown is replaced whole. Other stored trips stay, also when
+    their raw messages are gone. Each run writes a new version of the table and leaves
+    the earlier ones.
+    """
+    readings = _drive_readings(spark, root)
+
+    def merge(kept: DataFrame, stored: DataFrame | None) -> DataFrame:
+        return kept if stored is None else kept.unionByName(stored.join(readings.select("event_id"), "event_id", "left_anti"))
+
+    table = MergedTable(folder or scratch_path(spark, "speed-curves"), merge)
+    table(compact_speeds(readings, error), time.time_ns())
+    return table.read(spark)
+
+
+def alert_early_warning(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each newer reading is to lead to an alert within a minute, learnt from
+    the older half of the time covered, to warn drivers in time."""
+    return alert_risks(_drive_readings(spark, root))
+
+
 def archive_enriched_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Add valid readings to a history stored by day, each with the driver, model
     and colour its car had at that moment, and return the history."""
