@@ -10,8 +10,9 @@ SEPARATOR = 255  # never occurs in UTF-8
 def _types(t: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the one after it. ``t`` ends in a
     unique smallest symbol."""
-    rise = np.append(np.sign(t[1:] - t[:-1]), 1)
-    settled = np.where(rise != 0, np.arange(len(t)), len(t) - 1)
+    rise = np.ones(len(t), dtype=np.int8)
+    rise[:-1] = np.sign(t[1:] - t[:-1])
+    settled = np.where(rise != 0, np.arange(len(t), dtype=np.int32), np.int32(len(t) - 1))
     return rise[np.minimum.accumulate(settled[::-1])[::-1]] > 0
 
 
@@ -23,7 +24,7 @@ def _induce(t: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndar
     sizes = np.bincount(t)
     end = np.cumsum(sizes)
     begin = end - sizes
-    order = np.full(len(t), -1, dtype=np.int64)
+    order = np.full(len(t), -1, dtype=np.int32)
     kept = np.bincount(t[leftmost], minlength=len(sizes))
     at = end - kept
     leftmost = leftmost[np.argsort(t[leftmost], kind="stable")]
@@ -86,14 +87,16 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
     named; the string of names is sorted in turn, by doubling the compared
     length, and from that order all suffixes are induced.
     """
-    t = np.append(data.astype(np.int64) + 1, 0)
+    t = np.zeros(len(data) + 1, dtype=np.int16)  # numpy sorts 16-bit symbols by radix
+    t[:-1] = data
+    t[:-1] += 1
     smaller = _types(t)
-    leftmost = np.flatnonzero(smaller & ~np.append(True, smaller[:-1]))
+    leftmost = np.flatnonzero(smaller & ~np.append(True, smaller[:-1])).astype(np.int32)
     order = _induce(t, smaller, leftmost)
     is_leftmost = np.zeros(len(t), dtype=bool)
     is_leftmost[leftmost] = True
     by_substring = order[is_leftmost[order]]
-    place = np.zeros(len(t), dtype=np.int64)
+    place = np.zeros(len(t), dtype=np.int32)
     place[leftmost] = np.arange(len(leftmost))
     length = np.append(np.diff(leftmost) + 1, 1)[place[by_substring]]
     same = np.zeros(len(by_substring), dtype=bool)
@@ -122,7 +125,7 @@ def _order_names(names: np.ndarray) -> np.ndarray:
             return order
         rows = order[tied]
         after = rank[np.minimum(rows + step, len(names))]
-        by_next = np.lexsort((after, rank[rows]))
+        by_next = np.argsort(rank[rows] * (len(names) + 1) + after)
         rows, after, group = rows[by_next], after[by_next], rank[rows[by_next]]
         order[tied] = rows
         first[tied] = np.append(True, (after[1:] != after[:-1]) | (group[1:] != group[:-1]))
@@ -145,13 +148,14 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
     follows[follows] = data[here[follows] - 1] == data[before[follows] - 1]
     own = np.flatnonzero(~follows)
     padded = np.append(data, np.zeros(8, dtype=np.uint8))
-    words = np.lib.stride_tricks.as_strided(padded, (len(data) + 1, 8), (1, 1))
+    words = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))  # the eight bytes from each position on
     shared, left = np.zeros(len(own), dtype=np.int64), np.flatnonzero(before[own] >= 0)
     while len(left):
         a, b = own[left] + shared[left], before[own[left]] + shared[left]
         inside = np.minimum(len(data) - np.maximum(a, b), 8)
-        differ = words[np.minimum(a, len(data))] != words[np.minimum(b, len(data))]
-        equal = np.minimum(np.where(differ.any(axis=1), differ.argmax(axis=1), 8), np.maximum(inside, 0))
+        differ = words[np.minimum(a, len(data))] ^ words[np.minimum(b, len(data))]
+        lowest = np.frexp((differ & (~differ + np.uint64(1))).astype(np.float64))[1] - 1
+        equal = np.minimum(np.where(differ > 0, lowest // 8, 8), np.maximum(inside, 0))
         shared[left] += equal
         left = left[equal == 8]
     last = np.maximum.accumulate(np.where(follows, 0, here))
