@@ -18,6 +18,10 @@ def test_one_json_parse_even_under_a_filter(spark, sf_small):
     assert _optimized(core.alert_summary_per_minute(spark, sf_small)).count("from_json") == 1
 
 
+def test_a_message_is_hashed_no_more_often_for_more_fields(spark, sf_small):
+    assert _optimized(core.decode_sensor_messages(spark, sf_small)).count("xxhash64") == 2
+
+
 def test_enrichment_broadcasts_small_dimensions_and_filters_first(spark, sf_small):
     plan = _plan(core.detect_alerts(spark, sf_small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
