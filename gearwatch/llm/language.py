@@ -182,4 +182,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: Column | str
             scores += confidence.tolist()
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return kept.select(F.struct("*").alias("row"), predict(column).alias("told")).select("row.*", "told.lang_pred", "told.score")
+    # A filter on the result would otherwise predict every text once more, in further Python workers.
+    told = predict.asNondeterministic()(column)
+    return kept.select(F.struct("*").alias("row"), told.alias("told")).select("row.*", "told.lang_pred", "told.score")

@@ -336,6 +336,12 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     assert empty.predict(["some text"])[0] == ["und"]
 
 
+def test_a_filter_on_the_language_predicts_no_text_twice(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    judged = identify_language(docs, fit_language_model(docs.limit(0))).where("lang_pred != 'und'")
+    assert judged._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_a_language_between_two_others_is_told_apart():
     x = np.repeat([[-1.0], [0.0], [1.0]], 20, axis=0).astype(np.float32)
     labels = np.repeat(np.array(["es", "gl", "pt"], dtype=object), 20)
