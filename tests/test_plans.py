@@ -22,6 +22,10 @@ def test_a_message_is_hashed_no_more_often_for_more_fields(spark, sf_small):
     assert _optimized(core.decode_sensor_messages(spark, sf_small)).count("xxhash64") == 2
 
 
+def test_decoding_is_compiled(spark, sf_small):
+    assert "lambda" not in _optimized(core.decode_sensor_messages(spark, sf_small))
+
+
 def test_enrichment_broadcasts_small_dimensions_and_filters_first(spark, sf_small):
     plan = _plan(core.detect_alerts(spark, sf_small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
